@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import airports as ap
 from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
+from tarmac.operators import itineraries as it
 from tarmac.sources.tables import read_table
 
 # Origins and routes the original notebook asks about.  They are defaults of
@@ -129,3 +130,23 @@ def popularity_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_popular_airports(spark: SparkSession, root: str) -> DataFrame:
     return ap.popular_airports(ap.airport_popularity(flights(spark, root)), 10)
+
+
+def best_legs(spark: SparkSession, root: str) -> DataFrame:
+    return it.best_legs(flights(spark, root), 2008)
+
+
+def min_leg_delay(spark: SparkSession, root: str) -> DataFrame:
+    return it.min_leg_delay(flights(spark, root), 2008)
+
+
+def itineraries(spark: SparkSession, root: str) -> DataFrame:
+    return it.itineraries(flights(spark, root), 2008)
+
+
+def find_trips(spark: SparkSession, root: str) -> DataFrame:
+    return it.find_trips(flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
+
+
+def find_by_flights(spark: SparkSession, root: str) -> DataFrame:
+    return it.find_by_flights(flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
