@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import airports as ap
 from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
+from tarmac.operators import distribution as ds
 from tarmac.operators import itineraries as it
 from tarmac.sources.tables import read_table
 
@@ -150,3 +151,59 @@ def find_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def find_by_flights(spark: SparkSession, root: str) -> DataFrame:
     return it.find_by_flights(flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
+
+
+def _popularity(spark: SparkSession, root: str) -> DataFrame:
+    return ap.airport_popularity(flights(spark, root))
+
+
+def empirical_ccdf(spark: SparkSession, root: str) -> DataFrame:
+    return ds.empirical_ccdf(_popularity(spark, root), "Movements")
+
+
+def loglog_ccdf(spark: SparkSession, root: str) -> DataFrame:
+    return ds.loglog_ccdf(_popularity(spark, root), "Movements")
+
+
+def kernel_density(spark: SparkSession, root: str) -> DataFrame:
+    return ds.kernel_density(_popularity(spark, root), "Movements", 300)
+
+
+def fit_lognormal(spark: SparkSession, root: str) -> DataFrame:
+    return ds.fit_lognormal(_popularity(spark, root), "Movements")
+
+
+def fit_lognormal_free_loc(spark: SparkSession, root: str) -> DataFrame:
+    return ds.fit_lognormal_free_loc(_popularity(spark, root), "Movements")
+
+
+def fit_power_function(spark: SparkSession, root: str) -> DataFrame:
+    return ds.fit_power_function(_popularity(spark, root), "Movements")
+
+
+def fit_power_function_free_loc(spark: SparkSession, root: str) -> DataFrame:
+    return ds.fit_power_function_free_loc(_popularity(spark, root), "Movements")
+
+
+def fitted_ccdf(spark: SparkSession, root: str) -> DataFrame:
+    return ds.fitted_ccdf(_popularity(spark, root), "Movements")
+
+
+def lognormal_ccdf(spark: SparkSession, root: str) -> DataFrame:
+    return ds.lognormal_ccdf(_popularity(spark, root), "Movements", "Airport", 0.954)
+
+
+def fit_pareto_tail(spark: SparkSession, root: str) -> DataFrame:
+    return ds.fit_pareto_tail(_popularity(spark, root), "Movements")
+
+
+def pareto_tail_ccdf(spark: SparkSession, root: str) -> DataFrame:
+    return ds.pareto_tail_ccdf(_popularity(spark, root), "Movements")
+
+
+def arrival_delay_ccdf(spark: SparkSession, root: str) -> DataFrame:
+    return ds.value_ccdf(flights(spark, root), "ArrDelay")
+
+
+def arrival_delay_density(spark: SparkSession, root: str) -> DataFrame:
+    return ds.kernel_density(flights(spark, root), "ArrDelay", 300)
