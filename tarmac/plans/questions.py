@@ -14,6 +14,7 @@ from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
 from tarmac.operators import distribution as ds
 from tarmac.operators import itineraries as it
+from tarmac.sources import archives, csv_text
 from tarmac.sources.tables import read_table
 
 # Origins and routes the original notebook asks about.  They are defaults of
@@ -207,3 +208,24 @@ def arrival_delay_ccdf(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_delay_density(spark: SparkSession, root: str) -> DataFrame:
     return ds.kernel_density(flights(spark, root), "ArrDelay", 300)
+
+
+def read_monthly_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_text.read_monthly_csv(read_table(spark, root, "csv_lines"))[0]
+
+
+def audit_field_counts(spark: SparkSession, root: str) -> DataFrame:
+    return csv_text.audit_field_counts(read_table(spark, root, "csv_lines"))
+
+
+def audit_columns(spark: SparkSession, root: str) -> DataFrame:
+    return csv_text.audit_columns(read_table(spark, root, "csv_lines"))
+
+
+def clean_monthly_files(spark: SparkSession, root: str) -> DataFrame:
+    records, _ = csv_text.read_monthly_csv(read_table(spark, root, "csv_lines"))
+    return cl.clean_flights(records, keep=("file_path",))
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    return archives.archive_records(read_table(spark, root, "archive_blobs"))
