@@ -1,4 +1,8 @@
-"""Null-safe type conversions that never raise, whatever the ANSI setting."""
+"""Null-safe type conversions that never raise, whatever the ANSI setting.
+
+Each conversion is one pattern test and one cast, which keeps the generated
+code small when many fields are converted and tested in one projection.
+"""
 
 from __future__ import annotations
 
@@ -8,28 +12,29 @@ from pyspark.sql import types as T
 
 DATE_FORMAT = "yyyy-MM-dd"
 
-
-def _text(c: Column) -> Column:
-    """Trimmed text with the empty string read as null."""
-    return F.nullif(F.trim(c.cast("string")), F.lit(""))
+# Decimal numbers, optionally signed, with an optional exponent; no NaN or Infinity.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# Whole numbers, optionally written with a zero fraction such as '1857.0' or '1548.00'.
+INTEGER_PATTERN = r"^\s*[+-]?\d{1,10}(\.0*)?\s*$"
 
 
 def as_double(c: Column) -> Column:
-    """Text or number to DOUBLE; unparsable, empty and non-finite values become null."""
-    d = _text(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """Text or number to DOUBLE; anything that is not a finite decimal number is null."""
+    text = c.cast("string")
+    return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
 def as_int(c: Column) -> Column:
     """Text or number to INT.  ``'1548.00'`` and ``'1857.0'`` convert; values with a
     fractional part or out of range become null."""
-    d = as_double(c)
-    return F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0)), d.cast("int"))
+    text = c.cast("string")
+    return F.when(text.rlike(INTEGER_PATTERN),
+                  F.trim(text).try_cast("double").try_cast("int"))
 
 
 def as_date(c: Column) -> Column:
     """``yyyy-MM-dd`` text to DATE; impossible dates become null."""
-    return F.try_to_date(_text(c), DATE_FORMAT)
+    return F.try_to_date(c.cast("string"), DATE_FORMAT)
 
 
 def typed(c: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -43,9 +48,11 @@ def typed(c: Column, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(target, T.IntegerType):
         if isinstance(source, (T.ShortType, T.ByteType, T.LongType)):
             return c.try_cast("int")
+        if isinstance(source, (T.DoubleType, T.FloatType, T.DecimalType)):
+            return F.when(c == F.floor(c), c.try_cast("int"))
         return as_int(c)
     if isinstance(target, T.DoubleType):
-        if isinstance(source, (T.IntegerType, T.LongType, T.ShortType, T.FloatType)):
+        if isinstance(source, (T.IntegerType, T.LongType, T.ShortType, T.FloatType, T.DecimalType)):
             return c.cast("double")
         return as_double(c)
     if isinstance(target, T.StringType):

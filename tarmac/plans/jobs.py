@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
+from tarmac.operators import messages as msg
 from tarmac.schema import CORE_NAMES, RAW_SCHEMA
 from tarmac.sources import archives, csv_text
+from tarmac.sources.stores import OffsetStore
 
 
 def _read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -95,6 +97,25 @@ def ingest_archives_job(spark: SparkSession, archive_root: str, output_path: str
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
 
 
+def publish_flights_job(spark: SparkSession, cleaned_path: str, topic, year: int | None = 2008) -> None:
+    """Send every cleaned flight stored at ``cleaned_path`` as one unkeyed JSON
+    message to ``topic`` (a FolderTopic or KafkaTopic); no header is sent."""
+    flights = spark.read.parquet(cleaned_path).select(*CORE_NAMES)
+    topic.append(spark, msg.encode_flights(flights, year))
+
+
+def consume_job(spark: SparkSession, topic, offsets: OffsetStore, group: str) -> DataFrame:
+    """Read ``topic`` from ``group``'s committed positions to its current end,
+    decode the messages and commit the new positions.  The messages read are
+    checkpointed first, so the rows returned and the positions committed come
+    from the same snapshot; a second run right after reads nothing."""
+    read = msg.consume_from(topic.read(spark), offsets.read(spark), group)
+    snapshot = msg.decode_with_reason(read).checkpoint(eager=True)
+    offsets.commit(spark, msg.next_positions(snapshot, group))
+    return (snapshot.where(F.col("reason").isNull())
+            .select("topic_partition", "topic_offset", *CORE_NAMES))
+
+
 def main(argv: list[str] | None = None) -> None:
     from tarmac.session import build_session
 

@@ -1,7 +1,10 @@
 """The flight questions over a folder of stored tables.
 
 Each function reads what it needs from ``root`` (``<root>/<table>.parquet``),
-applies the operators of :mod:`tarmac.operators` and returns a lazy DataFrame.
+applies the operators of :mod:`tarmac.operators` and returns the answer as a
+DataFrame.  Batch questions stay lazy; questions that publish, export or
+stream run their job in a new folder under the session's checkpoint folder
+and return what the job left there.
 """
 
 from __future__ import annotations
@@ -14,12 +17,19 @@ from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
 from tarmac.operators import distribution as ds
 from tarmac.operators import itineraries as it
+from tarmac.operators import kv
+from tarmac.operators import messages as msg
+from tarmac.plans import jobs
+from tarmac.session import scratch_folder
 from tarmac.sources import archives, csv_text
-from tarmac.sources.tables import read_table
-
-# Origins and routes the original notebook asks about.  They are defaults of
-# the operators; the questions below list the busiest ones of the data instead
-# so that the answer is not empty when those codes are absent.
+from tarmac.sources.stores import KeyValueStore, OffsetStore
+from tarmac.sources.tables import read_table, table_path
+from tarmac.sources.topic import FolderTopic
+from tarmac.streaming import jobs as sj
+
+# Origins and routes the original notebook asks about.  The questions below
+# also list the busiest ones of the data, so that the answer is not empty when
+# those codes are absent.
 NOTEBOOK_ORIGINS = ["CMI", "BWI", "MIA", "LAX", "IAH", "SFO"]
 NOTEBOOK_ROUTES = [("CMI", "ORD"), ("IND", "CMH"), ("DFW", "IAH"),
                    ("LAX", "SFO"), ("JFK", "LAX"), ("ATL", "PHX")]
@@ -229,3 +239,130 @@ def clean_monthly_files(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     return archives.archive_records(read_table(spark, root, "archive_blobs"))
+
+
+# Origins and routes the original streaming jobs ask about; the questions add
+# the busiest ones of the topic, for the same reason as above.
+STREAM_ORIGINS = ["SRQ", "CMH", "JFK", "SEA", "BOS"]
+STREAM_ROUTES = [("LGA", "BOS"), ("BOS", "LGA"), ("OKC", "DFW"), ("MSP", "ATL")]
+STREAM_LISTED = 5
+
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "flight_messages")
+
+
+def _topic(root: str) -> FolderTopic:
+    return FolderTopic(table_path(root, "flight_messages"))
+
+
+def _accepted(spark: SparkSession, root: str) -> DataFrame:
+    return msg.decode_flight_messages(_messages(spark, root))
+
+
+def decode_flight_messages(spark: SparkSession, root: str) -> DataFrame:
+    return msg.decode_flight_messages(_messages(spark, root))
+
+
+def message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return msg.message_rejects(_messages(spark, root))
+
+
+def rebase_year(spark: SparkSession, root: str) -> DataFrame:
+    return msg.rebase_year(flights(spark, root), 2008)
+
+
+def publish_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the cleaned flights to a new topic folder and decode what was sent."""
+    topic = FolderTopic(scratch_folder(spark, "publish") + "/topic")
+    topic.append(spark, msg.encode_flights(flights(spark, root), 2008))
+    return msg.wire_values(topic.read(spark))
+
+
+def consume_from_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """What consumer group ``store_writer`` reads next, from its committed positions."""
+    offsets = OffsetStore(scratch_folder(spark, "offsets"))
+    offsets.load(spark, read_table(spark, root, "topic_offsets"))
+    return jobs.consume_job(spark, _topic(root), offsets, "store_writer")
+
+
+def _store(spark: SparkSession, root: str) -> KeyValueStore:
+    store = KeyValueStore(scratch_folder(spark, "store"))
+    store.load(spark, read_table(spark, root, "store_items"))
+    return store
+
+
+def kv_weekday_export(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every weekday's mean arrival delay; return the weekday table after."""
+    store = _store(spark, root)
+    items = kv.weekday_items(dl.weekday_ranking(flights(spark, root))).checkpoint(eager=True)
+    store.apply(spark, items)
+    after = kv.table_after(store.read(spark), kv.WEEKDAY_TABLE, items)
+    return after.select(F.col("item_key").try_cast("int").alias("DayOfWeek"), "avg_delay", "written")
+
+
+def kv_route_export(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every route's mean arrival delay; return the route table after."""
+    store = _store(spark, root)
+    items = kv.route_items(dl.route_arrival_delay(flights(spark, root))).checkpoint(eager=True)
+    store.apply(spark, items)
+    return kv.table_after(store.read(spark), kv.ROUTE_TABLE, items)
+
+
+def _stream_origins(spark: SparkSession, root: str) -> list[str]:
+    return STREAM_ORIGINS + busiest_origins(_accepted(spark, root), STREAM_LISTED)
+
+
+def _stream_routes(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    return STREAM_ROUTES + busiest_routes(_accepted(spark, root), STREAM_LISTED)
+
+
+def stream_best_carriers(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_best_carriers(spark, _topic(root), scratch_folder(spark, "best-carriers"), 10)
+
+
+def stream_weekday_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_weekday_ranking(spark, _topic(root), scratch_folder(spark, "weekdays"))
+
+
+def stream_top_carriers(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_top_carriers(spark, _topic(root), scratch_folder(spark, "top-carriers"),
+                                  _stream_origins(spark, root), 10)
+
+
+def stream_top_destinations(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_top_destinations(spark, _topic(root), scratch_folder(spark, "top-destinations"),
+                                      _stream_origins(spark, root), 10)
+
+
+def stream_route_delay(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_route_delay(spark, _topic(root), scratch_folder(spark, "route-delay"),
+                                 _stream_routes(spark, root))
+
+
+def stream_airport_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_airport_popularity(spark, _topic(root), scratch_folder(spark, "popularity"))
+
+
+def stream_route_count(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_route_count(spark, _topic(root), scratch_folder(spark, "route-count"))
+
+
+def stream_kv_origin_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_kv_origin_carrier(spark, _topic(root), scratch_folder(spark, "kv-stream"),
+                                       _store(spark, root), _stream_origins(spark, root), 10)
+
+
+def stream_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_itineraries(spark, _topic(root), scratch_folder(spark, "itineraries"), 2008)
+
+
+def stream_itineraries_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    return sj.stream_itineraries_per_batch(spark, _topic(root), scratch_folder(spark, "trips-batch"),
+                                           2008)
+
+
+def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_folder(spark, "ingest")
+    return sj.stream_ingest_messages(spark, _topic(root), f"{work}/flights", f"{work}/checkpoints",
+                                     f"{work}/rejects")
