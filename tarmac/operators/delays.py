@@ -133,12 +133,16 @@ def route_count(flights: DataFrame) -> DataFrame:
             .groupBy().agg(F.count(F.lit(1)).alias("routes")))
 
 
-def approx_route_count(flights: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of the number of directed routes.  Each task keeps
-    a fixed-size sketch; the estimate ignores row order and repeats."""
+def approx_route_count(flights: DataFrame, rsd: float = 0.008) -> DataFrame:
+    """HyperLogLog++ estimate of the number of directed routes.
+
+    Each task keeps a fixed-size register array (2^15 registers at the default
+    ``rsd``, a relative standard error of about 0.6%) and arrays are merged by
+    taking register maxima, so the estimate is the same whatever the row
+    order, partitioning or number of repeats.
+    """
     return flights.groupBy().agg(
-        F.approx_count_distinct(F.struct("Origin", "Dest"), rsd).cast("bigint").alias("routes")
-    )
+        F.approx_count_distinct(F.struct("Origin", "Dest"), rsd).cast("bigint").alias("routes"))
 
 
 def approx_arrival_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
