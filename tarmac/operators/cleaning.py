@@ -33,9 +33,10 @@ def _flag(df: DataFrame, name: str) -> Column:
 
 
 def completed(df: DataFrame) -> Column:
-    """True for flights that were neither cancelled nor diverted; a null flag is
-    not completed."""
-    return F.coalesce((_flag(df, "Cancelled") == 0) & (_flag(df, "Diverted") == 0), F.lit(False))
+    """True for flights that were neither cancelled nor diverted.  A null flag
+    gives null, which ``where`` and ``count_if`` treat as not completed; keeping
+    it a plain comparison lets Spark push it into the Parquet scan."""
+    return (_flag(df, "Cancelled") == 0) & (_flag(df, "Diverted") == 0)
 
 
 def all_present(names: list[str]) -> Column:

@@ -53,8 +53,14 @@ def to_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFra
 
 
 def best_of(legs: DataFrame) -> DataFrame:
-    """Keep every leg whose delay equals the minimum of its (half, route, date)."""
-    group = Window.partitionBy("half", "Origin", "Dest", "FlightDate")
+    """Keep every leg whose delay equals the minimum of its (half, route, date).
+
+    The window is partitioned by one struct of the four keys.  A later filter
+    on ``half`` then stays above the window, so the morning and afternoon sides
+    of a trip join share one scan and one shuffle (Spark reuses the exchange)
+    instead of each reading and shuffling the flights.
+    """
+    group = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate"))
     return (legs.withColumn("_min", F.min("ArrDelay").over(group))
             .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
 
