@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions import as_double, typed
-from tarmac.schema import CORE_COLUMNS, CORE_NAMES, EXTENDED_COLUMNS, EXTENDED_NAMES
+from tarmac.schema import CORE_COLUMNS, CORE_NAMES, EXTENDED_COLUMNS, EXTENDED_NAMES, FLAG_COLUMNS
 
 
 def _typed_columns(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> list[Column]:
@@ -46,6 +46,27 @@ def all_present(names: list[str]) -> Column:
     return cond
 
 
+def keep_columns(df: DataFrame, profile: list[str]) -> DataFrame:
+    """Keep the columns named in ``profile`` in the order of ``df``; names the
+    input lacks are ignored."""
+    wanted = set(profile)
+    return df.select(*[c for c in df.columns if c in wanted])
+
+
+def completed_flights(df: DataFrame) -> DataFrame:
+    """Rows neither cancelled nor diverted, without the two flags."""
+    return df.where(completed(df)).drop(*[c for c in FLAG_COLUMNS if c in df.columns])
+
+
+def combine_months(*cleaned: DataFrame) -> DataFrame:
+    """Bag union of separately cleaned inputs, matched by column name; columns
+    one input lacks are null there.  Repeated rows all stay."""
+    out = cleaned[0]
+    for df in cleaned[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def type_flights(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project the twelve core columns, converted to their types, after ``keep``."""
     return df.select(*[F.col(k) for k in keep], *_typed_columns(df, CORE_COLUMNS))

@@ -72,7 +72,10 @@ def _expand_positions(pos: DataFrame) -> DataFrame:
 def empirical_ccdf(df: DataFrame, col: str) -> DataFrame:
     """Values largest first; position i gets ccdf (i - 1) / n.  Equal values
     take consecutive positions."""
-    vc = value_counts(df, col)
+    return empirical_ccdf_of_counts(value_counts(df, col), col)
+
+
+def empirical_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
     n = _total(vc)
     pos = _expand_positions(cumulative_before(vc, descending=True))
     return pos.select(F.col("position").cast("int").alias("position"),
@@ -83,10 +86,13 @@ def empirical_ccdf(df: DataFrame, col: str) -> DataFrame:
 def loglog_ccdf(df: DataFrame, col: str) -> DataFrame:
     """Values ascending with p = 1 - (i - 1)/(n - 1), and their base-10 logs;
     ``log_p`` is null where p is 0 or n is 1."""
-    vc = value_counts(df, col)
+    return loglog_ccdf_of_counts(value_counts(df, col), col)
+
+
+def loglog_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
     n = _total(vc)
     pos = _expand_positions(cumulative_before(vc, descending=False))
-    p = F.lit(1.0) - (F.col("position") - 1) / (n - 1)
+    p = F.lit(1.0) - (F.col("position") - 1) / F.when(n > 1, n - 1)
     return pos.select(F.col("position").cast("int").alias("position"),
                       F.col("v").cast("bigint").alias(col),
                       F.log10("v").alias("log_x"),
@@ -95,7 +101,10 @@ def loglog_ccdf(df: DataFrame, col: str) -> DataFrame:
 
 def value_ccdf(df: DataFrame, col: str) -> DataFrame:
     """One row per distinct value: its count and the share of rows strictly above it."""
-    vc = value_counts(df, col)
+    return value_ccdf_of_counts(value_counts(df, col), col)
+
+
+def value_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
     n = _total(vc)
     pos = cumulative_before(vc, descending=True)
     return pos.select(F.col("v").alias(col), F.col("c").alias("flights"),
@@ -110,15 +119,24 @@ def kernel_density(df: DataFrame, col: str, points: int = 300) -> DataFrame:
     generated per value, so the work is (distinct values x points) and the
     final aggregation has ``points`` groups.
     """
-    clean = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
-    stats = clean.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
-                      F.max("x").alias("hi"), F.stddev_samp("x").alias("sd"))
-    n = stats.select("n").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    h = stats.select(F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).scalar()
-    vc = value_counts(clean, "x")
-    step = (hi - lo) / (points - 1)
+    return kernel_density_of_counts(value_counts(df, col), points)
+
+
+def _moments(vc: DataFrame) -> dict[str, Column]:
+    """n, min, max and sample sd of the values behind (v, c) pairs, as scalars.
+    The variance is a second pass around the mean, which keeps it accurate."""
+    stats = vc.agg(F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                   (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean"))
+    n, lo, hi, mean = (stats.select(c).scalar() for c in ("n", "lo", "hi", "mean"))
+    ss = vc.select(F.sum(F.col("c") * F.pow(F.col("v") - mean, 2))).scalar()
+    return {"n": n, "lo": lo, "hi": hi, "sd": F.when(n > 1, F.sqrt(ss / (n - 1)))}
+
+
+def kernel_density_of_counts(vc: DataFrame, points: int = 300) -> DataFrame:
+    m = _moments(vc)
+    n, lo, hi = m["n"], m["lo"], m["hi"]
+    h = m["sd"] * F.pow(n.cast("double"), -0.2)
+    step = (hi - lo) / max(points - 1, 1)
     grid = vc.where((n >= 2) & (h > 0)).select(
         "v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     z = (lo + F.col("point") * step - F.col("v")) / h
@@ -133,20 +151,27 @@ def kernel_density(df: DataFrame, col: str, points: int = 300) -> DataFrame:
 def fit_lognormal(df: DataFrame, col: str) -> DataFrame:
     """Maximum-likelihood log-normal with location 0: shape = population sd of
     ln x, scale = exp(mean ln x)."""
-    y = F.ln(F.col(col).cast("double"))
-    return (df.where(F.col(col).isNotNull())
-            .agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(y).alias("shape"),
-                 F.avg(y).alias("mu"))
-            .where(F.col("n") > 0)
-            .select("shape", F.lit(0.0).alias("loc"), F.exp("mu").alias("scale")))
+    return fit_lognormal_of_counts(value_counts(df, col))
+
+
+def fit_lognormal_of_counts(vc: DataFrame) -> DataFrame:
+    y = F.ln("v")
+    mu = vc.select(F.sum(F.col("c") * y) / F.sum("c")).scalar()
+    agg = vc.agg(F.sum("c").alias("n"),
+                 (F.sum(F.col("c") * F.pow(y - mu, 2)) / F.sum("c")).alias("var"))
+    return agg.where(F.col("n") > 0).select(
+        F.sqrt("var").alias("shape"), F.lit(0.0).alias("loc"), F.exp(mu).alias("scale"))
 
 
 def fit_power_function(df: DataFrame, col: str) -> DataFrame:
     """Maximum-likelihood power-function law, CDF (x/scale)^a on (0, scale]:
     scale = max x, a = 1 / (ln scale - mean ln x); null when all values are equal."""
-    x = F.col(col).cast("double")
-    agg = (df.where(F.col(col).isNotNull())
-           .agg(F.count(F.lit(1)).alias("n"), F.max(x).alias("scale"), F.avg(F.ln(x)).alias("ml")))
+    return fit_power_function_of_counts(value_counts(df, col))
+
+
+def fit_power_function_of_counts(vc: DataFrame) -> DataFrame:
+    agg = vc.agg(F.sum("c").alias("n"), F.max("v").alias("scale"),
+                 (F.sum(F.col("c") * F.ln("v")) / F.sum("c")).alias("ml"))
     gap = F.ln("scale") - F.col("ml")
     return agg.where(F.col("n") > 0).select(
         F.when(gap > 0, 1.0 / gap).alias("a"), F.lit(0.0).alias("loc"), "scale")
@@ -161,11 +186,15 @@ def lognormal_survival(x: Column, shape: Column, scale: Column) -> Column:
 def fitted_ccdf(df: DataFrame, col: str) -> DataFrame:
     """Empirical CCDF (largest first) beside the survival values of the fitted
     log-normal and power-function laws."""
-    logn = fit_lognormal(df, col)
-    power = fit_power_function(df, col)
+    return fitted_ccdf_of_counts(value_counts(df, col), col)
+
+
+def fitted_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
+    logn = fit_lognormal_of_counts(vc)
+    power = fit_power_function_of_counts(vc)
     shape, l_scale = logn.select("shape").scalar(), logn.select("scale").scalar()
     a, p_scale = power.select("a").scalar(), power.select("scale").scalar()
-    emp = empirical_ccdf(df, col)
+    emp = empirical_ccdf_of_counts(vc, col)
     x = F.col(col).cast("double")
     return emp.select("position", col, F.col("ccdf").alias("empirical"),
                       lognormal_survival(x, shape, l_scale).alias("lognormal"),
@@ -178,18 +207,17 @@ def lognormal_ccdf(df: DataFrame, col: str, key: str, shape: float = 0.954) -> D
                                                   F.lit(1.0)).alias("ccdf"))
 
 
-def _tail_sums(df: DataFrame, col: str) -> DataFrame:
+def _tail_sums(vc: DataFrame) -> DataFrame:
     """Distinct values with n_ge (rows >= v) and lnsum_ge (sum of ln x over them)."""
-    vc = value_counts(df, col)
     pos = cumulative_before(vc, descending=True, sums={"ln": F.col("c") * F.ln("v")})
     return pos.select("v", "c", (F.col("before") + F.col("c")).alias("n_ge"),
                       (F.col("ln_before") + F.col("c") * F.ln("v")).alias("lnsum_ge"))
 
 
-def pareto_candidates(df: DataFrame, col: str) -> DataFrame:
+def pareto_candidates(vc: DataFrame) -> DataFrame:
     """Every cut-off candidate (distinct value below the maximum) with its tail
-    size, exponent and Kolmogorov-Smirnov distance."""
-    sums = _tail_sums(df, col)
+    size, exponent and Kolmogorov-Smirnov distance, from (v, c) pairs."""
+    sums = _tail_sums(vc)
     top = sums.select(F.max("v")).scalar()
     cand = sums.where(F.col("v") < top).select(
         F.col("v").alias("xmin"), F.col("n_ge").alias("m"),
@@ -205,7 +233,11 @@ def pareto_candidates(df: DataFrame, col: str) -> DataFrame:
 
 def fit_pareto_tail(df: DataFrame, col: str) -> DataFrame:
     """Power-law tail whose cut-off minimises the KS distance (ties: smaller cut-off)."""
-    best = (pareto_candidates(df, col)
+    return fit_pareto_tail_of_counts(value_counts(df, col))
+
+
+def fit_pareto_tail_of_counts(vc: DataFrame) -> DataFrame:
+    best = (pareto_candidates(vc)
             .orderBy(F.col("ks_distance").asc(), F.col("xmin").asc()).limit(1))
     return best.select(F.col("xmin").cast("bigint").alias("xmin"), "alpha", "ks_distance",
                        F.col("m").cast("bigint").alias("n_tail"))
@@ -213,18 +245,21 @@ def fit_pareto_tail(df: DataFrame, col: str) -> DataFrame:
 
 def pareto_tail_ccdf(df: DataFrame, col: str) -> DataFrame:
     """Empirical and fitted CCDF of the chosen tail, one row per distinct tail value."""
-    fit = fit_pareto_tail(df, col)
+    return pareto_tail_ccdf_of_counts(value_counts(df, col), col)
+
+
+def pareto_tail_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
+    fit = fit_pareto_tail_of_counts(vc)
     xmin, alpha, m = (fit.select("xmin").scalar(), fit.select("alpha").scalar(),
                       fit.select("n_tail").scalar())
-    sums = _tail_sums(df, col)
+    sums = _tail_sums(vc)
     return sums.where(F.col("v") >= xmin).select(
         F.col("v").cast("bigint").alias(col),
         (F.col("n_ge") / m).alias("empirical"),
         F.pow(F.col("v") / xmin, 1 - alpha).alias("fitted"))
 
 
-def _location_grid(df: DataFrame, col: str, grid: int) -> tuple[DataFrame, Column, Column, Column]:
-    vc = value_counts(df, col)
+def _location_grid(vc: DataFrame, grid: int) -> tuple[DataFrame, Column, Column, Column]:
     stats = vc.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"))
     lo, hi, n = (stats.select("lo").scalar(), stats.select("hi").scalar(),
                  stats.select("n").scalar())
@@ -245,7 +280,11 @@ def fit_lognormal_free_loc(df: DataFrame, col: str, grid: int = LOCATION_GRID) -
     grid of locations below the minimum (location 0 included when below it).
     The likelihood is unbounded as the location nears the minimum, so the
     grid stops a millionth of the value range below it."""
-    cells, lo, hi, n = _location_grid(df, col, grid)
+    return fit_lognormal_free_loc_of_counts(value_counts(df, col), grid)
+
+
+def fit_lognormal_free_loc_of_counts(vc: DataFrame, grid: int = LOCATION_GRID) -> DataFrame:
+    cells, lo, hi, n = _location_grid(vc, grid)
     y = F.ln(F.col("v") - F.col("loc"))
     per = cells.groupBy("j", "loc").agg(
         F.sum(F.col("c") * y).alias("sy"), F.sum(F.col("c") * y * y).alias("syy"))
@@ -263,7 +302,11 @@ def fit_power_function_free_loc(df: DataFrame, col: str, grid: int = LOCATION_GR
     """Power-function fit with the location chosen by profile likelihood over
     the same grid: for a location, scale = max - loc and
     a = 1 / (ln scale - mean ln(x - loc))."""
-    cells, lo, hi, n = _location_grid(df, col, grid)
+    return fit_power_function_free_loc_of_counts(value_counts(df, col), grid)
+
+
+def fit_power_function_free_loc_of_counts(vc: DataFrame, grid: int = LOCATION_GRID) -> DataFrame:
+    cells, lo, hi, n = _location_grid(vc, grid)
     per = cells.groupBy("j", "loc").agg(F.sum(F.col("c") * F.ln(F.col("v") - F.col("loc"))).alias("sl"))
     scale = hi - F.col("loc")
     gap = F.ln(scale) - F.col("sl") / n

@@ -42,6 +42,13 @@ def half_of_day(clock: Column, cutoff: int = NOON) -> Column:
     return F.when(clock < cutoff, F.lit(FIRST)).when(clock > cutoff, F.lit(SECOND))
 
 
+def departing(flights: DataFrame, side: str, cutoff: int = NOON) -> DataFrame:
+    """Flights scheduled strictly before (``side='first'``) or strictly after
+    (``side='second'``) the cut-off clock; the cut-off itself is in neither."""
+    clock = F.col("CRSDepTime")
+    return flights.where(clock < cutoff if side == FIRST else clock > cutoff)
+
+
 def to_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFrame:
     """Candidate legs: half, route, date, flight label, scheduled clock, delay."""
     return (in_year(flights, year)
@@ -65,6 +72,14 @@ def best_of(legs: DataFrame) -> DataFrame:
             .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
 
 
+def best_of_by_min(legs: DataFrame) -> DataFrame:
+    """The same selection as :func:`best_of`, written as a semi join of the legs
+    with their group minima (two shuffles instead of one window)."""
+    keys = ["half", "Origin", "Dest", "FlightDate"]
+    minima = legs.groupBy(*keys).agg(F.min("ArrDelay").alias("ArrDelay"))
+    return legs.join(minima, keys + ["ArrDelay"], "left_semi").select(*legs.columns)
+
+
 def best_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFrame:
     """Per half, route and date, the flights with the lowest arrival delay.
     Flights at 2400 stay here; they are dropped only before pairing."""

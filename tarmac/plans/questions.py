@@ -168,36 +168,43 @@ def _popularity(spark: SparkSession, root: str) -> DataFrame:
     return ap.airport_popularity(flights(spark, root))
 
 
+def _popularity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct popularity values with their multiplicity, computed once and
+    checkpointed: every distribution question reads them several times (for
+    counts, extremes and fitted parameters), and they are one row per value."""
+    return ds.value_counts(_popularity(spark, root), "Movements").checkpoint()
+
+
 def empirical_ccdf(spark: SparkSession, root: str) -> DataFrame:
-    return ds.empirical_ccdf(_popularity(spark, root), "Movements")
+    return ds.empirical_ccdf_of_counts(_popularity_counts(spark, root), "Movements")
 
 
 def loglog_ccdf(spark: SparkSession, root: str) -> DataFrame:
-    return ds.loglog_ccdf(_popularity(spark, root), "Movements")
+    return ds.loglog_ccdf_of_counts(_popularity_counts(spark, root), "Movements")
 
 
 def kernel_density(spark: SparkSession, root: str) -> DataFrame:
-    return ds.kernel_density(_popularity(spark, root), "Movements", 300)
+    return ds.kernel_density_of_counts(_popularity_counts(spark, root), 300)
 
 
 def fit_lognormal(spark: SparkSession, root: str) -> DataFrame:
-    return ds.fit_lognormal(_popularity(spark, root), "Movements")
+    return ds.fit_lognormal_of_counts(_popularity_counts(spark, root))
 
 
 def fit_lognormal_free_loc(spark: SparkSession, root: str) -> DataFrame:
-    return ds.fit_lognormal_free_loc(_popularity(spark, root), "Movements")
+    return ds.fit_lognormal_free_loc_of_counts(_popularity_counts(spark, root))
 
 
 def fit_power_function(spark: SparkSession, root: str) -> DataFrame:
-    return ds.fit_power_function(_popularity(spark, root), "Movements")
+    return ds.fit_power_function_of_counts(_popularity_counts(spark, root))
 
 
 def fit_power_function_free_loc(spark: SparkSession, root: str) -> DataFrame:
-    return ds.fit_power_function_free_loc(_popularity(spark, root), "Movements")
+    return ds.fit_power_function_free_loc_of_counts(_popularity_counts(spark, root))
 
 
 def fitted_ccdf(spark: SparkSession, root: str) -> DataFrame:
-    return ds.fitted_ccdf(_popularity(spark, root), "Movements")
+    return ds.fitted_ccdf_of_counts(_popularity_counts(spark, root), "Movements")
 
 
 def lognormal_ccdf(spark: SparkSession, root: str) -> DataFrame:
@@ -205,19 +212,25 @@ def lognormal_ccdf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_pareto_tail(spark: SparkSession, root: str) -> DataFrame:
-    return ds.fit_pareto_tail(_popularity(spark, root), "Movements")
+    return ds.fit_pareto_tail_of_counts(_popularity_counts(spark, root))
 
 
 def pareto_tail_ccdf(spark: SparkSession, root: str) -> DataFrame:
-    return ds.pareto_tail_ccdf(_popularity(spark, root), "Movements")
+    return ds.pareto_tail_ccdf_of_counts(_popularity_counts(spark, root), "Movements")
+
+
+def _delay_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct arrival delays with their flight counts, checkpointed; their
+    number is bounded by the range of delay minutes, not by the flights."""
+    return ds.value_counts(flights(spark, root), "ArrDelay").checkpoint()
 
 
 def arrival_delay_ccdf(spark: SparkSession, root: str) -> DataFrame:
-    return ds.value_ccdf(flights(spark, root), "ArrDelay")
+    return ds.value_ccdf_of_counts(_delay_counts(spark, root), "ArrDelay")
 
 
 def arrival_delay_density(spark: SparkSession, root: str) -> DataFrame:
-    return ds.kernel_density(flights(spark, root), "ArrDelay", 300)
+    return ds.kernel_density_of_counts(_delay_counts(spark, root), 300)
 
 
 def read_monthly_csv(spark: SparkSession, root: str) -> DataFrame:

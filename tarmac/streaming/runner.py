@@ -64,3 +64,17 @@ def complete_mode_writer(aggregate: DataFrame, finish: Callable[[DataFrame], Dat
 
     return (aggregate.writeStream.outputMode("complete").foreachBatch(sink)
             .option("checkpointLocation", checkpoint))
+
+
+def console_writer(result: DataFrame, complete: bool = True) -> DataStreamWriter:
+    """Print the result on every trigger, cells untruncated."""
+    return (result.writeStream.format("console").option("truncate", "false")
+            .outputMode("complete" if complete else "append"))
+
+
+def foreach_writer(result: DataFrame, callback: Callable[[object], None], checkpoint: str,
+                   complete: bool = True) -> DataStreamWriter:
+    """Call ``callback(row)`` on the executors for every output row of each
+    trigger, as a per-row side effect."""
+    return (result.writeStream.foreach(callback).option("checkpointLocation", checkpoint)
+            .outputMode("complete" if complete else "append"))
