@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
+from tarmac.operators import kv
 from tarmac.operators import messages as msg
 from tarmac.schema import CORE_NAMES, RAW_SCHEMA
 from tarmac.sources import archives, csv_text
-from tarmac.sources.stores import OffsetStore
+from tarmac.sources.stores import KeyValueStore, OffsetStore
+from tarmac.sources.topic import FolderTopic, KafkaTopic
 
 
 def _read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -116,15 +119,62 @@ def consume_job(spark: SparkSession, topic, offsets: OffsetStore, group: str) ->
             .select("topic_partition", "topic_offset", *CORE_NAMES))
 
 
+def decode_job(spark: SparkSession, topic, output_path: str) -> dict[str, int]:
+    """Decode every message of ``topic`` once: accepted flights to
+    ``<output>/flights`` (partitioned by flight year), rejects with their reason
+    to ``<output>/quarantine`` beside them.  Returns both counts."""
+    decoded = msg.decode_with_reason(topic.read(spark)).checkpoint(eager=True)
+    accepted = (decoded.where(F.col("reason").isNull())
+                .select("topic_partition", "topic_offset", *CORE_NAMES)
+                .withColumn("FlightYear", F.year("FlightDate")))
+    rejects = decoded.where(F.col("reason").isNotNull()).select(
+        "topic_partition", "topic_offset", F.col("value_text").alias("value"), "reason")
+    accepted.write.mode("overwrite").partitionBy("FlightYear").parquet(f"{output_path}/flights")
+    rejects.write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    return {"accepted": accepted.count(), "rejected": rejects.count()}
+
+
+def export_weekday_delays(spark: SparkSession, flights: DataFrame, store: KeyValueStore) -> DataFrame:
+    """Upsert every weekday's mean arrival delay into the store's weekday table;
+    other tables and keys stay.  Returns the weekday table after, with
+    ``written`` true for the keys this run wrote."""
+    items = kv.weekday_items(dl.weekday_ranking(flights)).checkpoint(eager=True)
+    store.apply(spark, items)
+    after = kv.table_after(store.read(spark), kv.WEEKDAY_TABLE, items)
+    return after.select(F.col("item_key").try_cast("int").alias("DayOfWeek"), "avg_delay", "written")
+
+
+def export_route_delays(spark: SparkSession, flights: DataFrame, store: KeyValueStore) -> DataFrame:
+    """Upsert the mean arrival delay of every route (not only listed ones) into
+    the store's route table; nothing is deleted.  Returns the table after."""
+    items = kv.route_items(dl.route_arrival_delay(flights)).checkpoint(eager=True)
+    store.apply(spark, items)
+    return kv.table_after(store.read(spark), kv.ROUTE_TABLE, items)
+
+
+def _topic_of(spec: str):
+    """``kafka://host:port,host:port/topic`` or a folder of topic files."""
+    if spec.startswith("kafka://"):
+        servers, _, name = spec[len("kafka://"):].partition("/")
+        return KafkaTopic(servers, name)
+    return FolderTopic(spec)
+
+
 def main(argv: list[str] | None = None) -> None:
-    from tarmac.session import build_session
+    from tarmac.session import build_session, checkpoint_root
+    from tarmac.sources.tables import read_flights
+    from tarmac.streaming import jobs as sj
 
     parser = argparse.ArgumentParser(prog="python -m tarmac.plans.jobs")
-    parser.add_argument("job", choices=["clean", "clean-extended", "clean-files", "archives",
-                                        "worst-carriers", "weekdays"])
-    parser.add_argument("input")
-    parser.add_argument("output")
+    parser.add_argument("job", choices=[
+        "clean", "clean-extended", "clean-files", "archives", "worst-carriers", "weekdays",
+        "publish", "decode", "consume", "kv-weekdays", "kv-routes", "ingest-stream"])
+    parser.add_argument("input", help="input table, folder or topic (folder or kafka://servers/topic)")
+    parser.add_argument("output", help="output folder, report, topic, offset store or key-value store")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--group", default="store_writer", help="consumer group for 'consume'")
+    parser.add_argument("--topic", help="topic to read for 'consume'")
+    parser.add_argument("--checkpoint", help="checkpoint folder for 'ingest-stream'")
     args = parser.parse_args(argv)
     spark = build_session("tarmac-" + args.job)
     if args.job == "clean":
@@ -137,8 +187,22 @@ def main(argv: list[str] | None = None) -> None:
         ingest_archives_job(spark, args.input, args.output)
     elif args.job == "worst-carriers":
         worst_carriers_report(spark, args.input, args.output)
-    else:
+    elif args.job == "weekdays":
         weekday_report(spark, args.input, args.output)
+    elif args.job == "publish":
+        publish_flights_job(spark, args.input, _topic_of(args.output))
+    elif args.job == "decode":
+        print(json.dumps(decode_job(spark, _topic_of(args.input), args.output)))
+    elif args.job == "consume":
+        rows = consume_job(spark, _topic_of(args.topic or args.input), OffsetStore(args.output), args.group)
+        print(json.dumps({"consumed": rows.count()}))
+    elif args.job in ("kv-weekdays", "kv-routes"):
+        export = export_weekday_delays if args.job == "kv-weekdays" else export_route_delays
+        export(spark, read_flights(spark, args.input, args.format), KeyValueStore(args.output)).show()
+    else:
+        checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/ingest-{os.path.basename(args.output)}"
+        landed = sj.stream_ingest_messages(spark, _topic_of(args.input), args.output, checkpoint)
+        print(json.dumps({"landed": landed.count()}))
 
 
 if __name__ == "__main__":

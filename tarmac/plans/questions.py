@@ -17,7 +17,6 @@ from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
 from tarmac.operators import distribution as ds
 from tarmac.operators import itineraries as it
-from tarmac.operators import kv
 from tarmac.operators import messages as msg
 from tarmac.plans import jobs
 from tarmac.session import scratch_folder
@@ -379,20 +378,15 @@ def _store(spark: SparkSession, root: str) -> KeyValueStore:
 
 
 def kv_weekday_export(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every weekday's mean arrival delay; return the weekday table after."""
-    store = _store(spark, root)
-    items = kv.weekday_items(dl.weekday_ranking(flights(spark, root))).checkpoint(eager=True)
-    store.apply(spark, items)
-    after = kv.table_after(store.read(spark), kv.WEEKDAY_TABLE, items)
-    return after.select(F.col("item_key").try_cast("int").alias("DayOfWeek"), "avg_delay", "written")
+    """Upserts every weekday's mean arrival delay into a copy of the stored
+    key-value store; returns the weekday table after, with what this run wrote."""
+    return jobs.export_weekday_delays(spark, flights(spark, root), _store(spark, root))
 
 
 def kv_route_export(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every route's mean arrival delay; return the route table after."""
-    store = _store(spark, root)
-    items = kv.route_items(dl.route_arrival_delay(flights(spark, root))).checkpoint(eager=True)
-    store.apply(spark, items)
-    return kv.table_after(store.read(spark), kv.ROUTE_TABLE, items)
+    """Upserts every route's mean arrival delay into a copy of the stored
+    key-value store; returns the route table after, with what this run wrote."""
+    return jobs.export_route_delays(spark, flights(spark, root), _store(spark, root))
 
 
 def _stream_origins(spark: SparkSession, root: str) -> list[str]:
