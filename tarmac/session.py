@@ -23,12 +23,31 @@ DEFAULT_CONF = {
 }
 
 
+def sizing(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes``.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's share fits in executor memory; adaptive execution then merges small
+    shuffle partitions and splits skewed ones at run time.
+    """
+    shuffle = max(200, min(100_000, input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
+
+
 def build_session(app_name: str = "tarmac", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """A session with the library's settings; ``input_bytes`` sizes partitions
+    for the data the job will read (see :func:`sizing`)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sized = sizing(input_bytes) if input_bytes else {}
+    for key, value in {**DEFAULT_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
