@@ -185,3 +185,27 @@ def test_kv_origin_carrier(spark, split_topic, tmp_path):
     for k, r in got.items():
         if k.split("-", 1)[0] not in origins:
             assert r.avg_delay == before[k] and not r.written
+
+
+def test_trip_scope_across_batches(spark, tmp_path):
+    from tarmac.schema import CORE_SCHEMA
+    from tests.test_itineraries import EDGE_FLIGHTS
+
+    flights = spark.createDataFrame(EDGE_FLIGHTS, CORE_SCHEMA)
+    topic = FolderTopic(str(tmp_path / "topic"))
+    early = flights.where("FlightNum IN ('3', '5')")
+    rest = flights.where("FlightNum NOT IN ('3', '5')")
+    topic.append(spark, msg.encode_flights(early, None).coalesce(1))
+    topic.append(spark, msg.encode_flights(rest, None).coalesce(1))
+
+    def trips(df):
+        return sorted((r.l_Flight.split()[1], r.r_Flight.split()[1], r.TotDelay) for r in df.collect())
+
+    cumulative = sj.stream_itineraries(spark, topic, str(tmp_path / "c"), 2008, limit_per_trigger=1)
+    assert trips(cumulative) == [("1", "5", -3.0), ("1", "7", -5.0), ("2", "5", -3.0), ("2", "7", -5.0)]
+    per_batch = sj.stream_itineraries_per_batch(spark, topic, str(tmp_path / "b"), 2008, limit_per_trigger=1)
+    batches = sorted(r.batch for r in per_batch.select("batch").distinct().collect())
+    assert len(batches) == 2
+    assert trips(per_batch.where(F.col("batch") == batches[0])) == [("3", "5", 11.0)]
+    assert trips(per_batch.where(F.col("batch") == batches[1])) == [
+        ("1", "6", 5.0), ("1", "7", -5.0), ("2", "6", 5.0), ("2", "7", -5.0)]
