@@ -184,3 +184,22 @@ def test_clean_flights_job(spark, tmp_path, odd, fmt):
     assert counts["rows_kept"] == clean_flights(raw).count()
     assert spark.read.parquet(f"{out}/parquet").count() == counts["rows_kept"]
     assert spark.read.option("header", "true").csv(f"{out}/csv").count() == counts["rows_kept"]
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [HEADER_A] + [FILE_A[1].replace("708.00", f"{700 + i % 50}.00") for i in range(400)]
+    (folder / "m.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (folder / "n.csv").write_text("\n".join(FILE_B) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = csv_text.read_lines(spark, str(folder))
+        got = {(os.path.basename(r.file_path), r.line_no): r.line for r in read.collect()}
+        assert read.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("m.csv", i + 1): line for i, line in enumerate(lines)}
+    want.update({("n.csv", i + 1): line for i, line in enumerate(FILE_B)})
+    assert got == want
