@@ -137,7 +137,11 @@ def find_trips(flights: DataFrame, requests: DataFrame, year: int = 2008,
     Requests are joined to the morning legs first, so only the requested
     connections are paired instead of every itinerary of the year.
     """
-    best = best_legs(flights, year)
+    return find_trips_from_best(best_legs(flights, year), requests, gap_days)
+
+
+def find_trips_from_best(best: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
+    """:func:`find_trips` over already selected best legs."""
     left = _side(best, FIRST, "l_")
     right = _side(best, SECOND, "r_")
     asked = requests.select("request_id", "origin", "via", "dest", "first_date")
@@ -159,7 +163,12 @@ def find_by_flights(flights: DataFrame, requests: DataFrame, year: int = 2008,
                     gap_days: int = GAP_DAYS) -> DataFrame:
     """Trips matching requests by first flight and its scheduled departure text,
     and by second flight when one is given."""
-    best = best_legs(flights, year)
+    return find_by_flights_from_best(best_legs(flights, year), requests, gap_days)
+
+
+def find_by_flights_from_best(best: DataFrame, requests: DataFrame,
+                              gap_days: int = GAP_DAYS) -> DataFrame:
+    """:func:`find_by_flights` over already selected best legs."""
     left = _side(best, FIRST, "l_")
     right = _side(best, SECOND, "r_")
     asked = (requests.where(F.col("first_flight").isNotNull())

@@ -453,6 +453,20 @@ def stream_itineraries(spark: SparkSession, root: str) -> DataFrame:
     return sj.stream_itineraries(spark, _topic(root), scratch_folder(spark, "itineraries"), 2008)
 
 
+def stream_find_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trip look-up requests by origin, connection, destination and first date,
+    answered over the best legs kept by the streaming trip job."""
+    return sj.stream_find_trips(spark, _topic(root), scratch_folder(spark, "stream-trips"),
+                                read_table(spark, root, "trip_requests"), 2008)
+
+
+def stream_find_by_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Trip look-up requests by flights, answered over the best legs kept by the
+    streaming trip job."""
+    return sj.stream_find_by_flights(spark, _topic(root), scratch_folder(spark, "stream-flights"),
+                                     read_table(spark, root, "trip_requests"), 2008)
+
+
 def stream_itineraries_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """Best two-leg trips found inside each micro-batch on its own, with the batch id."""
     return sj.stream_itineraries_per_batch(spark, _topic(root), scratch_folder(spark, "trips-batch"),

@@ -170,11 +170,37 @@ def stream_kv_origin_carrier(spark: SparkSession, topic, work: str, store: KeyVa
                         (F.col("updated_at") >= F.lit(started)).alias("written"))
 
 
+def current_best_legs(spark: SparkSession, legs_path: str) -> DataFrame:
+    """Best legs over the stored per-batch best legs (the best of the union is
+    the best of the per-batch bests, ties included)."""
+    return it.best_of(spark.read.parquet(legs_path).drop("batch"))
+
+
 def current_itineraries(spark: SparkSession, legs_path: str, gap_days: int = it.GAP_DAYS) -> DataFrame:
-    """Trips over the stored best legs: best legs of each micro-batch merged
-    (the best of the union is the best of the per-batch bests), then paired."""
-    legs = spark.read.parquet(legs_path).drop("batch")
-    return it.itineraries_from_best(it.best_of(legs), gap_days)
+    """Trips over the stored best legs of a :func:`stream_itineraries` job."""
+    return it.itineraries_from_best(current_best_legs(spark, legs_path), gap_days)
+
+
+def keep_best_legs(spark: SparkSession, topic, work: str, year: int = 2008,
+                   limit_per_trigger: int | None = None) -> str:
+    """Run the best-leg store of :func:`stream_itineraries` and return its folder."""
+    stream_itineraries(spark, topic, work, year, limit_per_trigger)
+    return f"{work}/legs"
+
+
+def stream_find_trips(spark: SparkSession, topic, work: str, requests: DataFrame, year: int = 2008,
+                      limit_per_trigger: int | None = None) -> DataFrame:
+    """Answer trip look-ups (origin, connection, destination, first date) over
+    the stream's current best legs."""
+    legs = keep_best_legs(spark, topic, work, year, limit_per_trigger)
+    return it.find_trips_from_best(current_best_legs(spark, legs), requests)
+
+
+def stream_find_by_flights(spark: SparkSession, topic, work: str, requests: DataFrame,
+                           year: int = 2008, limit_per_trigger: int | None = None) -> DataFrame:
+    """Answer trip look-ups by flights over the stream's current best legs."""
+    legs = keep_best_legs(spark, topic, work, year, limit_per_trigger)
+    return it.find_by_flights_from_best(current_best_legs(spark, legs), requests)
 
 
 def stream_itineraries(spark: SparkSession, topic, work: str, year: int = 2008,
