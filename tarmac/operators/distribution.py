@@ -19,6 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions import normal_survival
+
 POSITION_BUCKETS = 64
 LOCATION_GRID = 121
 
@@ -178,8 +180,7 @@ def fit_power_function_of_counts(vc: DataFrame) -> DataFrame:
 
 
 def lognormal_survival(x: Column, shape: Column, scale: Column) -> Column:
-    from tarmac.functions import normal_survival
-
+    """1 - CDF of a log-normal with location 0; null when the shape is 0."""
     return F.when(shape > 0, normal_survival(F.ln(x / scale) / shape))
 
 

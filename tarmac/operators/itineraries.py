@@ -62,24 +62,25 @@ def to_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFra
 def best_of(legs: DataFrame) -> DataFrame:
     """Keep every leg whose delay equals the minimum of its (half, route, date).
 
-    The window is partitioned by one struct of the four keys.  A later filter
-    on ``half`` then stays above the window, so the morning and afternoon sides
-    of a trip join share one scan and one shuffle (Spark reuses the exchange)
-    instead of each reading and shuffling the flights.
+    The minima are a grouped ``min`` (partially aggregated before the shuffle),
+    and the legs are matched to them with an equi-join on the group and the
+    delay.  Adaptive execution broadcasts the minima when they are small and
+    otherwise splits any group holding a large share of the legs across tasks,
+    so one busy route and day never lands in a single task.
     """
-    group = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate"))
-    return (legs.withColumn("_min", F.min("ArrDelay").over(group))
-            .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
-
-
-def best_of_by_min(legs: DataFrame) -> DataFrame:
-    """The same selection as :func:`best_of`, written as a semi join of the legs
-    with their group minima (two shuffles instead of one window)."""
     keys = ["half", "Origin", "Dest", "FlightDate"]
     minima = legs.groupBy(*keys).agg(F.min("ArrDelay").alias("ArrDelay"))
     return legs.join(minima, keys + ["ArrDelay"], "left_semi").select(*legs.columns)
 
 
+def best_of_window(legs: DataFrame) -> DataFrame:
+    """The same selection as :func:`best_of` with a window over each group: one
+    shuffle and no join, but each group is sorted within one task."""
+    group = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate"))
+    return (legs.withColumn("_min", F.min("ArrDelay").over(group))
+            .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
+
+
 def best_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFrame:
     """Per half, route and date, the flights with the lowest arrival delay.
     Flights at 2400 stay here; they are dropped only before pairing."""

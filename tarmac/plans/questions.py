@@ -173,9 +173,15 @@ def approx_popular_airports(spark: SparkSession, root: str) -> DataFrame:
     return ap.popular_airports(ap.airport_popularity(flights(spark, root)), 10)
 
 
+def _best_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Best legs of the trip year, checkpointed: both sides of the trip join read
+    them, and they are far smaller than the flights they come from."""
+    return it.best_legs(flights(spark, root), 2008).checkpoint()
+
+
 def best_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Per half-day, route and date of the trip year, the least-delayed flights (ties
-    kept): the candidates for two-leg trips."""
+    """Per half-day, route and date of the trip year, the least-delayed flights
+    (ties kept): the candidates for two-leg trips."""
     return it.best_legs(flights(spark, root), 2008)
 
 
@@ -187,19 +193,20 @@ def min_leg_delay(spark: SparkSession, root: str) -> DataFrame:
 def itineraries(spark: SparkSession, root: str) -> DataFrame:
     """All best two-leg trips X -> Y -> Z of the trip year: a morning leg, then an
     afternoon leg two days later."""
-    return it.itineraries(flights(spark, root), 2008)
+    return it.itineraries_from_best(_best_legs(spark, root))
 
 
 def find_trips(spark: SparkSession, root: str) -> DataFrame:
     """Trips answering each look-up request by origin, connection, destination and
     first-leg date."""
-    return it.find_trips(flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
+    return it.find_trips_from_best(_best_legs(spark, root), read_table(spark, root, "trip_requests"))
 
 
 def find_by_flights(spark: SparkSession, root: str) -> DataFrame:
     """Trips answering each look-up request by first flight and departure, and second
     flight when given."""
-    return it.find_by_flights(flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
+    return it.find_by_flights_from_best(_best_legs(spark, root),
+                                        read_table(spark, root, "trip_requests"))
 
 
 def _popularity(spark: SparkSession, root: str) -> DataFrame:

@@ -170,15 +170,40 @@ def stream_kv_origin_carrier(spark: SparkSession, topic, work: str, store: KeyVa
                         (F.col("updated_at") >= F.lit(started)).alias("written"))
 
 
-def current_best_legs(spark: SparkSession, legs_path: str) -> DataFrame:
-    """Best legs over the stored per-batch best legs (the best of the union is
-    the best of the per-batch bests, ties included)."""
-    return it.best_of(spark.read.parquet(legs_path).drop("batch"))
-
-
-def current_itineraries(spark: SparkSession, legs_path: str, gap_days: int = it.GAP_DAYS) -> DataFrame:
-    """Trips over the stored best legs of a :func:`stream_itineraries` job."""
-    return it.itineraries_from_best(current_best_legs(spark, legs_path), gap_days)
+def _latest_compaction(spark: SparkSession, legs_root: str, before: int | None = None) -> int | None:
+    try:
+        compacted = spark.read.parquet(f"{legs_root}/compacted")
+    except Exception:
+        return None
+    if before is not None:
+        compacted = compacted.where(F.col("upto") < before)
+    row = compacted.agg(F.max("upto")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _stored_legs(spark: SparkSession, legs_root: str, upto: int | None = None,
+                 before: int | None = None) -> DataFrame:
+    """The latest compacted best legs (below ``before`` when given) plus every
+    batch written after that compaction, up to ``upto``."""
+    mark = _latest_compaction(spark, legs_root, before)
+    batches = spark.read.parquet(f"{legs_root}/batches")
+    if upto is not None:
+        batches = batches.where(F.col("batch") <= upto)
+    if mark is None:
+        return batches.drop("batch")
+    compacted = spark.read.parquet(f"{legs_root}/compacted").where(F.col("upto") == mark)
+    return compacted.drop("upto").unionByName(batches.where(F.col("batch") > mark).drop("batch"))
+
+
+def current_best_legs(spark: SparkSession, legs_root: str) -> DataFrame:
+    """Best legs over everything the job has stored: the best of the union of
+    per-batch bests is the best overall, ties included."""
+    return it.best_of(_stored_legs(spark, legs_root))
+
+
+def current_itineraries(spark: SparkSession, legs_root: str, gap_days: int = it.GAP_DAYS) -> DataFrame:
+    """Trips over the best legs stored by a :func:`stream_itineraries` job."""
+    return it.itineraries_from_best(current_best_legs(spark, legs_root), gap_days)
 
 
 def keep_best_legs(spark: SparkSession, topic, work: str, year: int = 2008,
@@ -204,27 +229,37 @@ def stream_find_by_flights(spark: SparkSession, topic, work: str, requests: Data
 
 
 def stream_itineraries(spark: SparkSession, topic, work: str, year: int = 2008,
-                       limit_per_trigger: int | None = None) -> DataFrame:
+                       limit_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Best two-leg trips over the whole stream, including trips whose legs
     arrive in different micro-batches.
 
-    Each micro-batch writes its best legs to ``legs/batch=<id>``; a replayed
-    batch overwrites its own folder, so legs are never doubled.  The legs
-    live beside the checkpoint and together are the state of the job.
+    Each micro-batch writes its best legs to ``legs/batches/batch=<id>``; a
+    replayed batch overwrites its own folder, so legs are never doubled.  Every
+    ``compact_every`` batches the current best legs are written once more as
+    ``legs/compacted/upto=<id>``, and readers take the latest compaction plus
+    the batches after it, so reading the answer does not slow down as the
+    stream ages.  The legs live beside the checkpoint and together are the
+    state of the job.
     """
     accepted, rejects = decoded_stream(topic.read_stream(spark, limit_per_trigger))
-    legs_path = f"{work}/legs"
+    legs_root = f"{work}/legs"
     empty = it.best_legs(spark.createDataFrame([], accepted.schema), year)
-    ensure_result(spark, f"{legs_path}/batch=-1", empty)
+    ensure_result(spark, f"{legs_root}/batches/batch=-1", empty)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        it.best_legs(batch, year).write.mode("overwrite").parquet(f"{legs_path}/batch={batch_id}")
+        it.best_legs(batch, year).write.mode("overwrite").parquet(f"{legs_root}/batches/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            # Built only from compactions below this batch, so a replay of the
+            # batch recomputes the same set instead of reading its own output.
+            merged = it.best_of(_stored_legs(spark, legs_root, upto=batch_id, before=batch_id))
+            merged.checkpoint(eager=True).write.mode("overwrite").parquet(
+                f"{legs_root}/compacted/upto={batch_id}")
 
     run_available([
         quarantine_writer(rejects, f"{work}/rejects", f"{work}/checkpoints/rejects"),
         accepted.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoints/legs"),
     ])
-    return current_itineraries(spark, legs_path)
+    return current_itineraries(spark, legs_root)
 
 
 def stream_itineraries_per_batch(spark: SparkSession, topic, work: str, year: int = 2008,

@@ -61,10 +61,10 @@ def test_departing_excludes_noon(spark, odd):
     assert first + second + noon == flights.count()
 
 
-def test_best_legs_window_equals_join(spark, sf001, odd):
+def test_best_legs_join_equals_window(spark, sf001, odd):
     for root in (sf001, odd):
         legs = it.to_legs(questions.flights(spark, root), 2008)
-        a, b = it.best_of(legs), it.best_of_by_min(legs)
+        a, b = it.best_of(legs), it.best_of_window(legs)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -1,5 +1,6 @@
-"""Every question runs on the odd tables (nulls, repeated rows and keys) and
-returns the columns it promises."""
+"""Questions without reference SQL run on the odd tables (nulls, repeated rows
+and keys); the others run there in test_questions_vs_sql.  A sample of
+questions is checked for the column names it promises."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import inspect
 
 import pytest
 
-from tarmac.plans import questions
+from tarmac.plans import questions, reference_sql_names
 
 HELPERS = {"flights", "busiest_origins", "busiest_routes"}
 NAMES = sorted(
@@ -31,14 +32,19 @@ EXPECTED_COLUMNS = {
 }
 
 
+WITHOUT_SQL = [n for n in NAMES if n not in set(reference_sql_names())]
+
+
 def test_every_question_listed():
     assert len(NAMES) >= 62
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_runs_on_odd_tables(spark, odd, name):
-    df = getattr(questions, name)(spark, odd)
-    df.write.format("noop").mode("overwrite").save()
-    want = EXPECTED_COLUMNS.get(name)
-    if want:
-        assert df.columns[: len(want)] == want
+    getattr(questions, name)(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.parametrize("name", sorted(EXPECTED_COLUMNS))
+def test_column_names(spark, odd, name):
+    want = EXPECTED_COLUMNS[name]
+    assert getattr(questions, name)(spark, odd).columns[: len(want)] == want

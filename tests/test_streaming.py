@@ -209,3 +209,13 @@ def test_trip_scope_across_batches(spark, tmp_path):
     assert trips(per_batch.where(F.col("batch") == batches[0])) == [("3", "5", 11.0)]
     assert trips(per_batch.where(F.col("batch") == batches[1])) == [
         ("1", "6", 5.0), ("1", "7", -5.0), ("2", "6", 5.0), ("2", "7", -5.0)]
+
+
+def test_itineraries_with_compaction(spark, split_topic, tmp_path):
+    accepted = msg.decode_flight_messages(split_topic[2])
+    got = _run_twice(spark, sj.stream_itineraries, split_topic, tmp_path / "a", year=2008, compact_every=2)
+    assert os.path.isdir(tmp_path / "a" / "work" / "legs" / "compacted")
+    assert_same_rows(_rows(got), _rows(it.itineraries(accepted, 2008)))
+    legs = sj.current_best_legs(spark, str(tmp_path / "a" / "work" / "legs"))
+    expected = it.best_legs(accepted, 2008)
+    assert legs.exceptAll(expected).count() == 0 and expected.exceptAll(legs).count() == 0
