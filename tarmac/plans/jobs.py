@@ -22,6 +22,7 @@ from tarmac.operators import delays as dl
 from tarmac.operators import kv
 from tarmac.operators import messages as msg
 from tarmac.schema import CORE_NAMES, RAW_SCHEMA
+from tarmac.session import cut_lineage
 from tarmac.sources import archives, csv_text
 from tarmac.sources.stores import KeyValueStore, OffsetStore
 from tarmac.sources.topic import FolderTopic, KafkaTopic
@@ -113,7 +114,7 @@ def consume_job(spark: SparkSession, topic, offsets: OffsetStore, group: str) ->
     checkpointed first, so the rows returned and the positions committed come
     from the same snapshot; a second run right after reads nothing."""
     read = msg.consume_from(topic.read(spark), offsets.read(spark), group)
-    snapshot = msg.decode_with_reason(read).checkpoint(eager=True)
+    snapshot = cut_lineage(msg.decode_with_reason(read))
     offsets.commit(spark, msg.next_positions(snapshot, group))
     return (snapshot.where(F.col("reason").isNull())
             .select("topic_partition", "topic_offset", *CORE_NAMES))
@@ -123,7 +124,7 @@ def decode_job(spark: SparkSession, topic, output_path: str) -> dict[str, int]:
     """Decode every message of ``topic`` once: accepted flights to
     ``<output>/flights`` (partitioned by flight year), rejects with their reason
     to ``<output>/quarantine`` beside them.  Returns both counts."""
-    decoded = msg.decode_with_reason(topic.read(spark)).checkpoint(eager=True)
+    decoded = cut_lineage(msg.decode_with_reason(topic.read(spark)))
     accepted = (decoded.where(F.col("reason").isNull())
                 .select("topic_partition", "topic_offset", *CORE_NAMES)
                 .withColumn("FlightYear", F.year("FlightDate")))
@@ -138,7 +139,7 @@ def export_weekday_delays(spark: SparkSession, flights: DataFrame, store: KeyVal
     """Upsert every weekday's mean arrival delay into the store's weekday table;
     other tables and keys stay.  Returns the weekday table after, with
     ``written`` true for the keys this run wrote."""
-    items = kv.weekday_items(dl.weekday_ranking(flights)).checkpoint(eager=True)
+    items = cut_lineage(kv.weekday_items(dl.weekday_ranking(flights)))
     store.apply(spark, items)
     after = kv.table_after(store.read(spark), kv.WEEKDAY_TABLE, items)
     return after.select(F.col("item_key").try_cast("int").alias("DayOfWeek"), "avg_delay", "written")
@@ -147,7 +148,7 @@ def export_weekday_delays(spark: SparkSession, flights: DataFrame, store: KeyVal
 def export_route_delays(spark: SparkSession, flights: DataFrame, store: KeyValueStore) -> DataFrame:
     """Upsert the mean arrival delay of every route (not only listed ones) into
     the store's route table; nothing is deleted.  Returns the table after."""
-    items = kv.route_items(dl.route_arrival_delay(flights)).checkpoint(eager=True)
+    items = cut_lineage(kv.route_items(dl.route_arrival_delay(flights)))
     store.apply(spark, items)
     return kv.table_after(store.read(spark), kv.ROUTE_TABLE, items)
 

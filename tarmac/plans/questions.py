@@ -19,7 +19,7 @@ from tarmac.operators import distribution as ds
 from tarmac.operators import itineraries as it
 from tarmac.operators import messages as msg
 from tarmac.plans import jobs
-from tarmac.session import scratch_folder
+from tarmac.session import cut_lineage, scratch_folder
 from tarmac.sources import archives, csv_text
 from tarmac.sources.stores import KeyValueStore, OffsetStore
 from tarmac.sources.tables import read_table, table_path
@@ -176,7 +176,7 @@ def approx_popular_airports(spark: SparkSession, root: str) -> DataFrame:
 def _best_legs(spark: SparkSession, root: str) -> DataFrame:
     """Best legs of the trip year, checkpointed: both sides of the trip join read
     them, and they are far smaller than the flights they come from."""
-    return it.best_legs(flights(spark, root), 2008).checkpoint()
+    return cut_lineage(it.best_legs(flights(spark, root), 2008))
 
 
 def best_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +218,7 @@ def _popularity_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct popularity values with their multiplicity, computed once and
     checkpointed: every distribution question reads them several times (for
     counts, extremes and fitted parameters), and they are one row per value."""
-    return ds.value_counts(_popularity(spark, root), "Movements").checkpoint()
+    return cut_lineage(ds.value_counts(_popularity(spark, root), "Movements"))
 
 
 def empirical_ccdf(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +282,7 @@ def pareto_tail_ccdf(spark: SparkSession, root: str) -> DataFrame:
 def _delay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct arrival delays with their flight counts, checkpointed; their
     number is bounded by the range of delay minutes, not by the flights."""
-    return ds.value_counts(flights(spark, root), "ArrDelay").checkpoint()
+    return cut_lineage(ds.value_counts(flights(spark, root), "ArrDelay"))
 
 
 def arrival_delay_ccdf(spark: SparkSession, root: str) -> DataFrame:

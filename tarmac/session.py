@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; every one is a standard Spark option.
 DEFAULT_CONF = {
@@ -74,6 +74,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from that copy.
+
+    Used where a job reads back what it writes, or reads a small intermediate
+    several times: the copy survives lost executors, and later stages do not
+    recompute the plan that produced it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schema import OFFSETS_SCHEMA, STORE_SCHEMA
+from tarmac.session import cut_lineage
 
 
 @dataclass
@@ -75,7 +76,7 @@ class KeyValueStore:
         state = kept.unionByName(upserts.select(*[f.name for f in STORE_SCHEMA.fields]))
         # The new state is read back from storage by the commit, so it is written
         # from a checkpointed copy to cut its dependence on the version it replaces.
-        self.table.commit(spark, state.checkpoint(eager=True))
+        self.table.commit(spark, cut_lineage(state))
 
 
 class OffsetStore:
@@ -93,7 +94,7 @@ class OffsetStore:
     def commit(self, spark: SparkSession, positions: DataFrame) -> None:
         keys = ["consumer_group", "topic_partition"]
         kept = self.read(spark).join(positions.select(*keys), keys, "left_anti")
-        self.table.commit(spark, kept.unionByName(positions).checkpoint(eager=True))
+        self.table.commit(spark, cut_lineage(kept.unionByName(positions)))
 
 
 @dataclass

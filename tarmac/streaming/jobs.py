@@ -25,6 +25,7 @@ from tarmac.operators import itineraries as it
 from tarmac.operators import kv
 from tarmac.operators.ordering import top_k_positioned, with_position
 from tarmac.schema import CORE_NAMES
+from tarmac.session import cut_lineage
 from tarmac.sources.stores import KeyValueStore
 from tarmac.streaming.runner import (
     complete_mode_writer,
@@ -151,7 +152,7 @@ def stream_kv_origin_carrier(spark: SparkSession, topic, work: str, store: KeyVa
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         top = dl.rank_within_origin(batch, "UniqueCarrier", "AvgDepDelay", k, ties=False)
-        items = kv.origin_carrier_items(top).checkpoint(eager=True)
+        items = cut_lineage(kv.origin_carrier_items(top))
         stored = store.read(spark).where(F.col("table_name") == kv.ORIGIN_CARRIER_TABLE)
         changed = items.join(stored.select("item_key", F.col("item_value").alias("_old")),
                              "item_key", "left").where(
@@ -252,7 +253,7 @@ def stream_itineraries(spark: SparkSession, topic, work: str, year: int = 2008,
             # Built only from compactions below this batch, so a replay of the
             # batch recomputes the same set instead of reading its own output.
             merged = it.best_of(_stored_legs(spark, legs_root, upto=batch_id, before=batch_id))
-            merged.checkpoint(eager=True).write.mode("overwrite").parquet(
+            cut_lineage(merged).write.mode("overwrite").parquet(
                 f"{legs_root}/compacted/upto={batch_id}")
 
     run_available([

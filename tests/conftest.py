@@ -21,7 +21,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="tarmac-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tarmac-tests")
@@ -29,11 +28,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(checkpoints)
+    # Use the session's checkpoint folder; make a private one only when none is set.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-test-"))
     yield session
     session.stop()
 
