@@ -26,12 +26,12 @@ from tarmac.sources.tables import read_table, table_path
 from tarmac.sources.topic import FolderTopic
 from tarmac.streaming import jobs as sj
 
-# Origins and routes the original notebook asks about.  The questions below
-# also list the busiest ones of the data, so that the answer is not empty when
-# those codes are absent.
-NOTEBOOK_ORIGINS = ["CMI", "BWI", "MIA", "LAX", "IAH", "SFO"]
-NOTEBOOK_ROUTES = [("CMI", "ORD"), ("IND", "CMH"), ("DFW", "IAH"),
-                   ("LAX", "SFO"), ("JFK", "LAX"), ("ATL", "PHX")]
+# Default origins and routes of the listed-origin and listed-route questions.
+# The questions also list the busiest ones of the data, so that the answer is
+# not empty when the default codes are absent.
+DEFAULT_ORIGINS = ["CMI", "BWI", "MIA", "LAX", "IAH", "SFO"]
+DEFAULT_ROUTES = [("CMI", "ORD"), ("IND", "CMH"), ("DFW", "IAH"),
+                  ("LAX", "SFO"), ("JFK", "LAX"), ("ATL", "PHX")]
 LISTED = 6
 
 
@@ -117,24 +117,24 @@ def top_destinations_by_origin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_carriers_listed_origins(spark: SparkSession, root: str) -> DataFrame:
-    """The best-ten carriers of the listed origins (the notebook's six and the six
+    """The best-ten carriers of the listed origins (six defaults and the six
     busiest)."""
     f = flights(spark, root)
-    return dl.top_carriers_listed_origins(f, NOTEBOOK_ORIGINS + busiest_origins(f), 10)
+    return dl.top_carriers_listed_origins(f, DEFAULT_ORIGINS + busiest_origins(f), 10)
 
 
 def top_destinations_listed_origins(spark: SparkSession, root: str) -> DataFrame:
-    """The best-ten destinations of the listed origins (the notebook's six and the six
+    """The best-ten destinations of the listed origins (six defaults and the six
     busiest)."""
     f = flights(spark, root)
-    return dl.top_destinations_listed_origins(f, NOTEBOOK_ORIGINS + busiest_origins(f), 10)
+    return dl.top_destinations_listed_origins(f, DEFAULT_ORIGINS + busiest_origins(f), 10)
 
 
 def selected_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Mean arrival delay of the listed routes that were flown (the notebook's six, the six
+    """Mean arrival delay of the listed routes that were flown (six defaults, the six
     busiest and their reverses)."""
     f = flights(spark, root)
-    return dl.selected_routes(spark, f, NOTEBOOK_ROUTES + busiest_routes(f))
+    return dl.selected_routes(spark, f, DEFAULT_ROUTES + busiest_routes(f))
 
 
 def route_count(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +325,7 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     return archives.archive_records(read_table(spark, root, "archive_blobs"))
 
 
-# Origins and routes the original streaming jobs ask about; the questions add
+# Default origins and routes of the streaming questions; the questions add
 # the busiest ones of the topic, for the same reason as above.
 STREAM_ORIGINS = ["SRQ", "CMH", "JFK", "SEA", "BOS"]
 STREAM_ROUTES = [("LGA", "BOS"), ("BOS", "LGA"), ("OKC", "DFW"), ("MSP", "ATL")]
@@ -397,12 +397,12 @@ def kv_route_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_origins(spark: SparkSession, root: str) -> list[str]:
-    """The original streaming origins and the busiest origins of the topic."""
+    """The default streaming origins and the busiest origins of the topic."""
     return STREAM_ORIGINS + busiest_origins(_accepted(spark, root), STREAM_LISTED)
 
 
 def _stream_routes(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """The original streaming routes and the busiest routes of the topic with their
+    """The default streaming routes and the busiest routes of the topic with their
     reverses."""
     return STREAM_ROUTES + busiest_routes(_accepted(spark, root), STREAM_LISTED)
 
@@ -419,7 +419,7 @@ def stream_weekday_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_top_carriers(spark: SparkSession, root: str) -> DataFrame:
     """Running best ten carriers by mean departure delay at the listed origins (the
-    original five and the five busiest)."""
+    five defaults and the five busiest)."""
     return sj.stream_top_carriers(spark, _topic(root), scratch_folder(spark, "top-carriers"),
                                   _stream_origins(spark, root), 10)
 
@@ -431,7 +431,7 @@ def stream_top_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_route_delay(spark: SparkSession, root: str) -> DataFrame:
-    """Running mean arrival delay of the listed routes (the original four, the five busiest
+    """Running mean arrival delay of the listed routes (four defaults, the five busiest
     and their reverses)."""
     return sj.stream_route_delay(spark, _topic(root), scratch_folder(spark, "route-delay"),
                                  _stream_routes(spark, root))
