@@ -54,7 +54,8 @@ def test_midnight_leg_wins_then_drops(spark):
     assert ("first", "BBB", "CCC", "2009-01-01") not in mins
 
 
-# Six known best trips, with worse decoys on the same routes and dates.
+# Six best trips with worse decoys on the same routes and dates; the flights
+# and delays are made up for the test.
 RECORDED = [
     ("CMI", "ORD", "MQ", "4278", "2008-03-04", 710, -14, "LAX", "AA", "607", 1950, -24),
     ("JAX", "DFW", "AA", "845", "2008-09-09", 725, 1, "CRP", "MQ", "3627", 1645, -7),
