@@ -59,23 +59,43 @@ def to_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFra
                     "CRSDepTime", "ArrDelay"))
 
 
-def best_of(legs: DataFrame) -> DataFrame:
+SALTS = 16
+
+
+def best_of(legs: DataFrame, salts: int = SALTS) -> DataFrame:
     """Keep every leg whose delay equals the minimum of its (half, route, date).
 
-    The minima are a grouped ``min`` (partially aggregated before the shuffle),
-    and the legs are matched to them with an equi-join on the group and the
-    delay.  Adaptive execution broadcasts the minima when they are small and
-    otherwise splits any group holding a large share of the legs across tasks,
-    so one busy route and day never lands in a single task.
+    Two windows, so a route and day holding a large share of all legs is never
+    sorted in one task.  The first spreads each group over ``salts`` subgroups
+    by a hash of the leg and keeps the legs at their subgroup's minimum; every
+    leg at the group minimum survives it, since it is also at its subgroup's
+    minimum.  The second window, over the few survivors of each group, keeps
+    those at the group minimum.  Both windows are partitioned by one struct
+    key, so a later filter on ``half`` stays above them and the two sides of a
+    trip join share the same scan and shuffle.
     """
+    salt = F.pmod(F.xxhash64("Flight", "CRSDepTime", "ArrDelay"), F.lit(salts))
+    group = F.struct("half", "Origin", "Dest", "FlightDate")
+    sub = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate", salt.alias("salt")))
+    local = (legs.withColumn("_min", F.min("ArrDelay").over(sub))
+             .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
+    whole = Window.partitionBy(group)
+    return (local.withColumn("_min", F.min("ArrDelay").over(whole))
+            .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
+
+
+def best_of_join(legs: DataFrame) -> DataFrame:
+    """The same selection as a grouped minimum joined back to the legs: adaptive
+    execution broadcasts small minima or splits hot groups, at the cost of
+    reading the legs twice."""
     keys = ["half", "Origin", "Dest", "FlightDate"]
     minima = legs.groupBy(*keys).agg(F.min("ArrDelay").alias("ArrDelay"))
     return legs.join(minima, keys + ["ArrDelay"], "left_semi").select(*legs.columns)
 
 
 def best_of_window(legs: DataFrame) -> DataFrame:
-    """The same selection as :func:`best_of` with a window over each group: one
-    shuffle and no join, but each group is sorted within one task."""
+    """The same selection with one window per group: one shuffle, but each group
+    is sorted within one task."""
     group = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate"))
     return (legs.withColumn("_min", F.min("ArrDelay").over(group))
             .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))

@@ -174,9 +174,9 @@ def approx_popular_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _best_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Best legs of the trip year, checkpointed: both sides of the trip join read
-    them, and they are far smaller than the flights they come from."""
-    return cut_lineage(it.best_legs(flights(spark, root), 2008))
+    """Best legs of the trip year; both sides of the trip join read them from one
+    shared shuffle."""
+    return it.best_legs(flights(spark, root), 2008)
 
 
 def best_legs(spark: SparkSession, root: str) -> DataFrame:

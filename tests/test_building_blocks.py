@@ -64,7 +64,8 @@ def test_departing_excludes_noon(spark, odd):
 def test_best_legs_join_equals_window(spark, sf001, odd):
     for root in (sf001, odd):
         legs = it.to_legs(questions.flights(spark, root), 2008)
-        a, b = it.best_of(legs), it.best_of_window(legs)
+        a, b, c = it.best_of(legs), it.best_of_window(legs), it.best_of_join(legs)
+        assert c.exceptAll(a).count() == 0 and a.exceptAll(c).count() == 0
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -95,3 +95,14 @@ def test_lookups_return_rows(spark, sf001, name):
     from tarmac.plans import questions
 
     assert getattr(questions, name)(spark, sf001).count() > 0
+
+
+def test_best_legs_with_one_hot_group(spark):
+    # One made-up route and day holding most legs, with ties at the minimum.
+    rows = [_flight(n, "2008-05-05", "HUB", "SPK", 800, (n * 7) % 23 - 5) for n in range(1, 400)]
+    rows += [_flight(900 + n, "2008-05-06", "AAA", "BBB", 900, n) for n in range(5)]
+    flights = spark.createDataFrame(rows, CORE_SCHEMA)
+    got = sorted(r.Flight for r in it.best_legs(flights, 2008).collect())
+    lowest = min((n * 7) % 23 - 5 for n in range(1, 400))
+    want = sorted([f"ZZ {n}" for n in range(1, 400) if (n * 7) % 23 - 5 == lowest] + ["ZZ 900"])
+    assert got == want and len(got) > 2
