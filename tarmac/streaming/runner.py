@@ -29,13 +29,16 @@ def quarantine_writer(rejects: DataFrame, path: str, checkpoint: str) -> DataStr
 
 
 def run_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
-    """Run every writer over all input available now, then stop them."""
+    """Run every writer over all input available now, then stop them.  If one
+    query fails, the others are stopped before the error is raised."""
     queries = [w.trigger(availableNow=True).start() for w in writers]
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     return queries
 
 

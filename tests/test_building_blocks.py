@@ -104,3 +104,22 @@ def test_foreach_writer_sees_every_row(spark, tmp_path):
     stream = spark.readStream.schema("id long, d date").parquet(str(folder))
     run_available([foreach_writer(stream, remember, str(tmp_path / "ck"), complete=False)])
     assert sorted(p.name for p in out.iterdir()) == [f"{i}.txt" for i in range(5)]
+
+
+def test_failed_stream_stops_the_others(spark, tmp_path):
+    import pytest
+
+    from tarmac.streaming.runner import run_available
+
+    folder = tmp_path / "in"
+    spark.range(3).write.parquet(str(folder))
+    stream = spark.readStream.schema("id long").parquet(str(folder))
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    good = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a"))
+    bad = stream.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b"))
+    with pytest.raises(Exception):
+        run_available([bad, good])
+    assert not any(q.isActive for q in spark.streams.active)
