@@ -54,6 +54,28 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from _member_lines(path, bytes(content))
 
 
+def _member_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """First line of every ``.csv`` member; only its first block is inflated."""
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
+                for info in archive.infolist():
+                    if info.is_dir() or not info.filename.endswith(".csv"):
+                        continue
+                    with archive.open(info) as raw:
+                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                        first = text.readline()
+                    if first:
+                        rows.append((path, info.filename, first.rstrip("\r\n")))
+        yield pd.DataFrame(rows, columns=["path", "member", "line"])
+
+
+def archive_headers(blobs: DataFrame) -> DataFrame:
+    """Header line of each ``.csv`` member: path, member, line."""
+    return blobs.select("path", "content").mapInPandas(_member_headers, "path string, member string, line string")
+
+
 def archive_lines(blobs: DataFrame) -> DataFrame:
     """Text lines of the ``.csv`` members: path, member, line_no (1 = header), line."""
     return blobs.select("path", "content").mapInPandas(_unzip, LINE_SCHEMA)
@@ -62,7 +84,7 @@ def archive_lines(blobs: DataFrame) -> DataFrame:
 def ingest_archives(blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed flight records of every archive member, keyed by (path, member,
     line_no), and the rejected lines."""
-    return parse_lines(archive_lines(blobs), ["path", "member"])
+    return parse_lines(archive_lines(blobs), ["path", "member"], header_lines=archive_headers(blobs))
 
 
 def archive_records(blobs: DataFrame) -> DataFrame:

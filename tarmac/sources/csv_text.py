@@ -66,16 +66,20 @@ def is_data_file(path: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, keys: Sequence[str] = ("file_path",),
-                columns: Sequence[tuple[str, T.DataType]] = tuple(RECORD_COLUMNS)
-                ) -> tuple[DataFrame, DataFrame]:
+                columns: Sequence[tuple[str, T.DataType]] = tuple(RECORD_COLUMNS),
+                header_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse data lines by their file's header.
 
     Returns ``(records, rejects)``.  Records carry the keys, ``line_no`` and the
     typed ``columns`` (absent columns are null).  A line whose field count
     differs from its header's is a reject, with the reason ``field_count``.
+    Headers are line 1 of each file, or the rows of ``header_lines`` (keys and
+    ``line``) when a cheaper source of them exists.
     """
     keys = list(keys)
-    headers = lines.where(F.col("line_no") == 1).select(*keys, _names(F.col("line")).alias("_names"))
+    if header_lines is None:
+        header_lines = lines.where(F.col("line_no") == 1)
+    headers = header_lines.select(*keys, _names(F.col("line")).alias("_names"))
     headers = headers.select(
         *keys, F.size("_names").alias("_n"),
         *[F.array_position("_names", F.lit(name)).cast("int").alias("_p_" + name)
