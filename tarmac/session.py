@@ -52,6 +52,14 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -63,14 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (sc.master if sc is not None else spark.conf.get("spark.master", "")) or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="tarmac-")
-    spark.sparkContext.setCheckpointDir(folder)
+    if sc is not None:
+        sc.setCheckpointDir(folder)
+    else:
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
@@ -82,9 +94,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute the plan that produced it.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    root = checkpoint_root(spark)
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
