@@ -27,7 +27,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are split into blocks read by different tasks.  A line's
     number is the count of lines in earlier blocks of its file plus its index
     within its block; the per-block counts form a small table (one row per
-    block), so no file is ever gathered into one task.
+    block), so no file is ever gathered into one task.  The counts are taken
+    when this is called, so ``spark.sql.files.maxPartitionBytes`` must not
+    change before the lines are read.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
            .select(F.col("_metadata.file_path").alias("file_path"),
