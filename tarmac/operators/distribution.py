@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import normal_survival
 
 POSITION_BUCKETS = 64
+POSITION_CHUNK = 1 << 20
 LOCATION_GRID = 121
 
 
@@ -65,9 +66,20 @@ def _total(vc: DataFrame) -> Column:
     return vc.select(F.coalesce(F.sum("c"), F.lit(0))).scalar()
 
 
-def _expand_positions(pos: DataFrame) -> DataFrame:
-    """One row per original value: 1-based ``position`` from ``before`` and ``c``."""
-    steps = pos.select("v", "before", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("c"))).alias("i"))
+def _expand_positions(pos: DataFrame, chunk: int = POSITION_CHUNK) -> DataFrame:
+    """One row per original value: 1-based ``position`` from ``before`` and ``c``.
+
+    A value repeated many times is first cut into runs of at most ``chunk``
+    positions, and the runs are spread over tasks before they are expanded,
+    so no single task emits the positions of a very frequent value alone.
+    """
+    runs = pos.select("v", "before", "c",
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("c") - 1,
+                                           F.lit(chunk).cast("bigint"))).alias("start"))
+    runs = runs.repartition("v", "start")
+    last = F.least(F.col("start") + chunk, F.col("c"))
+    steps = runs.select("v", "before",
+                        F.explode(F.sequence(F.col("start") + 1, last)).alias("i"))
     return steps.select("v", (F.col("before") + F.col("i")).alias("position"))
 
 

@@ -148,3 +148,16 @@ def test_arrival_delay_questions(spark, sf001):
     g = dens[100].x
     exact = np.exp(-0.5 * ((g - delays) / h) ** 2).sum() / (n * h * math.sqrt(2 * math.pi))
     assert dens[100].density == pytest.approx(exact, rel=1e-9)
+
+
+def test_positions_of_a_very_frequent_value(spark):
+    rows = [(5,)] * 2500 + [(7,)] * 3 + [(1,)]
+    df = spark.createDataFrame(rows, "Movements bigint")
+    vc = ds.value_counts(df, "Movements")
+    pos = ds.cumulative_before(vc, descending=True)
+    expanded = ds._expand_positions(pos, chunk=100).collect()
+    assert sorted(r.position for r in expanded) == list(range(1, 2505))
+    by_value = {}
+    for r in expanded:
+        by_value.setdefault(r.v, []).append(r.position)
+    assert sorted(by_value[7.0]) == [1, 2, 3] and by_value[1.0] == [2504]
