@@ -49,3 +49,44 @@ def test_scratch_folders_live_under_checkpoint_root(spark):
     a, b = session.scratch_folder(spark, "x"), session.scratch_folder(spark, "x")
     assert a != b
     assert a.startswith(root.replace("file:", ""))
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Context:
+    def __init__(self, master, current=None):
+        self.master = master
+        self.current = current
+
+    def getCheckpointDir(self):
+        return self.current
+
+    def setCheckpointDir(self, folder):
+        self.current = folder
+
+
+class _Session:
+    """A stand-in exposing only what checkpoint_root reads."""
+
+    def __init__(self, conf, context):
+        self.conf = _Conf(conf)
+        self.sparkContext = context
+
+
+def test_checkpoint_root_rules(tmp_path):
+    shared = str(tmp_path / "shared")
+    assert session.checkpoint_root(_Session({"spark.checkpoint.dir": shared + "/"}, _Context("yarn"))) == shared
+    with pytest.raises(RuntimeError):
+        session.checkpoint_root(_Session({}, _Context("yarn")))
+    ctx = _Context("local[2]")
+    made = session.checkpoint_root(_Session({}, ctx))
+    assert ctx.current == made
