@@ -10,7 +10,6 @@ class path.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +27,20 @@ class FolderTopic:
     path: str
     partitions: int = 8
 
-    def _location(self) -> tuple[str, str | None]:
-        if self.path.endswith(".parquet") and not os.path.isdir(self.path):
-            return os.path.dirname(self.path) or ".", os.path.basename(self.path)
+    def _location(self, spark: SparkSession) -> tuple[str, str | None]:
+        """(folder to stream from, file-name filter) for a folder or a single file.
+
+        Spark's listing of the path decides: a single file lists as itself,
+        while a folder (even one named ``*.parquet``) lists the files inside.
+        """
+        try:
+            files = spark.read.schema(TOPIC_SCHEMA).parquet(self.path).inputFiles()
+        except Exception:
+            files = []
+        name = self.path.rstrip("/").rsplit("/", 1)[-1]
+        if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+            folder = self.path.rstrip("/")[: -len(name)].rstrip("/") or "."
+            return folder, name
         return self.path, None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -39,7 +49,7 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession, limit_per_trigger: int | None = None) -> DataFrame:
         """The records as a stream, from the earliest file onward; at most
         ``limit_per_trigger`` files per micro-batch."""
-        folder, pattern = self._location()
+        folder, pattern = self._location(spark)
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)

@@ -219,3 +219,11 @@ def test_itineraries_with_compaction(spark, split_topic, tmp_path):
     legs = sj.current_best_legs(spark, str(tmp_path / "a" / "work" / "legs"))
     expected = it.best_legs(accepted, 2008)
     assert legs.exceptAll(expected).count() == 0 and expected.exceptAll(legs).count() == 0
+
+
+def test_topic_folder_named_like_a_file(spark, split_topic, tmp_path):
+    messages = split_topic[2]
+    folder = tmp_path / "topic.parquet"
+    messages.repartition(3).write.parquet(str(folder))
+    got = sj.stream_route_count(spark, FolderTopic(str(folder)), str(tmp_path / "w"))
+    assert _rows(got) == _rows(dl.route_count(msg.decode_flight_messages(messages)))
