@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -22,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Encoded words that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
+#: Characters from which on a word is streamed.
+LONG = 64
 
 
 class Vocabulary:
@@ -39,30 +42,37 @@ class Vocabulary:
         if all(s == int(s) for s in score.values()):
             total = math.log(sum(1 / (n + 3) for n in range(len(normal))))
             score = {i: -math.log(n + 3) - total for n, i in enumerate(sorted(normal, key=lambda i: (-score[i], i)))}
-        self.pieces = {m.id_to_piece(i).replace("▁", " "): (i, score[i]) for i in normal}
+        # Whole millionths add up alike wherever a text is cut, so ties stay ties.
+        self.pieces = {m.id_to_piece(i).replace("▁", " "): (i, round(1e6 * score[i])) for i in normal}
         self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if len(set(self.bytes)) < 256:
             raise ValueError(f"{model} lacks byte pieces, so some texts could not be restored")
-        self.byte_score = min(score.values()) - 10
+        self.byte_score = min(known for _, known in self.pieces.values()) - 10_000_000
         self.longest = max(map(len, self.pieces))
-        self.tree: tuple = (-1, 0.0, {})  # id or -1, log-probability, next characters
+        self.tree: tuple = (-1, 0, {})  # id or -1, log-probability, next characters
         for piece, (i, known) in sorted(self.pieces.items()):
             node = self.tree
             for char in piece[:-1]:
-                node = node[2].setdefault(char, (-1, 0.0, {}))
+                node = node[2].setdefault(char, (-1, 0, {}))
             node[2][piece[-1]] = (i, known, {})
         self.text = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
 
     @cached_property
     def words(self) -> re.Pattern:
-        """Stretches that no piece reaches across, which are thus encoded alike everywhere."""
+        """Stretches that no piece reaches across, which are thus encoded alike everywhere.
+
+        They end before a blank, around a line end, and, unless some piece joins
+        the two, between a letter and punctuation.
+        """
         if any(re.search(r"[^ ] |\n", p) for p in self.pieces):
             return re.compile(r"(?s).+")
-        return re.compile(r" *[^ \n]+|\n| +")
+        joined = {c for p in self.pieces for c in re.findall(r"([^\W\d_])(?=[^\w ])", p)}
+        letter = rf"[^\W\d_{re.escape(''.join(sorted(joined)))}]"
+        return re.compile(rf" *{letter}++(?!\w)|\n| *[^ \n]+?(?:(?<={letter})(?=\W)|(?=[ \n]|\Z))| +")
 
     def stream(self, text: str) -> Iterator[int]:
         """The ids of the best split; on a tie the longer last piece wins."""
-        best: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}  # boundary: score, boundary before, id (-1: bytes)
+        best: dict[int, tuple[int, int, int]] = {0: (0, 0, -1)}  # boundary: score, boundary before, id (-1: bytes)
         done, reach, last = 0, 0, len(text)
         for start in range(last):
             common = start if reach == start else done
@@ -86,8 +96,39 @@ class Vocabulary:
                 reach = max(reach, start + 1)
         yield from self._path(text, best, done, last)
 
+    def word(self, text: str) -> list[int]:
+        """The same ids as ``stream`` gives, for a text short enough to keep all its boundaries."""
+        last = len(text)
+        score, back, piece = [-math.inf] * (last + 1), [0] * (last + 1), [-1] * (last + 1)
+        score[0] = 0
+        tree, spelt = self.tree[2], self.byte_score
+        for start in range(last):
+            here = score[start]
+            end, children = start, tree
+            for char in text[start : start + self.longest]:
+                node = children.get(char)
+                if node is None:
+                    break
+                end += 1
+                i, known, children = node
+                if i >= 0 and here + known > score[end]:
+                    score[end], back[end], piece[end] = here + known, start, i
+            if end == start or score[start + 1] == -math.inf:
+                bare = here + spelt * len(text[start].encode("utf-8", "replace"))
+                if bare > score[start + 1]:
+                    score[start + 1], back[start + 1], piece[start + 1] = bare, start, -1
+        ids, end = [], last
+        while end:
+            start = back[end]
+            if piece[end] >= 0:
+                ids.append(piece[end])
+            else:
+                ids.extend(self.bytes[b] for b in reversed(text[start:end].encode("utf-8", "replace")))
+            end = start
+        return ids[::-1]
+
     @staticmethod
-    def _meet(best: dict[int, tuple[float, int, int]], first: int, last: int) -> int:
+    def _meet(best: dict[int, tuple[int, int, int]], first: int, last: int) -> int:
         """The last boundary that the best paths to all boundaries from ``first`` to ``last`` share."""
         paths = {b for b in range(first, last + 1) if b in best}
         while len(paths) > 1:
@@ -96,7 +137,7 @@ class Vocabulary:
             paths.add(best[top][1])
         return paths.pop()
 
-    def _path(self, text: str, best: dict[int, tuple[float, int, int]], start: int, end: int) -> list[int]:
+    def _path(self, text: str, best: dict[int, tuple[int, int, int]], start: int, end: int) -> list[int]:
         ids: list[int] = []
         while end > start:
             _, back, piece = best[end]
@@ -112,9 +153,9 @@ class Vocabulary:
             def __missing__(self, word: str) -> bytes:
                 if len(self) >= REMEMBERED:
                     self.clear()
-                ids = np.fromiter(vocabulary.stream(word), np.int32).tobytes()
-                if len(word) <= 64:
-                    self[word] = ids
+                if len(word) > LONG:
+                    return np.fromiter(vocabulary.stream(word), np.int32).tobytes()
+                self[word] = ids = array("i", vocabulary.word(word)).tobytes()
                 return ids
 
         known, words = Known(), self.words
