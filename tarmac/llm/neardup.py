@@ -20,16 +20,18 @@ from tarmac.llm.components import components
 from tarmac.llm.tables import saved
 from tarmac.llm.words import PLACES, mix, runs, split_words, text_chunks
 
-BINS = 240
+#: Bins of a signature; the first half of them makes the bands, all serve to estimate similarity.
+BINS = 480
 #: Largest chance that a pair exactly at the wanted similarity shares no bucket.
 MISS = 1e-5
 _BORROW = np.random.default_rng(7).random((BINS, BINS), np.float32)
+_SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 _SALT = mix(np.arange(5001, 5001 + BINS, dtype=np.uint64))
 
 
 def band_rows(similarity: float) -> int:
     """The longest band that keeps the chance of missing a pair under ``MISS``."""
-    fits = [r for r in range(1, 13) if (1 - similarity**r) ** (BINS // r) <= MISS]
+    fits = [r for r in range(1, 13) if (1 - similarity**r) ** (BINS // 2 // r) <= MISS]
     return max(fits, default=1)
 
 
@@ -64,7 +66,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketcher(words: int, rows: int):
-    bands = BINS // rows
+    bands = BINS // 2 // rows
     place = PLACES[:rows]
     number = np.arange(1, bands + 1, dtype=np.uint64)
 
@@ -81,9 +83,8 @@ def _sketcher(words: int, rows: int):
                     continue
                 bins = signature(shingles)
                 keys.append(mix((bins[: bands * rows].reshape(bands, rows) * place).sum(1, dtype=np.uint64) + number).view(np.int64))
-                flags = np.zeros(256, np.uint8)
-                flags[:BINS] = mix(bins ^ _SALT) & np.uint64(1)
-                bits.append(np.packbits(flags).view(np.int64))
+                two = (mix(bins ^ _SALT) & np.uint64(3)).astype(np.uint8).reshape(-1, 4)
+                bits.append((two << _SHIFTS).sum(1, dtype=np.uint8).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
                  pa.array(np.array(checks, np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -115,14 +116,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
 
 
 def _may_link(similarity: float) -> Column:
-    """Whether sizes and sketch bits of two sides allow the wanted similarity.
+    """Whether sizes and sketches of two sides allow the wanted similarity.
 
-    Bits of equal bins agree and others agree half the time; a pair is passed
-    over only when it differs by five standard deviations too many.
+    A sketch has two bits of each bin, which agree if the bins do, and else once
+    in four times.  A pair is passed over only when it differs in so many bins
+    that this has a chance of some ``MISS`` at the wanted similarity.
     """
-    differ = (1 - similarity) / 2
-    most = BINS * differ + 5 * math.sqrt(BINS * differ * (1 - differ))
-    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(4)), F.lit(0))
+    differ = (1 - similarity) * 3 / 4
+    most = BINS * differ + 4.3 * math.sqrt(BINS * differ * (1 - differ))
+
+    def unlike(i: int) -> Column:
+        bits = F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])
+        return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    apart = sum((unlike(i) for i in range(1, BINS // 32)), unlike(0))
     small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
     return (small * 100 >= large * round(100 * similarity)) & (apart <= most)
 

@@ -73,17 +73,17 @@ def _followed(depth: int):
     """Suffixes whose short prefix is in the row's list of shared ones."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             counts, places, fulls, checks = [], [], [], []
             shared = batch.column(2)
             for i, (low, full, check) in enumerate(_suffixes(batch.column(1), depth)):
-                known = shared[i].values
-                place = np.flatnonzero(np.isin(low.view(np.int64), known.to_numpy())) if known is not None else np.zeros(0, np.int64)
+                place = np.flatnonzero(np.isin(low.view(np.int64), shared[i].values.to_numpy()))
                 counts.append(len(place))
                 places.append(place.astype(np.int32))
                 fulls.append(full[place])
-                checks.append(check[place])
+                checks.append((check[place] >> np.uint64(32)).astype(np.uint32).view(np.int32))
             if counts:
-                yield from _batches(batch.column(0), counts, [np.concatenate(places), np.concatenate(fulls).view(np.int64), np.concatenate(checks).view(np.int64)], ["id", "place", "full", "check"])
+                yield from _batches(batch.column(0), counts, [np.concatenate(places), np.concatenate(fulls).view(np.int64), np.concatenate(checks)], ["id", "place", "full", "check"])
 
     return emit
 
@@ -167,11 +167,12 @@ def remove_repeats(docs: DataFrame, depth: int = 13, id: str = "doc_id", text: s
     the order of removal plays no part.  A null text has no words; repeats inside
     one document stay; a row without an id is kept whole.  Ids are integers.
     """
+    # Both joins below read the same shuffled texts, so neither may add a filter of its own.
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     prefixes = texts.where("id IS NOT NULL").mapInArrow(_short_prefixes(depth), "id long, prefix long")
     shared = prefixes.repartition("prefix").sortWithinPartitions("prefix", "id").mapInArrow(_shared_prefixes, "id long, prefix long")
     by_doc = shared.groupBy("id").agg(F.collect_list("prefix").alias("shared"))
-    suffixes = texts.join(by_doc, "id", "left").select("id", "text", "shared").where("shared IS NOT NULL").mapInArrow(_followed(depth), "id long, place int, full long, check long")
+    suffixes = texts.join(by_doc, "id", "left").select("id", "text", "shared").mapInArrow(_followed(depth), "id long, place int, full long, check int")
     repeats = suffixes.repartition("full").sortWithinPartitions("full", "check", "id").mapInArrow(_repeats, "id long, place int")
     places = repeats.groupBy("id").agg(F.collect_list("place").alias("places"))
     left = texts.join(places, "id", "left").select("id", "text", "places").mapInArrow(_without(depth), "id long, n_words long, n_removed long, kept_text string")
