@@ -1,7 +1,7 @@
 """Splitting CSV text lines into fields inside Spark.
 
-A field is either a double-quoted span (``""`` inside stands for one quote) or
-a run of characters without a comma.  Fields are separated by commas that lie
+A field runs to the next comma outside double quotes (``""`` inside quotes
+stands for one quote), or to the end of the line if its quotes never close.  Fields are separated by commas that lie
 outside quotes; a trailing comma adds one empty field.  Prefixing the line
 with a comma makes every field start at a comma, so the pattern never has to
 match an empty string.
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Stretches without comma or quote, and quoted stretches; a torn line may end inside quotes.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -171,8 +171,9 @@ def fit_lognormal(df: DataFrame, col: str) -> DataFrame:
 def fit_lognormal_of_counts(vc: DataFrame) -> DataFrame:
     y = F.ln("v")
     mu = vc.select(F.sum(F.col("c") * y) / F.sum("c")).scalar()
+    spread = F.sum(F.col("c") * F.pow(y - mu, 2)) / F.sum("c")
     agg = vc.agg(F.sum("c").alias("n"),
-                 (F.sum(F.col("c") * F.pow(y - mu, 2)) / F.sum("c")).alias("var"))
+                 F.when(F.min("v") < F.max("v"), spread).otherwise(0.0).alias("var"))
     return agg.where(F.col("n") > 0).select(
         F.sqrt("var").alias("shape"), F.lit(0.0).alias("loc"), F.exp(mu).alias("scale"))
 
@@ -184,11 +185,11 @@ def fit_power_function(df: DataFrame, col: str) -> DataFrame:
 
 
 def fit_power_function_of_counts(vc: DataFrame) -> DataFrame:
-    agg = vc.agg(F.sum("c").alias("n"), F.max("v").alias("scale"),
+    agg = vc.agg(F.sum("c").alias("n"), F.min("v").alias("least"), F.max("v").alias("scale"),
                  (F.sum(F.col("c") * F.ln("v")) / F.sum("c")).alias("ml"))
     gap = F.ln("scale") - F.col("ml")
     return agg.where(F.col("n") > 0).select(
-        F.when(gap > 0, 1.0 / gap).alias("a"), F.lit(0.0).alias("loc"), "scale")
+        F.when(F.col("least") < F.col("scale"), 1.0 / gap).alias("a"), F.lit(0.0).alias("loc"), "scale")
 
 
 def lognormal_survival(x: Column, shape: Column, scale: Column) -> Column:

@@ -38,6 +38,11 @@ def in_year(df: DataFrame, year: int = 2008) -> DataFrame:
     return df.where(F.col("FlightDate").between(start, end))
 
 
+def recorded_in_year(raw: DataFrame, year: int = 2008) -> DataFrame:
+    """Raw records whose ``yyyy-MM-dd`` text date lies in ``year``; the range reaches the scan."""
+    return raw.where(F.col("FlightDate").between(f"{year}-01-01", f"{year}-12-31"))
+
+
 def half_of_day(clock: Column, cutoff: int = NOON) -> Column:
     return F.when(clock < cutoff, F.lit(FIRST)).when(clock > cutoff, F.lit(SECOND))
 
@@ -59,46 +64,16 @@ def to_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFra
                     "CRSDepTime", "ArrDelay"))
 
 
-SALTS = 16
-
-
-def best_of(legs: DataFrame, salts: int = SALTS) -> DataFrame:
+def best_of(legs: DataFrame) -> DataFrame:
     """Keep every leg whose delay equals the minimum of its (half, route, date).
 
-    Two windows, so a route and day holding a large share of all legs is never
-    sorted in one task.  The first spreads each group over ``salts`` subgroups
-    by a hash of the leg and keeps the legs at their subgroup's minimum; every
-    leg at the group minimum survives it, since it is also at its subgroup's
-    minimum.  The second window, over the few survivors of each group, keeps
-    those at the group minimum.  Both windows are partitioned by one struct
-    key, so a later filter on ``half`` stays above them and the two sides of a
-    trip join share the same scan and shuffle.
+    Only legs of rank one are wanted, so Spark drops the others of each group
+    before the shuffle.  The window has one struct as its key, so a later filter
+    on ``half`` stays above it and both sides of a trip join share one shuffle.
     """
-    salt = F.pmod(F.xxhash64("Flight", "CRSDepTime", "ArrDelay"), F.lit(salts))
-    group = F.struct("half", "Origin", "Dest", "FlightDate")
-    sub = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate", salt.alias("salt")))
-    local = (legs.withColumn("_min", F.min("ArrDelay").over(sub))
-             .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
-    whole = Window.partitionBy(group)
-    return (local.withColumn("_min", F.min("ArrDelay").over(whole))
-            .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
-
-
-def best_of_join(legs: DataFrame) -> DataFrame:
-    """The same selection as a grouped minimum joined back to the legs: adaptive
-    execution broadcasts small minima or splits hot groups, at the cost of
-    reading the legs twice."""
-    keys = ["half", "Origin", "Dest", "FlightDate"]
-    minima = legs.groupBy(*keys).agg(F.min("ArrDelay").alias("ArrDelay"))
-    return legs.join(minima, keys + ["ArrDelay"], "left_semi").select(*legs.columns)
-
-
-def best_of_window(legs: DataFrame) -> DataFrame:
-    """The same selection with one window per group: one shuffle, but each group
-    is sorted within one task."""
     group = Window.partitionBy(F.struct("half", "Origin", "Dest", "FlightDate"))
-    return (legs.withColumn("_min", F.min("ArrDelay").over(group))
-            .where(F.col("ArrDelay") == F.col("_min")).drop("_min"))
+    return (legs.withColumn("_rank", F.rank().over(group.orderBy("ArrDelay")))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def best_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFrame:
@@ -155,10 +130,14 @@ def find_trips(flights: DataFrame, requests: DataFrame, year: int = 2008,
                gap_days: int = GAP_DAYS) -> DataFrame:
     """Trips matching requests by origin, connection, destination and first date.
 
-    Requests are joined to the morning legs first, so only the requested
-    connections are paired instead of every itinerary of the year.
+    Only legs of the requested routes and dates are compared and paired.  All
+    legs of such a route and date are there, so the best ones stay the same.
     """
-    return find_trips_from_best(best_legs(flights, year), requests, gap_days)
+    asked = requests.select("origin", "via", "dest", "first_date")
+    wanted = asked.select(F.col("origin").alias("Origin"), F.col("via").alias("Dest"), F.col("first_date").alias("FlightDate")).union(
+        asked.select("via", "dest", F.date_add("first_date", gap_days)))
+    legs = to_legs(flights, year).join(wanted.distinct(), ["Origin", "Dest", "FlightDate"], "left_semi")
+    return find_trips_from_best(best_of(legs), requests, gap_days)
 
 
 def find_trips_from_best(best: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
@@ -183,8 +162,12 @@ def find_trips_from_best(best: DataFrame, requests: DataFrame, gap_days: int = G
 def find_by_flights(flights: DataFrame, requests: DataFrame, year: int = 2008,
                     gap_days: int = GAP_DAYS) -> DataFrame:
     """Trips matching requests by first flight and its scheduled departure text,
-    and by second flight when one is given."""
-    return find_by_flights_from_best(best_legs(flights, year), requests, gap_days)
+    and by second flight when one is given.  Only legs of the requested dates
+    are compared and paired."""
+    first = F.try_to_date(F.substring("first_dep", 7, 10), "dd/MM/yyyy")
+    wanted = requests.select(F.explode(F.array(first, F.date_add(first, gap_days))).alias("FlightDate")).distinct()
+    legs = to_legs(flights, year).join(wanted, "FlightDate", "left_semi")
+    return find_by_flights_from_best(best_of(legs), requests, gap_days)
 
 
 def find_by_flights_from_best(best: DataFrame, requests: DataFrame,

@@ -21,7 +21,8 @@ NULL_VALUE, BAD_JSON, MISSING_FIELD, BAD_VALUE = "null_value", "bad_json", "miss
 
 
 def _field(name: str, dtype: T.DataType) -> Column:
-    raw = F.col("_m").getField(name)
+    found = F.try_variant_get("_json", f"$.message.{name}", "variant")
+    raw = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get("_json", f"$.message.{name}", "string"))
     if isinstance(dtype, T.IntegerType):
         return as_int(raw)
     if isinstance(dtype, T.DoubleType):
@@ -31,6 +32,18 @@ def _field(name: str, dtype: T.DataType) -> Column:
     return F.nullif(raw, F.lit(""))
 
 
+def strict_json(text: Column) -> Column:
+    """``text`` as VARIANT under the key ``message``; null unless it is one JSON value in valid UTF-8.
+
+    Spark's parser stops after the first value.  Inside an object and inside an
+    array nothing may follow it, and only a single value fits both.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"message":'), text, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & alone, inside)
+
+
 def decode_with_reason(topic: DataFrame) -> DataFrame:
     """Every message with its typed fields and ``reason`` (null when accepted).
 
@@ -41,8 +54,8 @@ def decode_with_reason(topic: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = topic.select("topic_partition", "topic_offset", text.alias("value_text"),
-                          F.json_object_keys(text).alias("_keys"),
-                          F.from_json(text, WIRE_SCHEMA).alias("_m"))
+                          strict_json(text).alias("_json"))
+    parsed = parsed.withColumn("_keys", F.when(F.col("_json").isNotNull(), F.json_object_keys("value_text")))
     fields = F.struct(F.col("_keys").alias("_keys"),
                       *[_field(name, dtype).alias(name) for name, dtype in CORE_COLUMNS])
     typed = parsed.select("topic_partition", "topic_offset", "value_text",

@@ -173,40 +173,38 @@ def approx_popular_airports(spark: SparkSession, root: str) -> DataFrame:
     return ap.popular_airports(ap.airport_popularity(flights(spark, root)), 10)
 
 
-def _best_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Best legs of the trip year; both sides of the trip join read them from one
-    shared shuffle."""
-    return it.best_legs(flights(spark, root), 2008)
+def _trip_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned flights of the trip year."""
+    return cl.clean_flights(it.recorded_in_year(read_table(spark, root, "ontime_raw"), 2008))
 
 
 def best_legs(spark: SparkSession, root: str) -> DataFrame:
     """Per half-day, route and date of the trip year, the least-delayed flights
     (ties kept): the candidates for two-leg trips."""
-    return it.best_legs(flights(spark, root), 2008)
+    return it.best_legs(_trip_flights(spark, root), 2008)
 
 
 def min_leg_delay(spark: SparkSession, root: str) -> DataFrame:
     """Lowest arrival delay per half-day, route and date of the trip year."""
-    return it.min_leg_delay(flights(spark, root), 2008)
+    return it.min_leg_delay(_trip_flights(spark, root), 2008)
 
 
 def itineraries(spark: SparkSession, root: str) -> DataFrame:
     """All best two-leg trips X -> Y -> Z of the trip year: a morning leg, then an
     afternoon leg two days later."""
-    return it.itineraries_from_best(_best_legs(spark, root))
+    return it.itineraries(_trip_flights(spark, root), 2008)
 
 
 def find_trips(spark: SparkSession, root: str) -> DataFrame:
     """Trips answering each look-up request by origin, connection, destination and
     first-leg date."""
-    return it.find_trips_from_best(_best_legs(spark, root), read_table(spark, root, "trip_requests"))
+    return it.find_trips(_trip_flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
 
 
 def find_by_flights(spark: SparkSession, root: str) -> DataFrame:
     """Trips answering each look-up request by first flight and departure, and second
     flight when given."""
-    return it.find_by_flights_from_best(_best_legs(spark, root),
-                                        read_table(spark, root, "trip_requests"))
+    return it.find_by_flights(_trip_flights(spark, root), read_table(spark, root, "trip_requests"), 2008)
 
 
 def _popularity(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tarmac.functions import csv_fields, csv_value
 from tarmac.operators.joins import checked_broadcast
 from tarmac.schema import KEPT_RAW_NAMES, RECORD_COLUMNS
+from tarmac.session import scratch_folder
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,15 +28,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are split into blocks read by different tasks.  A line's
     number is the count of lines in earlier blocks of its file plus its index
     within its block; the per-block counts form a small table (one row per
-    block), so no file is ever gathered into one task.  The counts are taken
-    when this is called, so ``spark.sql.files.maxPartitionBytes`` must not
-    change before the lines are read.
+    block), so no file is ever gathered into one task.  Spark may cut the files
+    differently each time it reads them, so the lines are copied once to the
+    shared checkpoint folder, and both counts and lines come from that copy.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_id"),
                    F.col("value").alias("line")))
+    copy = scratch_folder(spark, "lines")
+    raw.write.mode("overwrite").parquet(copy)
+    raw = spark.read.schema(raw.schema).parquet(copy)
     blocks = raw.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"),
                                                     F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(

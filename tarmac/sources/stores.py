@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tarmac.schema import OFFSETS_SCHEMA, STORE_SCHEMA
 from tarmac.session import cut_lineage
+from tarmac.sources.tables import read_if_there
 
 
 @dataclass
@@ -27,18 +28,17 @@ class VersionedTable:
     schema: T.StructType
 
     def latest_version(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.parquet(self.path).agg(F.max("version")).first()
-        except Exception:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+        return self._versions(spark).agg(F.max("version")).first()[0]
+
+    def _versions(self, spark: SparkSession) -> DataFrame:
+        return read_if_there(spark, self.path, T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())]))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current state (empty before the first commit)."""
         version = self.latest_version(spark)
         if version is None:
             return spark.createDataFrame([], self.schema)
-        data = spark.read.parquet(self.path).where(F.col("version") == version)
+        data = self._versions(spark).where(F.col("version") == version)
         return data.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def commit(self, spark: SparkSession, state: DataFrame) -> int:

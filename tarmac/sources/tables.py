@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.schema import CORE_NAMES, CORE_SCHEMA
 
@@ -37,3 +39,17 @@ def write_flights(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     else:
         df.withColumn("FlightYear", F.year("FlightDate")).write.mode(mode) \
             .partitionBy("FlightYear").format(fmt).save(path)
+
+
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table under ``path``, or no rows if nothing was written there yet.
+
+    Any other failure is raised: taking it for an empty table would let the next
+    write replace what is stored.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

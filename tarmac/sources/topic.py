@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import TOPIC_SCHEMA
+from tarmac.sources.tables import read_if_there
 
 TOPIC_COLUMNS = ["topic_partition", "topic_offset", "ingest_time", "value"]
 
@@ -33,10 +34,7 @@ class FolderTopic:
         Spark's listing of the path decides: a single file lists as itself,
         while a folder (even one named ``*.parquet``) lists the files inside.
         """
-        try:
-            files = spark.read.schema(TOPIC_SCHEMA).parquet(self.path).inputFiles()
-        except Exception:
-            files = []
+        files = read_if_there(spark, self.path, TOPIC_SCHEMA).inputFiles()
         name = self.path.rstrip("/").rsplit("/", 1)[-1]
         if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
             folder = self.path.rstrip("/")[: -len(name)].rstrip("/") or "."
@@ -64,10 +62,7 @@ class FolderTopic:
         writing job; offsets continue after the highest offset already stored
         and rise in writing order within a partition.
         """
-        try:
-            top = self.read(spark).agg(F.max("topic_offset")).first()[0]
-        except Exception:
-            top = None
+        top = read_if_there(spark, self.path, TOPIC_SCHEMA).agg(F.max("topic_offset")).first()[0]
         base = -1 if top is None else int(top)
         records = values.select(
             (F.spark_partition_id() % self.partitions).cast("int").alias("topic_partition"),

@@ -18,15 +18,17 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.operators import airports as ap
 from tarmac.operators import delays as dl
 from tarmac.operators import itineraries as it
 from tarmac.operators import kv
 from tarmac.operators.ordering import top_k_positioned, with_position
-from tarmac.schema import CORE_NAMES
+from tarmac.schema import CORE_NAMES, CORE_SCHEMA, TOPIC_SCHEMA
 from tarmac.session import cut_lineage
 from tarmac.sources.stores import KeyValueStore
+from tarmac.sources.tables import read_if_there
 from tarmac.streaming.runner import (
     complete_mode_writer,
     decoded_stream,
@@ -172,10 +174,7 @@ def stream_kv_origin_carrier(spark: SparkSession, topic, work: str, store: KeyVa
 
 
 def _latest_compaction(spark: SparkSession, legs_root: str, before: int | None = None) -> int | None:
-    try:
-        compacted = spark.read.parquet(f"{legs_root}/compacted")
-    except Exception:
-        return None
+    compacted = read_if_there(spark, f"{legs_root}/compacted", T.StructType([T.StructField("upto", T.LongType())]))
     if before is not None:
         compacted = compacted.where(F.col("upto") < before)
     row = compacted.agg(F.max("upto")).first()
@@ -300,4 +299,6 @@ def stream_ingest_messages(spark: SparkSession, topic, table_path: str, checkpoi
         quarantine_writer(rejects, quarantine_path or f"{table_path}_rejects",
                           f"{checkpoint_path}/rejects"),
     ])
-    return spark.read.parquet(table_path).select("topic_partition", "topic_offset", *CORE_NAMES)
+    kinds = {f.name: f.dataType for f in TOPIC_SCHEMA.fields}
+    schema = T.StructType([*(T.StructField(n, kinds[n]) for n in ("topic_partition", "topic_offset")), *CORE_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(table_path)

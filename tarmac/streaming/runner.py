@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarmac.operators.messages import decode_with_reason
 from tarmac.schema import CORE_NAMES
+from tarmac.sources.tables import read_if_there
 
 
 def decoded_stream(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,10 +50,8 @@ def write_result(batch: DataFrame, path: str) -> None:
 
 def ensure_result(spark: SparkSession, path: str, empty: DataFrame) -> None:
     """Write an empty result once, so the result can be read before any data."""
-    try:
-        spark.read.parquet(path)
-    except Exception:
-        empty.write.mode("overwrite").parquet(path)
+    if not read_if_there(spark, path, empty.schema).inputFiles():
+        empty.write.mode("append").parquet(path)
 
 
 def complete_mode_writer(aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame],

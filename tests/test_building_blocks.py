@@ -61,12 +61,14 @@ def test_departing_excludes_noon(spark, odd):
     assert first + second + noon == flights.count()
 
 
-def test_best_legs_join_equals_window(spark, sf001, odd):
+def test_best_legs_are_the_group_minima(spark, sf001, odd):
     for root in (sf001, odd):
         legs = it.to_legs(questions.flights(spark, root), 2008)
-        a, b, c = it.best_of(legs), it.best_of_window(legs), it.best_of_join(legs)
-        assert c.exceptAll(a).count() == 0 and a.exceptAll(c).count() == 0
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        keys = ["half", "Origin", "Dest", "FlightDate"]
+        minima = legs.groupBy(*keys).agg(F.min("ArrDelay").alias("ArrDelay"))
+        want = legs.join(minima, [*keys, "ArrDelay"], "left_semi").select(*legs.columns)
+        got = it.best_of(legs)
+        assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
 
 
 def test_flight_readers_and_writers(spark, odd, tmp_path):

@@ -54,34 +54,28 @@ def test_midnight_leg_wins_then_drops(spark):
     assert ("first", "BBB", "CCC", "2009-01-01") not in mins
 
 
-# Six best trips with worse decoys on the same routes and dates; the flights
-# and delays are made up for the test.
-RECORDED = [
-    ("CMI", "ORD", "MQ", "4278", "2008-03-04", 710, -14, "LAX", "AA", "607", 1950, -24),
-    ("JAX", "DFW", "AA", "845", "2008-09-09", 725, 1, "CRP", "MQ", "3627", 1645, -7),
-    ("SLC", "BFL", "OO", "3755", "2008-04-01", 1100, 12, "LAX", "OO", "5429", 1455, 6),
-    ("LAX", "SFO", "WN", "3534", "2008-07-12", 650, -13, "PHX", "US", "412", 1925, -19),
-    ("DFW", "ORD", "UA", "1104", "2008-06-10", 700, -21, "DFW", "AA", "2341", 1645, -10),
-    ("LAX", "ORD", "UA", "944", "2008-01-01", 705, 1, "JFK", "B6", "918", 1900, -7),
+# Two-leg trips invented for the test: first leg, then second leg, each with
+# airports, carrier, number, scheduled clock and delay.
+TRIPS = [
+    ("2008-02-28", ("QAA", "QBB", "X1", "11", 615, -4), ("QBB", "QCC", "X2", "21", 1310, -9)),
+    ("2008-05-17", ("QDD", "QBB", "X3", "12", 830, 6), ("QBB", "QEE", "X1", "22", 1745, -2)),
+    ("2008-11-29", ("QCC", "QFF", "X2", "13", 1145, -17), ("QFF", "QAA", "X3", "23", 2205, 3)),
 ]
 
 
-def test_recorded_trips(spark):
+def test_later_flights_do_not_displace_the_best_trips(spark):
     rows = []
-    for x, y, c1, n1, d1, t1, a1, z, c2, n2, t2, a2 in RECORDED:
-        day1 = dt.date.fromisoformat(d1)
-        day2 = day1 + dt.timedelta(days=2)
-        for bump, suffix in ((0, ""), (15, "9")):
-            rows.append((day1.isoweekday(), day1, c1, n1 + suffix, x, y, t1, t1, 0.0, t1, t1,
-                         float(a1 + bump)))
-            rows.append((day2.isoweekday(), day2, c2, n2 + suffix, y, z, t2, t2, 0.0, t2, t2,
-                         float(a2 + bump)))
-    flights = spark.createDataFrame(rows, CORE_SCHEMA)
+    for date, *legs in TRIPS:
+        day = dt.date.fromisoformat(date)
+        for leg, (origin, dest, carrier, number, clock, delay) in enumerate(legs):
+            on = day + dt.timedelta(days=2 * leg)
+            for late, name in ((0, number), (12, number + "5")):
+                rows.append((on.isoweekday(), on, carrier, name, origin, dest, clock, clock, 0.0, clock, clock, float(delay + late)))
     got = {(r.l_Flight, r.l_CRSDep, r.r_Flight, r.r_CRSDep, r.TotDelay)
-           for r in it.itineraries(flights, 2008).collect()}
-    assert ("MQ 4278", "07:10 04/03/2008", "AA 607", "19:50 06/03/2008", -38.0) in got
-    assert ("UA 944", "07:05 01/01/2008", "B6 918", "19:00 03/01/2008", -6.0) in got
-    assert len(got) == 6
+           for r in it.itineraries(spark.createDataFrame(rows, CORE_SCHEMA), 2008).collect()}
+    assert got == {("X1 11", "06:15 28/02/2008", "X2 21", "13:10 01/03/2008", -13.0),
+                   ("X3 12", "08:30 17/05/2008", "X1 22", "17:45 19/05/2008", 4.0),
+                   ("X2 13", "11:45 29/11/2008", "X3 23", "22:05 01/12/2008", -14.0)}
 
 
 def test_join_uses_airport_and_date_keys(spark):
