@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 PLACES = 300
 LONGEST = 3
 UNKNOWN = "und"
+#: Texts whose n-grams are sorted together.
+TOGETHER = 128
 
 
 class Profiles(NamedTuple):
@@ -50,13 +52,26 @@ def _grams(text: str) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of each language in a partition, a few texts at a time."""
+    counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    waiting: dict[str, list[np.ndarray]] = {}
+
+    def merge(lang: str) -> None:
+        known, count = counts.get(lang, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+        gram, more = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
+        both, at = np.unique(np.concatenate([known, gram]), return_inverse=True)
+        counts[lang] = both, np.bincount(at, np.concatenate([count, more]), len(both)).astype(np.int64)
+
     for batch in batches:
-        texts: dict[str, list[np.ndarray]] = {}
-        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            texts.setdefault(lang, []).append(_grams(text))
-        for lang, grams in texts.items():
-            gram, count = np.unique(np.concatenate(grams), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(count)], ["lang", "gram", "count"])
+        for text, lang in zip(batch.column(0), batch.column(1)):
+            name = lang.as_py()
+            waiting.setdefault(name, []).append(_grams(text.as_py()))
+            if len(waiting[name]) == TOGETHER:
+                merge(name)
+    for lang in list(waiting):
+        merge(lang)
+    for lang, (gram, count) in counts.items():
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(count)], ["lang", "gram", "count"])
 
 
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Profiles:
@@ -97,7 +112,7 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
     """
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def guess(texts: pa.Array) -> pa.Array:
-        found = [closest(t, profiles) for t in texts.to_pylist()]
+        found = [closest(t.as_py(), profiles) for t in texts]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
     keep = [c for c in docs.columns if c not in ("lang_pred", "score")]

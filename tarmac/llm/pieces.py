@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -23,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Encoded words that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Characters from which on a word is streamed.
 LONG = 64
+_KNOWN: dict[int, dict[str, bytes]] = {}
 
 
 class Vocabulary:
@@ -55,6 +57,7 @@ class Vocabulary:
             for char in piece[:-1]:
                 node = node[2].setdefault(char, (-1, 0, {}))
             node[2][piece[-1]] = (i, known, {})
+        self.name = zlib.crc32(repr(sorted(self.pieces.items())).encode("utf-8", "replace"))
         self.text = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
 
     @cached_property
@@ -146,7 +149,10 @@ class Vocabulary:
         return ids[::-1]
 
     def encoder(self) -> Callable[[str], bytes]:
-        """Encode whole texts to packed 32-bit ids, looking up words seen before."""
+        """Encode whole texts to packed 32-bit ids, looking up words seen before.
+
+        A worker keeps the words of one task for the next.
+        """
         vocabulary = self
 
         class Known(dict):
@@ -158,7 +164,10 @@ class Vocabulary:
                 self[word] = ids = array("i", vocabulary.word(word)).tobytes()
                 return ids
 
-        known, words = Known(), self.words
+        if self.name not in _KNOWN:
+            _KNOWN.clear()
+            _KNOWN[self.name] = Known()
+        known, words = _KNOWN[self.name], self.words
         return lambda text: b"".join(map(known.__getitem__, words.findall(" " + text))) if text else b""
 
     def decode(self, ids: list[int]) -> str:
@@ -176,7 +185,7 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         one = vocabulary.encoder()
-        packed = [one(t or "") for t in texts.to_pylist()]
+        packed = [one(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)), mask=texts.is_null())
 
@@ -187,7 +196,7 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ``encoded`` made ``ids`` from; null for null."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else vocabulary.decode(ids) for ids in lists.to_pylist()], pa.string())
+        return pa.array([None if ids is None else vocabulary.decode(ids) for ids in (one.as_py() for one in lists)], pa.string())
 
     return decode(ids)
 
