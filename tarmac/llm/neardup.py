@@ -182,11 +182,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
 def _across_groups(reps: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a bucket but not yet a group, one side outside the bucket's largest group."""
     known = (reps.join(groups.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", "size", "bits", F.coalesce("label", "id").alias("group"), F.explode("bands").alias("band")))
+             .select("id", "size", "bits", "bands", F.coalesce("label", "id").alias("group"), F.explode("bands").alias("band")))
     counts = known.groupBy("band", "group").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     inside = saved(known.join(mixed.select("band", F.col("top.group").alias("main")), "band"), "mixed-buckets")
     x, y = inside.where("group <> main").alias("x"), inside.alias("y")
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _may_link(similarity)).select(
+    once = F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))  # of all buckets that the two share
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _may_link(similarity) & once).select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
