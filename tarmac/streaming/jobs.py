@@ -301,4 +301,4 @@ def stream_ingest_messages(spark: SparkSession, topic, table_path: str, checkpoi
     ])
     kinds = {f.name: f.dataType for f in TOPIC_SCHEMA.fields}
     schema = T.StructType([*(T.StructField(n, kinds[n]) for n in ("topic_partition", "topic_offset")), *CORE_SCHEMA.fields])
-    return spark.read.schema(schema).parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path).select(schema.names)
