@@ -1,9 +1,9 @@
 """Standard normal tail probabilities as a plain column expression.
 
-Spark has no ``erf``.  The complementary error function below is the
-Chebyshev fit published in Numerical Recipes (``erfcc``), with fractional
-error below 1.2e-7 everywhere, so survival values are accurate to well under
-1e-6 in absolute terms and stay inside code generation.
+Spark has no ``erf``.  The complementary error function below is formula
+7.1.26 of Abramowitz and Stegun's Handbook of Mathematical Functions, whose
+absolute error is at most 1.5e-7, so survival values are accurate to well
+under 1e-6 and stay inside code generation.
 """
 
 from __future__ import annotations
@@ -13,25 +13,16 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Coefficients of the erfc fit, lowest order first.
-_ERFC_COEFFICIENTS = [
-    -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-    0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
-]
-
-
-def _erfc_nonneg(z: Column) -> Column:
-    t = 1.0 / (1.0 + 0.5 * z)
-    poly = F.lit(_ERFC_COEFFICIENTS[-1])
-    for coef in reversed(_ERFC_COEFFICIENTS[:-1]):
-        poly = poly * t + coef
-    return t * F.exp(-z * z + poly)
+# Constants p and a1 to a5 of the formula.
+_P = 0.3275911
+_A = [0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429]
 
 
 def erfc(x: Column) -> Column:
     """Complementary error function."""
-    e = _erfc_nonneg(F.abs(x))
-    return F.when(x >= 0, e).otherwise(2.0 - e)
+    t = 1.0 / (1.0 + _P * F.abs(x))
+    upper = sum((a * F.pow(t, F.lit(float(i))) for i, a in enumerate(_A[1:], start=2)), _A[0] * t) * F.exp(-x * x)
+    return F.when(x >= 0, upper).otherwise(2.0 - upper)
 
 
 def normal_survival(z: Column) -> Column:

@@ -273,59 +273,61 @@ def pareto_tail_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
         F.pow(F.col("v") / xmin, 1 - alpha).alias("fitted"))
 
 
-def _location_grid(vc: DataFrame, grid: int) -> tuple[DataFrame, Column, Column, Column]:
+def _located(vc: DataFrame, grid: int) -> tuple[DataFrame, Column, Column]:
+    """Every value with every candidate location ``loc``, and n and the maximum.
+
+    Locations lie below the minimum, geometrically spaced from a millionth of the
+    value range to ten times the range below it; location 0 is one if it is there.
+    """
     stats = vc.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"))
-    lo, hi, n = (stats.select("lo").scalar(), stats.select("hi").scalar(),
-                 stats.select("n").scalar())
+    lo, hi, n = (stats.select(c).scalar() for c in ("lo", "hi", "n"))
     span = F.when(hi > lo, hi - lo).otherwise(F.greatest(F.abs(lo), F.lit(1.0)))
-    # Candidate locations strictly below the minimum, geometrically spaced from
-    # span * 1e-6 to span below it; index -1 stands for location 0.
-    j = F.col("j")
-    loc = F.when(j < 0, F.lit(0.0)).otherwise(
-        lo - span * F.pow(F.lit(10.0), -6.0 + 6.0 * j / (grid - 1)))
-    seq = F.sequence(F.lit(-1), F.lit(grid - 1))
-    cells = vc.select("v", "c", F.explode(seq).alias("j")).withColumn("loc", loc)
-    cells = cells.where(F.col("loc") < lo)
-    return cells, lo, hi, n
+    j = F.explode(F.sequence(F.lit(-1), F.lit(grid - 1))).alias("j")
+    loc = F.when(F.col("j") < 0, F.lit(0.0)).otherwise(lo - span * F.pow(F.lit(10.0), -6.0 + 7.0 * F.col("j") / (grid - 1)))
+    placed = cumulative_before(vc, descending=False).select("v", "c", "before", j).withColumn("loc", loc)
+    return placed.where(F.col("loc") < lo), n, hi
+
+
+def _closest_location(cells: DataFrame, fits: DataFrame, cdf: Column, n: Column) -> DataFrame:
+    """The fit whose ``cdf`` stays closest to the empirical one (Kolmogorov-Smirnov; ties: larger location)."""
+    apart = F.greatest(F.abs(cdf - F.col("before") / n), F.abs(cdf - (F.col("before") + F.col("c")) / n))
+    # One fit per grid location, so the fits are a small side.
+    names = [c for c in fits.columns if c != "j"]
+    return (cells.drop("loc").join(F.broadcast(fits), "j").groupBy(*names).agg(F.max(apart).alias("ks_distance"))
+            .where("ks_distance IS NOT NULL").orderBy("ks_distance", F.desc("loc")).limit(1))
 
 
 def fit_lognormal_free_loc(df: DataFrame, col: str, grid: int = LOCATION_GRID) -> DataFrame:
-    """Log-normal fit with the location chosen by profile likelihood over a
-    grid of locations below the minimum (location 0 included when below it).
-    The likelihood is unbounded as the location nears the minimum, so the
-    grid stops a millionth of the value range below it."""
+    """Log-normal fit with a location below the minimum.
+
+    Each location of a grid gets its maximum-likelihood shape and scale; the one
+    with the smallest Kolmogorov-Smirnov distance wins.  The likelihood itself
+    cannot choose, as it grows without bound towards the minimum.  No row if all
+    values are equal.
+    """
     return fit_lognormal_free_loc_of_counts(value_counts(df, col), grid)
 
 
 def fit_lognormal_free_loc_of_counts(vc: DataFrame, grid: int = LOCATION_GRID) -> DataFrame:
-    cells, lo, hi, n = _location_grid(vc, grid)
+    cells, n, hi = _located(vc, grid)
     y = F.ln(F.col("v") - F.col("loc"))
-    per = cells.groupBy("j", "loc").agg(
-        F.sum(F.col("c") * y).alias("sy"), F.sum(F.col("c") * y * y).alias("syy"))
-    mu = F.col("sy") / n
-    var = F.col("syy") / n - mu * mu
-    shape = F.sqrt(F.greatest(var, F.lit(0.0)))
-    ll = -F.col("sy") - n * F.ln(shape) - n * 0.5 * math.log(2 * math.pi) - n * 0.5
-    return (per.select(shape.alias("shape"), "loc", F.exp(mu).alias("scale"),
-                       F.when(shape > 0, ll).alias("log_likelihood"))
-            .where(F.col("log_likelihood").isNotNull())
-            .orderBy(F.col("log_likelihood").desc(), F.col("loc").desc()).limit(1))
+    sums = cells.groupBy("j", "loc").agg((F.sum(F.col("c") * y) / n).alias("mu"), (F.sum(F.col("c") * y * y) / n).alias("sq"), F.min("v").alias("least"))
+    fits = sums.where(F.col("least") < hi).select("j", F.sqrt(F.greatest(F.col("sq") - F.col("mu") * F.col("mu"), F.lit(0.0))).alias("shape"), "loc", F.exp("mu").alias("scale"))
+    cdf = 1 - lognormal_survival(F.col("v") - F.col("loc"), F.col("shape"), F.col("scale"))
+    return _closest_location(cells, fits, cdf, n)
 
 
 def fit_power_function_free_loc(df: DataFrame, col: str, grid: int = LOCATION_GRID) -> DataFrame:
-    """Power-function fit with the location chosen by profile likelihood over
-    the same grid: for a location, scale = max - loc and
-    a = 1 / (ln scale - mean ln(x - loc))."""
+    """Power-function fit with a location below the minimum, chosen like that of
+    :func:`fit_lognormal_free_loc`: scale = max - loc and
+    a = 1 / (ln scale - mean ln(x - loc)).  No row if all values are equal."""
     return fit_power_function_free_loc_of_counts(value_counts(df, col), grid)
 
 
 def fit_power_function_free_loc_of_counts(vc: DataFrame, grid: int = LOCATION_GRID) -> DataFrame:
-    cells, lo, hi, n = _location_grid(vc, grid)
-    per = cells.groupBy("j", "loc").agg(F.sum(F.col("c") * F.ln(F.col("v") - F.col("loc"))).alias("sl"))
+    cells, n, hi = _located(vc, grid)
+    mean = cells.groupBy("j", "loc").agg((F.sum(F.col("c") * F.ln(F.col("v") - F.col("loc"))) / n).alias("mean"), F.min("v").alias("least"))
     scale = hi - F.col("loc")
-    gap = F.ln(scale) - F.col("sl") / n
-    a = F.when(gap > 0, 1.0 / gap)
-    ll = n * F.ln(a) - n * a * F.ln(scale) + (a - 1) * F.col("sl")
-    return (per.select(a.alias("a"), "loc", scale.alias("scale"), ll.alias("log_likelihood"))
-            .where(F.col("log_likelihood").isNotNull())
-            .orderBy(F.col("log_likelihood").desc(), F.col("loc").desc()).limit(1))
+    fits = mean.where(F.col("least") < hi).select("j", (1 / (F.ln(scale) - F.col("mean"))).alias("a"), "loc", scale.alias("scale"))
+    cdf = F.pow((F.col("v") - F.col("loc")) / F.col("scale"), F.col("a"))
+    return _closest_location(cells, fits, cdf, n)

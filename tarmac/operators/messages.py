@@ -136,14 +136,27 @@ def consume_from(topic: DataFrame, committed: DataFrame, group: str) -> DataFram
 
     A partition without a committed position starts at its first message.
     ``committed`` holds one row per group and partition, so the per-group
-    positions are a small table joined to the messages by partition.
+    positions are a small table joined to the messages by partition.  The lowest
+    of them also filters the scan, which thus skips stored data that was
+    consumed in all partitions.
     """
-    starts = (committed.where(F.col("consumer_group") == group)
-              .select("topic_partition", F.col("committed_offset").alias("_start")))
-    joined = topic.join(checked_broadcast(starts), "topic_partition", "left")
+    starts = checked_broadcast(committed.where(F.col("consumer_group") == group)
+                               .select("topic_partition", F.col("committed_offset").alias("_start")))
+    fresh = F.collect_set(F.when(F.col("_start").isNull(), F.col("topic_partition")))
+    lowest, known = starts.agg(F.min("_start"), F.array_except(F.collect_set("topic_partition"), fresh)).first()
+    if known:
+        topic = topic.where((F.col("topic_offset") >= lowest) | F.col("topic_partition").isNull() | ~F.col("topic_partition").isin(known))
+    joined = topic.join(starts, "topic_partition", "left")
     return joined.where(F.col("_start").isNull() | (F.col("topic_offset") >= F.col("_start"))).drop("_start")
 
 
+def start_positions(committed: DataFrame, group: str) -> dict[int, int]:
+    """``group``'s committed position in each partition, one entry per partition of the topic."""
+    rows = (committed.where((F.col("consumer_group") == group) & F.col("committed_offset").isNotNull())
+            .groupBy("topic_partition").agg(F.min("committed_offset").alias("start")).collect())
+    return {r.topic_partition: r.start for r in rows}
+
+
 def next_positions(consumed: DataFrame, group: str) -> DataFrame:
     """Positions to commit after ``consumed``: per partition, one past the last offset."""
     return consumed.groupBy("topic_partition").agg(

@@ -22,9 +22,9 @@ from tarmac.operators import delays as dl
 from tarmac.operators import kv
 from tarmac.operators import messages as msg
 from tarmac.schema import CORE_NAMES, RAW_SCHEMA
-from tarmac.session import cut_lineage
+from tarmac.session import cut_lineage, stored_copy
 from tarmac.sources import archives, csv_text
-from tarmac.sources.stores import KeyValueStore, OffsetStore
+from tarmac.sources.stores import DynamoItemWriter, KeyValueStore, OffsetStore
 from tarmac.sources.topic import FolderTopic, KafkaTopic
 
 
@@ -81,9 +81,10 @@ def clean_monthly_files_job(spark: SparkSession, raw_folder: str, output_path: s
     """Read every raw monthly CSV file under ``raw_folder`` by its own header,
     clean each line, and write one combined dataset to ``<output>/flights``.
     Rejected lines go to ``<output>/rejects`` and the per-file funnel to
-    ``<output>/funnel``, which is returned."""
-    lines = csv_text.read_lines(spark, raw_folder)
-    records, rejects = csv_text.read_monthly_csv(lines)
+    ``<output>/funnel``, which is returned.  The lines are parsed once, and all
+    three results come from that copy."""
+    parsed = csv_text.parsed_monthly_csv(csv_text.read_lines(spark, raw_folder))
+    records, rejects = csv_text.split_rejects(stored_copy(parsed, "parsed"))
     cleaned = cl.clean_flights(records, keep=("file_path",))
     cleaned.write.mode("overwrite").parquet(f"{output_path}/flights")
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
@@ -94,9 +95,10 @@ def clean_monthly_files_job(spark: SparkSession, raw_folder: str, output_path: s
 
 def ingest_archives_job(spark: SparkSession, archive_root: str, output_path: str) -> None:
     """Parse every ZIP archive under ``archive_root`` into typed records written
-    to ``<output>/records`` partitioned by ``Year``; rejects to ``<output>/rejects``."""
-    blobs = archives.read_archive_folder(spark, archive_root)
-    records, rejects = archives.ingest_archives(blobs)
+    to ``<output>/records`` partitioned by ``Year``; rejects to ``<output>/rejects``.
+    Every archive is unzipped once."""
+    parsed = archives.parsed_archives(archives.read_archive_folder(spark, archive_root))
+    records, rejects = csv_text.split_rejects(stored_copy(parsed, "parsed"), archives.MEMBER_KEYS)
     records.write.mode("overwrite").partitionBy("Year").parquet(f"{output_path}/records")
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
 
@@ -111,10 +113,11 @@ def publish_flights_job(spark: SparkSession, cleaned_path: str, topic, year: int
 def consume_job(spark: SparkSession, topic, offsets: OffsetStore, group: str) -> DataFrame:
     """Read ``topic`` from ``group``'s committed positions to its current end,
     decode the messages and commit the new positions.  The messages read are
-    checkpointed first, so the rows returned and the positions committed come
+    copied first, so the rows returned and the positions committed come
     from the same snapshot; a second run right after reads nothing."""
-    read = msg.consume_from(topic.read(spark), offsets.read(spark), group)
-    snapshot = cut_lineage(msg.decode_with_reason(read))
+    committed = offsets.read(spark)
+    read = msg.consume_from(topic.read(spark, msg.start_positions(committed, group)), committed, group)
+    snapshot = stored_copy(msg.decode_with_reason(read), "consumed")
     offsets.commit(spark, msg.next_positions(snapshot, group))
     return (snapshot.where(F.col("reason").isNull())
             .select("topic_partition", "topic_offset", *CORE_NAMES))
@@ -124,7 +127,7 @@ def decode_job(spark: SparkSession, topic, output_path: str) -> dict[str, int]:
     """Decode every message of ``topic`` once: accepted flights to
     ``<output>/flights`` (partitioned by flight year), rejects with their reason
     to ``<output>/quarantine`` beside them.  Returns both counts."""
-    decoded = cut_lineage(msg.decode_with_reason(topic.read(spark)))
+    decoded = stored_copy(msg.decode_with_reason(topic.read(spark)), "decoded")
     accepted = (decoded.where(F.col("reason").isNull())
                 .select("topic_partition", "topic_offset", *CORE_NAMES)
                 .withColumn("FlightYear", F.year("FlightDate")))
@@ -154,29 +157,53 @@ def export_route_delays(spark: SparkSession, flights: DataFrame, store: KeyValue
 
 
 def _topic_of(spec: str):
-    """``kafka://host:port,host:port/topic`` or a folder of topic files."""
+    """``kafka://host:port,host:port/topic``, with ``/partitions`` to resume at
+    committed positions, or a folder of topic files."""
     if spec.startswith("kafka://"):
-        servers, _, name = spec[len("kafka://"):].partition("/")
-        return KafkaTopic(servers, name)
+        servers, name, *partitions = spec[len("kafka://"):].split("/")
+        return KafkaTopic(servers, name, int(partitions[0]) if partitions else None)
     return FolderTopic(spec)
 
 
+def _remote_store(spec: str) -> DynamoItemWriter:
+    """``dynamodb://table/key attribute/value attribute``."""
+    table, key, value = spec[len("dynamodb://"):].split("/")
+    return DynamoItemWriter(table, key, value)
+
+
+def _stream_boards() -> dict:
+    """Streaming jobs by command: the function, and what its list of codes is called."""
+    from tarmac.streaming import jobs as sj
+
+    return {"stream-carriers": (sj.stream_best_carriers, None), "stream-weekdays": (sj.stream_weekday_ranking, None),
+            "stream-airports": (sj.stream_airport_popularity, None), "stream-trips": (sj.stream_itineraries, None),
+            "stream-top-carriers": (sj.stream_top_carriers, "origins"),
+            "stream-top-destinations": (sj.stream_top_destinations, "origins"),
+            "stream-routes": (sj.stream_route_delay, "routes")}
+
+
 def main(argv: list[str] | None = None) -> None:
     from tarmac.session import build_session, checkpoint_root
     from tarmac.sources.tables import read_flights
     from tarmac.streaming import jobs as sj
 
+    boards = _stream_boards()
     parser = argparse.ArgumentParser(prog="python -m tarmac.plans.jobs")
     parser.add_argument("job", choices=[
         "clean", "clean-extended", "clean-files", "archives", "worst-carriers", "weekdays",
-        "publish", "decode", "consume", "kv-weekdays", "kv-routes", "ingest-stream"])
+        "publish", "decode", "consume", "kv-weekdays", "kv-routes", "ingest-stream", *boards])
     parser.add_argument("input", help="input table, folder or topic (folder or kafka://servers/topic)")
-    parser.add_argument("output", help="output folder, report, topic, offset store or key-value store")
+    parser.add_argument("output", help="output folder, report, topic, offset store, key-value store (folder or "
+                                       "dynamodb://table/key/value), or a stream's work folder")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--group", default="store_writer", help="consumer group for 'consume'")
     parser.add_argument("--topic", help="topic to read for 'consume'")
     parser.add_argument("--checkpoint", help="checkpoint folder for 'ingest-stream'")
+    parser.add_argument("--codes", default="", help="origins (AAA,BBB) or routes (AAA-BBB,BBB-AAA) that a stream job lists")
     args = parser.parse_args(argv)
+    kind = boards.get(args.job, (None, None))[1]
+    if kind and not args.codes:
+        parser.error(f"{args.job} needs --codes")
     spark = build_session("tarmac-" + args.job)
     if args.job == "clean":
         print(json.dumps(clean_flights_job(spark, args.input, args.output, args.format)))
@@ -197,6 +224,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "consume":
         rows = consume_job(spark, _topic_of(args.topic or args.input), OffsetStore(args.output), args.group)
         print(json.dumps({"consumed": rows.count()}))
+    elif args.job in boards:
+        codes = args.codes.split(",")
+        listed = {kind: [tuple(c.split("-")) for c in codes] if kind == "routes" else codes} if kind else {}
+        boards[args.job][0](spark, _topic_of(args.input), args.output, **listed).show(truncate=False)
+    elif args.job in ("kv-weekdays", "kv-routes") and args.output.startswith("dynamodb://"):
+        flights = read_flights(spark, args.input, args.format)
+        items = (kv.weekday_items(dl.weekday_ranking(flights)) if args.job == "kv-weekdays"
+                 else kv.route_items(dl.route_arrival_delay(flights)))
+        _remote_store(args.output).write(items)
     elif args.job in ("kv-weekdays", "kv-routes"):
         export = export_weekday_delays if args.job == "kv-weekdays" else export_route_delays
         export(spark, read_flights(spark, args.input, args.format), KeyValueStore(args.output)).show()

@@ -240,7 +240,7 @@ def fit_lognormal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_lognormal_free_loc(spark: SparkSession, root: str) -> DataFrame:
-    """Log-normal fit of airport popularity with the location chosen by profile likelihood."""
+    """Log-normal fit of airport popularity with the location that brings it closest to the data."""
     return ds.fit_lognormal_free_loc_of_counts(_popularity_counts(spark, root))
 
 

@@ -101,6 +101,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from there.
+
+    For large intermediates with several uses: each use reads only its columns.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

@@ -17,10 +17,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.csv_text import parse_lines
+from tarmac.sources.csv_text import parsed_lines, split_rejects
 
 LINE_SCHEMA = "path string, member string, line_no long, line string"
 CHUNK_LINES = 50_000
+MEMBER_KEYS = ("path", "member")
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -81,10 +82,14 @@ def archive_lines(blobs: DataFrame) -> DataFrame:
     return blobs.select("path", "content").mapInPandas(_unzip, LINE_SCHEMA)
 
 
+def parsed_archives(blobs: DataFrame) -> DataFrame:
+    """Every data line of every archive member, parsed, keyed by (path, member, line_no)."""
+    return parsed_lines(archive_lines(blobs), MEMBER_KEYS, header_lines=archive_headers(blobs))
+
+
 def ingest_archives(blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed flight records of every archive member, keyed by (path, member,
-    line_no), and the rejected lines."""
-    return parse_lines(archive_lines(blobs), ["path", "member"], header_lines=archive_headers(blobs))
+    """Typed flight records of every archive member and the rejected lines."""
+    return split_rejects(parsed_archives(blobs), MEMBER_KEYS)
 
 
 def archive_records(blobs: DataFrame) -> DataFrame:

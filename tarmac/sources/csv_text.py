@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tarmac.functions import csv_fields, csv_value
 from tarmac.operators.joins import checked_broadcast
 from tarmac.schema import KEPT_RAW_NAMES, RECORD_COLUMNS
-from tarmac.session import scratch_folder
+from tarmac.session import stored_copy
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +37,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_id"),
                    F.col("value").alias("line")))
-    copy = scratch_folder(spark, "lines")
-    raw.write.mode("overwrite").parquet(copy)
-    raw = spark.read.schema(raw.schema).parquet(copy)
+    raw = stored_copy(raw, "lines")
     blocks = raw.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"),
                                                     F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
@@ -71,14 +69,14 @@ def is_data_file(path: Column) -> Column:
     return path.endswith(".csv")
 
 
-def parse_lines(lines: DataFrame, keys: Sequence[str] = ("file_path",),
-                columns: Sequence[tuple[str, T.DataType]] = tuple(RECORD_COLUMNS),
-                header_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse data lines by their file's header.
+def parsed_lines(lines: DataFrame, keys: Sequence[str] = ("file_path",),
+                 columns: Sequence[tuple[str, T.DataType]] = tuple(RECORD_COLUMNS),
+                 header_lines: DataFrame | None = None) -> DataFrame:
+    """Parse data lines by their file's header, one row per line.
 
-    Returns ``(records, rejects)``.  Records carry the keys, ``line_no`` and the
-    typed ``columns`` (absent columns are null).  A line whose field count
-    differs from its header's is a reject, with the reason ``field_count``.
+    A row has the keys, ``line_no`` and the typed ``columns`` (absent columns are
+    null).  A line whose field count differs from its header's has the reason
+    ``field_count`` and its text in ``line``; both are null for all others.
     Headers are line 1 of each file, or the rows of ``header_lines`` (keys and
     ``line``) when a cheaper source of them exists.
     """
@@ -99,19 +97,28 @@ def parse_lines(lines: DataFrame, keys: Sequence[str] = ("file_path",),
     values = []
     for name, dtype in columns:
         pos = F.col("_p_" + name)
-        text = F.when(pos > 0, F.element_at(F.col("_f"), pos))
+        text = F.when(fits & (pos > 0), F.element_at(F.col("_f"), pos))
         values.append(_convert(text, dtype).alias(name))
-    records = joined.where(fits).select(*keys, F.col("line_no").cast("bigint").alias("line_no"), *values)
-    rejects = joined.where(~fits).select(*keys, "line_no", "line",
-                                         F.lit("field_count").alias("reason"))
-    return records, rejects
+    return joined.where(fits.isNotNull()).select(
+        *keys, F.col("line_no").cast("bigint").alias("line_no"), *values,
+        F.when(~fits, F.col("line")).alias("line"), F.when(~fits, F.lit("field_count")).alias("reason"))
+
+
+def split_rejects(parsed: DataFrame, keys: Sequence[str] = ("file_path",)) -> tuple[DataFrame, DataFrame]:
+    """The records and the rejected lines of :func:`parsed_lines`."""
+    return (parsed.where("reason IS NULL").drop("line", "reason"),
+            parsed.where("reason IS NOT NULL").select(*keys, "line_no", "line", "reason"))
+
+
+def parsed_monthly_csv(lines: DataFrame) -> DataFrame:
+    """Every data line of the ``.csv`` files among ``lines`` (file_path, line_no,
+    line), parsed.  Other files (a readme) and header-only files give no rows."""
+    return parsed_lines(lines.where(is_data_file(F.col("file_path"))), ["file_path"])
 
 
 def read_monthly_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed flight records of the ``.csv`` files among ``lines`` (file_path,
-    line_no, line), and the rejected lines.  Other files (a readme) and
-    header-only files give no rows."""
-    return parse_lines(lines.where(is_data_file(F.col("file_path"))), ["file_path"])
+    """Typed flight records of the ``.csv`` files among ``lines``, and the rejected lines."""
+    return split_rejects(parsed_monthly_csv(lines))
 
 
 def audit_field_counts(lines: DataFrame) -> DataFrame:

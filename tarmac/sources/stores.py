@@ -11,6 +11,7 @@ the executors, one client per partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,16 @@ class OffsetStore:
         self.table.commit(spark, cut_lineage(kept.unionByName(positions)))
 
 
+def dynamo_table(name: str, region: str | None):
+    """The DynamoDB table ``name`` (needs boto3 on the executors)."""
+    import boto3
+
+    return boto3.resource("dynamodb", region_name=region).Table(name)
+
+
 @dataclass
 class DynamoItemWriter:
-    """Writes items to a DynamoDB table from the executors (needs boto3).
+    """Writes items to a DynamoDB table from the executors, one client per partition.
 
     ``key_name`` and ``value_name`` are the attribute names; each item's
     ``key_type`` and ``value_type`` give the DynamoDB types (``S`` or ``N``).
@@ -109,24 +117,19 @@ class DynamoItemWriter:
     key_name: str
     value_name: str
     region: str | None = None
+    connect: Callable = dynamo_table
 
     def write(self, items: DataFrame, deletes: DataFrame | None = None) -> None:
-        table, key_name, value_name, region = self.table_name, self.key_name, self.value_name, self.region
+        table, key_name, value_name, region, connect = self.table_name, self.key_name, self.value_name, self.region, self.connect
 
         def put(rows):
-            import boto3
-
-            target = boto3.resource("dynamodb", region_name=region).Table(table)
-            with target.batch_writer() as batch:
+            with connect(table, region).batch_writer() as batch:
                 for r in rows:
                     batch.put_item(Item={key_name: _typed(r["item_key"], r["key_type"]),
                                          value_name: _typed(r["item_value"], r["value_type"])})
 
         def remove(rows):
-            import boto3
-
-            target = boto3.resource("dynamodb", region_name=region).Table(table)
-            with target.batch_writer() as batch:
+            with connect(table, region).batch_writer() as batch:
                 for r in rows:
                     batch.delete_item(Key={key_name: _typed(r["item_key"], r["key_type"])})
 

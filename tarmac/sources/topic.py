@@ -10,6 +10,7 @@ class path.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ class FolderTopic:
             return folder, name
         return self.path, None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, starts: dict[int, int] | None = None) -> DataFrame:
+        """All stored records; a filter on their offsets reaches the scan, so ``starts`` is not needed."""
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.path).select(*TOPIC_COLUMNS)
 
     def read_stream(self, spark: SparkSession, limit_per_trigger: int | None = None) -> DataFrame:
@@ -75,10 +77,16 @@ class FolderTopic:
 
 @dataclass
 class KafkaTopic:
-    """A live Kafka topic (needs the spark-sql-kafka connector)."""
+    """A live Kafka topic (needs the spark-sql-kafka connector).
+
+    ``partitions`` is the topic's number of partitions.  Kafka takes start
+    positions only for all of them at once, so without it a read begins at the
+    earliest message.
+    """
 
     bootstrap_servers: str
     topic: str
+    partitions: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     def _reader_options(self) -> dict[str, str]:
@@ -91,9 +99,16 @@ class KafkaTopic:
                          F.col("offset").alias("topic_offset"),
                          F.col("timestamp").alias("ingest_time"), "value")
 
-    def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
+    def starting_offsets(self, starts: dict[int, int] | None) -> str:
+        """``starts`` as Kafka's option; a partition without one (-2) begins at its earliest message."""
+        if not starts or not self.partitions:
+            return "earliest"
+        return json.dumps({self.topic: {str(p): starts.get(p, -2) for p in range(self.partitions)}})
+
+    def read(self, spark: SparkSession, starts: dict[int, int] | None = None) -> DataFrame:
+        """The records from ``starts`` (partition to offset) up to now; maybe earlier ones too."""
         df = (spark.read.format("kafka").options(**self._reader_options())
-              .option("startingOffsets", starting_offsets).option("endingOffsets", "latest").load())
+              .option("startingOffsets", self.starting_offsets(starts)).option("endingOffsets", "latest").load())
         return self._rename(df)
 
     def read_stream(self, spark: SparkSession, limit_per_trigger: int | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.maxMetadataStringLength", "5000")  # plan tests read whole filter lists
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

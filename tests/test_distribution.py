@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import distribution as ds
 from tarmac.plans import questions
@@ -134,6 +135,18 @@ def test_popularity_questions_match_numpy(spark, sf001):
     assert tail.alpha == pytest.approx(best[2]) and tail.ks_distance == pytest.approx(best[0])
 
 
+def test_free_location_is_found(spark):
+    # Quantiles of a log-normal law moved by 1000, and of a power-function law moved by 500.
+    from statistics import NormalDist
+
+    share = [(i + 0.5) / 400 for i in range(400)]
+    moved = spark.createDataFrame([(1000 + math.exp(5 + 0.8 * NormalDist().inv_cdf(p)), 500 + 1000 * p ** 0.5) for p in share], "x double, y double")
+    for column, fit, true, width in (("x", ds.fit_lognormal_free_loc, 1000, 15), ("y", ds.fit_power_function_free_loc, 500, 60)):
+        found = fit(moved, column).first()
+        assert abs(found["loc"] - true) < width and found.ks_distance < 0.03
+        assert fit(moved.select(F.lit(3).alias(column)), column).count() == 0
+
+
 def test_arrival_delay_questions(spark, sf001):
     delays = np.array([r.ArrDelay for r in questions.flights(spark, sf001).select("ArrDelay").collect()])
     rows = questions.arrival_delay_ccdf(spark, sf001).collect()

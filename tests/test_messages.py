@@ -16,7 +16,7 @@ from tarmac.plans import jobs, questions
 from tarmac.schema import CORE_NAMES
 from tarmac.sources.stores import KeyValueStore, OffsetStore
 from tarmac.sources.tables import read_table, table_path
-from tarmac.sources.topic import FolderTopic
+from tarmac.sources.topic import FolderTopic, KafkaTopic
 
 INTS = {"DayOfWeek", "CRSDepTime", "DepTime", "CRSArrTime", "ArrTime"}
 FLOATS = {"DepDelay", "ArrDelay"}
@@ -143,6 +143,15 @@ def test_consume_commits_positions(spark, sf001, tmp_path):
     assert others.exceptAll(committed.where("consumer_group <> 'store_writer'")).count() == 0
 
 
+def test_consuming_starts_at_the_committed_positions(spark, sf001):
+    next_ones = msg.consume_from(read_table(spark, sf001, "flight_messages"), read_table(spark, sf001, "topic_offsets"), "store_writer")
+    plan = next_ones._jdf.queryExecution().executedPlan().toString()
+    assert any("GreaterThanOrEqual(topic_offset" in line for line in plan.splitlines() if "PushedFilters" in line)
+    topic = KafkaTopic("broker:9092", "flights", partitions=3)
+    assert json.loads(topic.starting_offsets({0: 5, 2: 9})) == {"flights": {"0": 5, "1": -2, "2": 9}}
+    assert KafkaTopic("broker:9092", "flights").starting_offsets({0: 5}) == topic.starting_offsets({}) == "earliest"
+
+
 def test_kv_weekday_export(spark, sf001):
     out = {r.DayOfWeek: r for r in questions.kv_weekday_export(spark, sf001).collect()}
     means = {r.DayOfWeek: r.AvgArrDelay for r in questions.weekday_ranking(spark, sf001).collect()}

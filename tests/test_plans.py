@@ -32,6 +32,11 @@ def test_flag_filter_reaches_scan(spark, sf001):
     assert "EqualTo(Cancelled,0.0)" in pushed and "EqualTo(Diverted,0.0)" in pushed
 
 
+def test_trip_year_reaches_scan(spark, sf001):
+    pushed = [line for line in _plan(questions.find_trips(spark, sf001)).splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(FlightDate,2008-01-01)" in line for line in pushed)
+
+
 def test_archive_reader_is_the_python_step(spark, sf001):
     assert "MapInPandas" in _plan(questions.ingest_archives(spark, sf001))
 
