@@ -196,7 +196,7 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ``encoded`` made ``ids`` from; null for null."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else vocabulary.decode(ids) for ids in (one.as_py() for one in lists)], pa.string())
+        return pa.array([vocabulary.decode(one.values.to_numpy().tolist()) if one.is_valid else None for one in lists], pa.string())
 
     return decode(ids)
 
