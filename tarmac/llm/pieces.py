@@ -58,7 +58,11 @@ class Vocabulary:
                 node = node[2].setdefault(char, (-1, 0, {}))
             node[2][piece[-1]] = (i, known, {})
         self.name = zlib.crc32(repr(sorted(self.pieces.items())).encode("utf-8", "replace"))
-        self.text = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.text = np.full(m.vocab_size(), b"", object)  # marks such as the end of a sentence have no text
+        for piece, (i, _) in self.pieces.items():
+            self.text[i] = piece.encode()
+        for b, i in enumerate(self.bytes):
+            self.text[i] = bytes([b])
 
     @cached_property
     def words(self) -> re.Pattern:
@@ -170,9 +174,9 @@ class Vocabulary:
         known, words = _KNOWN[self.name], self.words
         return lambda text: b"".join(map(known.__getitem__, words.findall(" " + text))) if text else b""
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of ``ids``, without the blank that starts every encoded text."""
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(self.text[ids].tolist()).decode("utf-8", "replace")[1:]
 
 
 def model_path(name: str = "piece_bpe_32k.model") -> str:
@@ -196,7 +200,7 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ``encoded`` made ``ids`` from; null for null."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.decode(one.values.to_numpy().tolist()) if one.is_valid else None for one in lists], pa.string())
+        return pa.array([vocabulary.decode(one.values.to_numpy()) if one.is_valid else None for one in lists], pa.string())
 
     return decode(ids)
 
