@@ -8,7 +8,7 @@ reads only the kept columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,19 +90,46 @@ def clean_flights_extended(raw: DataFrame) -> DataFrame:
     return typed_df.where(all_present(EXTENDED_NAMES))
 
 
+def _usable(raw: DataFrame) -> Column:
+    """True for raw rows that ``clean_flights`` keeps."""
+    source = {f.name: f.dataType for f in raw.schema.fields}
+    usable = completed(raw)
+    for name, target in CORE_COLUMNS:
+        usable = usable & typed(F.col(name), source[name], target).isNotNull()
+    return usable
+
+
+def monthly_carrier_report(raw: DataFrame) -> DataFrame:
+    """Per carrier and month of flight: flights scheduled, cancelled, diverted and clean,
+    the clean ones' mean arrival delay, and its change from the month before.
+
+    Rows without a valid date are left out.  The change is null unless both months
+    have a mean.  The window runs on one row per carrier and month.
+    """
+    source = {f.name: f.dataType for f in raw.schema.fields}
+    clean = _usable(raw)
+    month = F.trunc(typed(F.col("FlightDate"), source["FlightDate"], T.DateType()), "month")
+    delay = typed(F.col("ArrDelay"), source["ArrDelay"], T.DoubleType())
+    months = raw.where(month.isNotNull()).groupBy("UniqueCarrier", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("scheduled"),
+        F.count_if(_flag(raw, "Cancelled") == 1).alias("cancelled"),
+        F.count_if(_flag(raw, "Diverted") == 1).alias("diverted"),
+        F.count_if(clean).alias("clean"),
+        F.avg(F.when(clean, delay)).alias("avg_arr_delay"),
+    )
+    by_month = Window.partitionBy("UniqueCarrier").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return months.withColumn("change", F.when(follows, F.col("avg_arr_delay") - F.lag("avg_arr_delay").over(by_month)))
+
+
 def cleaning_funnel(raw: DataFrame, by: str = "SourceFile") -> DataFrame:
     """Per source file: rows read, rows completed, rows left after the null test.
 
     One aggregation with conditional counts, so the raw table is read once and
     the shuffle carries one partial row per file and task.
     """
-    done = completed(raw)
-    present = F.lit(True)
-    source = {f.name: f.dataType for f in raw.schema.fields}
-    for name, target in CORE_COLUMNS:
-        present = present & typed(F.col(name), source[name], target).isNotNull()
     return raw.groupBy(F.col(by).alias(by)).agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(done).alias("rows_completed"),
-        F.count_if(done & present).alias("rows_clean"),
+        F.count_if(completed(raw)).alias("rows_completed"),
+        F.count_if(_usable(raw)).alias("rows_clean"),
     )

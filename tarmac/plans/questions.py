@@ -74,6 +74,12 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     return cl.cleaning_funnel(read_table(spark, root, "ontime_raw"))
 
 
+def monthly_carrier_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and month: flights scheduled, cancelled, diverted and clean, mean arrival
+    delay and its change from the month before."""
+    return cl.monthly_carrier_report(read_table(spark, root, "ontime_raw"))
+
+
 def best_carriers(spark: SparkSession, root: str) -> DataFrame:
     """The ten carriers with the lowest mean arrival delay, numbered, ties by carrier code."""
     return dl.best_carriers(flights(spark, root), 10)

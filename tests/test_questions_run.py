@@ -23,6 +23,7 @@ EXPECTED_COLUMNS = {
     "audit_field_counts": ["file_path", "header_fields", "fields", "lines"],
     "audit_columns": ["file_path", "position", "column_name", "sample_value", "kept"],
     "cleaning_funnel": ["SourceFile", "rows_read", "rows_completed", "rows_clean"],
+    "monthly_carrier_report": ["UniqueCarrier", "month", "scheduled", "cancelled", "diverted", "clean", "avg_arr_delay", "change"],
     "stream_top_carriers": ["Origin", "position", "UniqueCarrier", "AvgDepDelay"],
     "message_rejects": ["topic_partition", "topic_offset", "value", "reason"],
     "fit_pareto_tail": ["xmin", "alpha", "ks_distance", "n_tail"],
