@@ -23,9 +23,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language by its text; documents without any language go."""
-    known = identify(docs, learn_profiles(docs))
-    return known.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    """Set each document's language by its text; documents without a text or any letter go.
+
+    Languages are learned from the labelled documents.  If there are none, the
+    others stay with a null language.
+    """
+    known = identify(docs.where(F.col("text").rlike(r"\p{L}")), learn_profiles(docs))
+    return known.withColumn("lang", F.nullif("lang_pred", F.lit(UNKNOWN))).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
