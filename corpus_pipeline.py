@@ -22,6 +22,14 @@ from tarmac.llm.tables import saved, table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``row``, as ids may be missing or repeat.
+
+    They are written, so that every later step sees the same numbers.
+    """
+    return saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language by its text; documents without a text or any letter go.
 
@@ -33,9 +41,12 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keep the document with the smallest id of each group of near copies, one without id only if none has any."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id="row").select("row", "component_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +61,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The document that meets a target is cut after the words still wanted.
     """
-    turns = mix_sources(docs).select("doc_id", "size", F.inline("turns"))
+    rows = _numbered(docs)
+    turns = mix_sources(rows, keep=["row"]).select("row", "size", F.inline("turns"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(F.col("text"))
-    taken = docs.join(turns, "doc_id").withColumn("text", cut).withColumn("n_chars", F.length("text").cast("long"))
+    taken = rows.join(turns, "row").withColumn("text", cut).withColumn("n_chars", F.length("text").cast("long"))
     return taken.orderBy("position", "doc_id").select(COLUMNS)
 
 

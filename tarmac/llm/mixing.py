@@ -47,11 +47,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
                 ramps: Sequence[tuple[float, float]] = ((0.5, 1.5), (1.0, 1.0), (1.5, 0.5)),
-                id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+                id: str = "doc_id", text: str = "text", source: str = "source", keep: Sequence[str] = ()) -> DataFrame:
     """Decide how much of each document the training mix takes, and when.
 
     Returns one row per row of ``docs``, in order of the first turn: (``id``, size,
-    source, source_size, target, taken, turns).  Sizes are words.  ``turns`` lists
+    source, source_size, target, taken, turns) and the columns in ``keep``.  Sizes are words.  ``turns`` lists
     the takes of the document: ``position`` (0 to 1) in the training and ``words``.
     A source is read in a fixed shuffled order, from the start again once it is
     used up, until its target is met; the document that meets it is taken in part.
@@ -62,14 +62,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     of their own.  Rows that repeat an id are separate documents.
     """
     order = F.xxhash64(F.col(id))
-    sizes = saved(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), order.alias("place"))
+    sizes = saved(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), order.alias("place"), *keep)
                   .withColumns({"key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "part": F.pmod("place", F.lit(PARTS)).cast("int")}), "sizes")
     by_part = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("key", "part").agg(F.sum("size").alias("words")).withColumn("before", F.coalesce(F.sum("words").over(by_part), F.lit(0)))
     targets = source_targets(sizes, weights, share, most).withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     starts = parts.join(targets, "key").drop("words")
 
-    inside = Window.partitionBy("key", "part").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("key", "part").orderBy("place", "id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     placed = (sizes.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["key", "part"])
               .withColumns({"start": F.col("before") + F.col("within"), "goal": F.round("target").cast("long")}))
 
@@ -84,5 +84,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     turns = F.when(F.col("goal") > 0, F.filter(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), take), lambda t: t["words"] > 0))
     return (placed.withColumn("turns", F.coalesce(turns, F.array().cast("array<struct<position:double,words:bigint>>")))
             .select(F.col("id").alias(id), "size", F.col("source").alias(source), "source_size", "target",
-                    F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["words"]).alias("taken"), "turns")
+                    F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["words"]).alias("taken"), "turns", *keep)
             .orderBy(F.asc_nulls_last(F.get("turns", F.lit(0))["position"]), id))
