@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 #: Encoded words that a worker remembers.
 REMEMBERED = 500_000
-#: Characters from which on a word is streamed.
+#: Characters of the longest word that is remembered.
 LONG = 64
 _KNOWN: dict[int, dict[str, bytes]] = {}
 
@@ -103,37 +103,6 @@ class Vocabulary:
                 reach = max(reach, start + 1)
         yield from self._path(text, best, done, last)
 
-    def word(self, text: str) -> list[int]:
-        """The same ids as ``stream`` gives, for a text short enough to keep all its boundaries."""
-        last = len(text)
-        score, back, piece = [-math.inf] * (last + 1), [0] * (last + 1), [-1] * (last + 1)
-        score[0] = 0
-        tree, spelt = self.tree[2], self.byte_score
-        for start in range(last):
-            here = score[start]
-            end, children = start, tree
-            for char in text[start : start + self.longest]:
-                node = children.get(char)
-                if node is None:
-                    break
-                end += 1
-                i, known, children = node
-                if i >= 0 and here + known > score[end]:
-                    score[end], back[end], piece[end] = here + known, start, i
-            if end == start or score[start + 1] == -math.inf:
-                bare = here + spelt * len(text[start].encode("utf-8", "replace"))
-                if bare > score[start + 1]:
-                    score[start + 1], back[start + 1], piece[start + 1] = bare, start, -1
-        ids, end = [], last
-        while end:
-            start = back[end]
-            if piece[end] >= 0:
-                ids.append(piece[end])
-            else:
-                ids.extend(self.bytes[b] for b in reversed(text[start:end].encode("utf-8", "replace")))
-            end = start
-        return ids[::-1]
-
     @staticmethod
     def _meet(best: dict[int, tuple[int, int, int]], first: int, last: int) -> int:
         """The last boundary that the best paths to all boundaries from ``first`` to ``last`` share."""
@@ -161,11 +130,11 @@ class Vocabulary:
 
         class Known(dict):
             def __missing__(self, word: str) -> bytes:
-                if len(self) >= REMEMBERED:
-                    self.clear()
-                if len(word) > LONG:
-                    return np.fromiter(vocabulary.stream(word), np.int32).tobytes()
-                self[word] = ids = array("i", vocabulary.word(word)).tobytes()
+                ids = array("i", vocabulary.stream(word)).tobytes()
+                if len(word) <= LONG:
+                    if len(self) >= REMEMBERED:
+                        self.clear()
+                    self[word] = ids
                 return ids
 
         if self.name not in _KNOWN:
