@@ -11,6 +11,7 @@ from tarmac.llm.mixing import mix_sources
 from tarmac.llm.neardup import near_duplicates
 from tarmac.llm.pages import main_text
 from tarmac.llm.pieces import Vocabulary, decoded, encode_texts, model_path
+from tarmac.llm.rendezvous import shard_records
 from tarmac.llm.secrets import findings, scan
 from tarmac.llm.shards import usable
 from tarmac.llm.substrings import remove_repeats
@@ -94,3 +95,9 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document by its id, among 24 equal ones and with one more."""
+    placed = shard_records(table(spark, root, "documents"), [1.0] * 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
