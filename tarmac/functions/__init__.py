@@ -8,23 +8,20 @@ from tarmac.functions.convert import (
     as_date,
     as_double,
     as_int,
-    to_integer_text,
     typed,
 )
 from tarmac.functions.clock import departure_text, flight_label
-from tarmac.functions.csvtext import csv_fields, csv_value, count_csv_fields
+from tarmac.functions.csvtext import csv_fields, csv_value
 from tarmac.functions.normal import normal_survival
 
 __all__ = [
     "as_date",
     "as_double",
     "as_int",
-    "to_integer_text",
     "typed",
     "departure_text",
     "flight_label",
     "csv_fields",
     "csv_value",
-    "count_csv_fields",
     "normal_survival",
 ]

@@ -15,7 +15,7 @@ DATE_FORMAT = "yyyy-MM-dd"
 # Decimal numbers, optionally signed, with an optional exponent; no NaN or Infinity.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Whole numbers, optionally written with a zero fraction such as '1857.0' or '1548.00'.
-INTEGER_PATTERN = r"^\s*[+-]?\d{1,10}(\.0*)?\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?\d+(\.0*)?\s*$"
 
 
 def as_double(c: Column) -> Column:
@@ -59,7 +59,3 @@ def typed(c: Column, source: T.DataType, target: T.DataType) -> Column:
         return c.cast("string")
     return c.try_cast(target)
 
-
-def to_integer_text(c: Column) -> Column:
-    """Integer text without leading zeros or decimals, as in ``'710'``."""
-    return c.cast("bigint").cast("string")

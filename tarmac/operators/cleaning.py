@@ -122,13 +122,13 @@ def monthly_carrier_report(raw: DataFrame) -> DataFrame:
     return months.withColumn("change", F.when(follows, F.col("avg_arr_delay") - F.lag("avg_arr_delay").over(by_month)))
 
 
-def cleaning_funnel(raw: DataFrame, by: str = "SourceFile") -> DataFrame:
-    """Per source file: rows read, rows completed, rows left after the null test.
+def cleaning_funnel(raw: DataFrame, *by: str) -> DataFrame:
+    """Per source file, named by the columns ``by`` (``SourceFile`` if none): rows read, rows completed, rows left after the null test.
 
     One aggregation with conditional counts, so the raw table is read once and
     the shuffle carries one partial row per file and task.
     """
-    return raw.groupBy(F.col(by).alias(by)).agg(
+    return raw.groupBy(*(by or ["SourceFile"])).agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(completed(raw)).alias("rows_completed"),
         F.count_if(_usable(raw)).alias("rows_clean"),

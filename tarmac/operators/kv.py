@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions import as_double
+from tarmac.operators.answers import ROUTES, WEEKDAYS
+
 WEEKDAY_TABLE = "weekday_delay"
 ROUTE_TABLE = "route_delay"
 ORIGIN_CARRIER_TABLE = "origin_carrier_delay"
@@ -48,3 +51,27 @@ def table_after(store_items: DataFrame, table: str, written_keys: DataFrame) ->
     rows = store_items.where(F.col("table_name") == table).join(written, "item_key", "left")
     return rows.select("item_key", F.col("item_value").try_cast("double").alias("avg_delay"),
                        F.coalesce("_w", F.lit(False)).alias("written"))
+
+
+def delay_items(answers: DataFrame) -> DataFrame:
+    """The items of the weekday and route tables, from the delay answers."""
+    weekdays = answers.where(F.col("answer") == WEEKDAYS)
+    routes = answers.where(F.col("answer") == ROUTES)
+    return _items(WEEKDAY_TABLE, F.col("entry"), "N", F.col("value"), "S", weekdays).unionByName(
+        _items(ROUTE_TABLE, F.concat_ws("-", "origin", "entry"), "S", F.col("value"), "N", routes))
+
+
+def compared_items(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """What each key needs so that the store holds ``items``: their columns, old_value, new_value and ``action``.
+
+    A key is new (``insert``), already has its value (``keep``), has another or none
+    that is a number (``update``), or has no result (``orphan``).  Keys match exactly.
+    Of several stored items with one key the latest counts.
+    """
+    keys = ["table_name", "item_key"]
+    held = stored.groupBy(*keys).agg(F.max(F.struct("updated_at", "item_value")).alias("_held"))
+    both = held.join(items, keys, "full")
+    both = both.withColumns({"old_value": as_double(F.col("_held.item_value")), "new_value": F.col("item_value").cast("double")})
+    action = (F.when(F.col("item_value").isNull(), "orphan").when(F.col("_held").isNull(), "insert")
+              .when(F.col("old_value") == F.col("new_value"), "keep").otherwise("update"))
+    return both.withColumn("action", action).drop("_held")

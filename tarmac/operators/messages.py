@@ -20,9 +20,12 @@ from tarmac.schema import CORE_COLUMNS, CORE_NAMES, WIRE_SCHEMA
 NULL_VALUE, BAD_JSON, MISSING_FIELD, BAD_VALUE = "null_value", "bad_json", "missing_field", "bad_value"
 
 
+# A name whose value does not begin with a quote.
+_NO_STRING = r'"\s*:\s*[^"\s]'
+
+
 def _field(name: str, dtype: T.DataType) -> Column:
-    found = F.try_variant_get("_json", f"$.message.{name}", "variant")
-    raw = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get("_json", f"$.message.{name}", "string"))
+    raw = F.col("_" + name)
     if isinstance(dtype, T.IntegerType):
         return as_int(raw)
     if isinstance(dtype, T.DoubleType):
@@ -32,43 +35,67 @@ def _field(name: str, dtype: T.DataType) -> Column:
     return F.nullif(raw, F.lit(""))
 
 
-def strict_json(text: Column) -> Column:
-    """``text`` as VARIANT under the key ``message``; null unless it is one JSON value in valid UTF-8.
+def _parsed(text: Column, kind: str) -> Column:
+    """The JSON object ``text``, its fields read as ``kind``, and behind it an object with its hash.
+
+    Spark's parser stops after the first value.  Read as an array with the hash at its
+    end, text behind the object adds elements, breaks the array or leaves another hash.
+    """
+    fields = ", ".join(f"{name} {kind}" for name in CORE_NAMES)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_mark":"'), F.xxhash64(text).cast("string"), F.lit('"}]')), f"array<struct<{fields}, _mark string>>",
+                       {"allowSingleQuotes": "false"})
+
+
+def with_fields(messages: DataFrame) -> DataFrame:
+    """Add the twelve fields of ``value_text`` as text (``_DayOfWeek`` and so on), and ``_object``.
 
-    Spark's parser stops after the first value.  Inside an object and inside an
-    array nothing may follow it, and only a single value fits both.
+    All are null unless the text is one JSON object in valid UTF-8.
+    A missing field is null, and one that is no string is empty.  Reading a number as
+    text would hide that, so messages that may hold one (or escape a name) are read with
+    their types.
+    The fields come from a one-row generator, so each message is parsed once.
     """
-    inside = F.try_parse_json(F.concat(F.lit('{"message":'), text, F.lit("}")))
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(F.is_valid_utf8(text) & alone, inside)
+    text = F.col("value_text")
+    plain = F.is_valid_utf8(text) & ~text.rlike(_NO_STRING) & ~text.contains("\\u")
+    parsed = messages.withColumn("_plain", F.when(plain, _parsed(text, "string")))
+    parsed = parsed.withColumn("_typed", F.when(F.is_valid_utf8(text) & F.col("_plain").isNull(), _parsed(text, "variant")))
+
+    def told(name: str) -> Column:
+        value = F.col("_typed")[0][name]
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).when(value.isNotNull(), "")
+
+    def whole(both: str) -> Column:
+        return (F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull() & (F.get(both, F.lit(1))["_mark"] == F.xxhash64(text).cast("string"))
 
+    found = F.lit(True).alias("_object")
+    fields = F.when(whole("_plain"), F.struct(found, *(F.col("_plain")[0][n].alias("_" + n) for n in CORE_NAMES))).when(
+        whole("_typed"), F.struct(found, *(told(n).alias("_" + n) for n in CORE_NAMES)))
+    return parsed.select(*messages.columns, F.inline(F.array(fields)))
 
-def decode_with_reason(topic: DataFrame) -> DataFrame:
+
+def decode_with_reason(topic: DataFrame, *keep: str) -> DataFrame:
     """Every message with its typed fields and ``reason`` (null when accepted).
 
-    Keeps topic_partition, topic_offset, the value as text and the 12 fields.
+    Keeps topic_partition, topic_offset, the value as text, the 12 fields and the columns in ``keep``.
     The message is parsed once; the typed fields are produced by a one-row
     generator, so filters on the outcome are applied to the produced fields
     instead of being pushed down into copies of the parse.
     """
     text = F.col("value").cast("string")
-    parsed = topic.select("topic_partition", "topic_offset", text.alias("value_text"),
-                          strict_json(text).alias("_json"))
-    parsed = parsed.withColumn("_keys", F.when(F.col("_json").isNotNull(), F.json_object_keys("value_text")))
-    fields = F.struct(F.col("_keys").alias("_keys"),
-                      *[_field(name, dtype).alias(name) for name, dtype in CORE_COLUMNS])
-    typed = parsed.select("topic_partition", "topic_offset", "value_text",
-                          F.inline(F.array(fields)))
-    missing = F.size(F.array_except(F.array(*[F.lit(n) for n in CORE_NAMES]), F.col("_keys"))) > 0
+    parsed = with_fields(topic.select("topic_partition", "topic_offset", *keep, text.alias("value_text")))
+    absent = F.lit(False)
+    for name in CORE_NAMES:
+        absent = absent | F.col("_" + name).isNull()
+    fields = F.struct(F.col("_object").isNull().alias("_bad"), absent.alias("_absent"), *[_field(name, dtype).alias(name) for name, dtype in CORE_COLUMNS])
+    typed = parsed.select("topic_partition", "topic_offset", *keep, "value_text", F.inline(F.array(fields)))
     any_bad = F.lit(False)
     for name in CORE_NAMES:
         any_bad = any_bad | F.col(name).isNull()
     reason = (F.when(F.col("value_text").isNull(), F.lit(NULL_VALUE))
-              .when(F.col("_keys").isNull(), F.lit(BAD_JSON))
-              .when(missing, F.lit(MISSING_FIELD))
+              .when(F.col("_bad"), F.lit(BAD_JSON))
+              .when(F.col("_absent"), F.lit(MISSING_FIELD))
               .when(any_bad, F.lit(BAD_VALUE)))
-    return typed.select("topic_partition", "topic_offset", "value_text", *CORE_NAMES,
+    return typed.select("topic_partition", "topic_offset", *keep, "value_text", *CORE_NAMES,
                         reason.alias("reason"))
 
 
@@ -163,3 +190,45 @@ def next_positions(consumed: DataFrame, group: str) -> DataFrame:
         (F.max("topic_offset") + 1).alias("committed_offset")
     ).select(F.lit(group).alias("consumer_group"), "topic_partition", "committed_offset",
              F.current_timestamp().alias("committed_at"))
+
+
+def group_starts(partitions: DataFrame, committed: DataFrame) -> DataFrame:
+    """Where every consumer group resumes each of ``partitions`` (topic_partition).
+
+    Returns (consumer_group, topic_partition, start_offset); the start is null, which
+    means the first message, if the group has no position there.  The names of the
+    groups pass through the driver.
+    """
+    groups = [r.consumer_group for r in committed.select("consumer_group").distinct().collect()]
+    named = F.array(*map(F.lit, groups)).cast("array<string>")
+    known = committed.groupBy("consumer_group", "topic_partition").agg(F.min("committed_offset").alias("start_offset"))
+    return partitions.select(F.explode(named).alias("consumer_group"), "topic_partition").join(known, ["consumer_group", "topic_partition"], "left")
+
+
+def first_starts(starts: DataFrame) -> DataFrame:
+    """Per partition the earliest start of all groups; null if one begins at the first message."""
+    known = F.count("start_offset") == F.count(F.lit(1))
+    return starts.groupBy("topic_partition").agg(F.when(known, F.min("start_offset")).alias("_first"))
+
+
+def read_counts(starts: DataFrame, decoded: DataFrame) -> DataFrame:
+    """What each group reads of the ``decoded`` messages, and its position after them.
+
+    Adds accepted, rejected and next_offset to ``starts`` and fills in missing starts.
+    The starts of all groups cut a partition into stretches.  Messages are counted per
+    stretch, and a group's counts are the sum of those behind its start, so messages
+    are not multiplied by the groups that read them.
+    """
+    def stretch(offset: str) -> Column:
+        return F.size(F.filter("_cuts", lambda cut: cut <= F.coalesce(F.col(offset), F.lit(-1))))
+
+    cuts = checked_broadcast(starts.groupBy("topic_partition").agg(F.collect_set("start_offset").alias("_cuts")))
+    counted = decoded.join(cuts, "topic_partition").groupBy("topic_partition", stretch("topic_offset").alias("_stretch")).agg(
+        F.count_if(F.col("reason").isNull()).alias("accepted"), F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.min("topic_offset").alias("_low"), F.max("topic_offset").alias("_high"))
+    begun = starts.join(cuts, "topic_partition").withColumn("_from", stretch("start_offset"))
+    behind = (begun["topic_partition"] == counted["topic_partition"]) & (counted["_stretch"] >= begun["_from"])
+    read = begun.join(counted, behind, "left").groupBy("consumer_group", begun["topic_partition"], "start_offset").agg(
+        F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    return read.select("consumer_group", "topic_partition", F.coalesce("start_offset", "_low").alias("start_offset"), "accepted", "rejected",
+                       F.coalesce(F.col("_high") + 1, "start_offset").alias("next_offset"))

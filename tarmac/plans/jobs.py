@@ -13,18 +13,23 @@ from __future__ import annotations
 import argparse
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import answers as an
 from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
+from tarmac.operators import itineraries as it
 from tarmac.operators import kv
 from tarmac.operators import messages as msg
+from tarmac.operators.joins import checked_broadcast
 from tarmac.schema import CORE_NAMES, RAW_SCHEMA
 from tarmac.session import cut_lineage, stored_copy
 from tarmac.sources import archives, csv_text
-from tarmac.sources.stores import DynamoItemWriter, KeyValueStore, OffsetStore
+from tarmac.sources.stores import DynamoStore, DynamoTable, KeyValueStore, OffsetStore, send_all
+from tarmac.sources.tables import read_flights, write_flights
 from tarmac.sources.topic import FolderTopic, KafkaTopic
 
 
@@ -88,7 +93,7 @@ def clean_monthly_files_job(spark: SparkSession, raw_folder: str, output_path: s
     cleaned = cl.clean_flights(records, keep=("file_path",))
     cleaned.write.mode("overwrite").parquet(f"{output_path}/flights")
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
-    funnel = cl.cleaning_funnel(records, by="file_path")
+    funnel = cl.cleaning_funnel(records, "file_path")
     funnel.write.mode("overwrite").parquet(f"{output_path}/funnel")
     return spark.read.parquet(f"{output_path}/funnel")
 
@@ -156,6 +161,83 @@ def export_route_delays(spark: SparkSession, flights: DataFrame, store: KeyValue
     return kv.table_after(store.read(spark), kv.ROUTE_TABLE, items)
 
 
+def sync_delays(spark: SparkSession, flights: DataFrame, store: KeyValueStore | DynamoStore) -> DataFrame:
+    """Bring the store's weekday and route tables up to date, sending only what changed.
+
+    Returns what was done for each key: (table_name, item_key, action, old_value,
+    new_value).  Items that the store does not accept are sent again.  If the store
+    cannot be read, nothing is sent.  Items without a result stay, as do other tables.
+    """
+    mine = F.col("table_name").isin(kv.WEEKDAY_TABLE, kv.ROUTE_TABLE)
+    stored = cut_lineage(store.read(spark, required=True).where(mine))
+    items = kv.delay_items(an.delay_answers(cut_lineage(an.flight_totals(flights))))
+    log = cut_lineage(kv.compared_items(stored, items))
+    changed = log.where(F.col("action").isin("insert", "update")).select(items.columns)
+    if not changed.isEmpty():
+        send_all(store, changed)
+    return log.select("table_name", "item_key", "action", "old_value", "new_value")
+
+
+def answer_from_archives(spark: SparkSession, blobs: DataFrame, output_path: str, trip_year: int = 2008) -> DataFrame:
+    """From ZIP archives of monthly files to every delay ranking and the airports' popularity.
+
+    ``blobs`` has one row per archive (path, content).  Writes below ``output_path``,
+    replacing what an earlier run left there: ``flights`` (clean, by year), ``rejects``
+    (torn lines with archive, member and line number), ``funnel`` (rows read, completed
+    and kept per monthly file), ``trips`` (the best two-leg trips of ``trip_year``) and
+    ``answers``, which is returned: (answer, origin, entry, value, rank).
+
+    Archives are parsed once, and all rankings come from one pass over the flights.
+    """
+    parsed = stored_copy(archives.parsed_archives(blobs), "parsed")
+    records, rejects = csv_text.split_rejects(parsed, archives.MEMBER_KEYS)
+    rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
+    cl.cleaning_funnel(records, *archives.MEMBER_KEYS).write.mode("overwrite").parquet(f"{output_path}/funnel")
+    write_flights(cl.clean_flights(records), f"{output_path}/flights")
+    flights = read_flights(spark, f"{output_path}/flights")
+    it.itineraries(flights, trip_year).write.mode("overwrite").parquet(f"{output_path}/trips")
+    answers = an.ranked_answers(an.delay_answers(an.flight_totals(flights)))
+    answers.write.mode("overwrite").parquet(f"{output_path}/answers")
+    return spark.read.schema(answers.schema).parquet(f"{output_path}/answers")
+
+
+def catch_up_consumers(spark: SparkSession, topic, offsets: OffsetStore, landed_path: str) -> DataFrame:
+    """Let every consumer group read ``topic`` from its committed positions to the end, and commit where it stopped.
+
+    Returns one row per group and partition: (consumer_group, topic_partition,
+    start_offset, accepted, rejected, next_offset).  A group without a position starts
+    at the partition's first message.  If the positions cannot be read, nothing is done.
+
+    Each message is decoded once, however many groups read it, and stored below
+    ``landed_path``: ``messages`` with the reason of rejected ones, and ``reads`` with the
+    rows returned, which tell the groups' parts (see :func:`messages_of`).  Positions
+    are committed after that.
+    """
+    committed = cut_lineage(offsets.read(spark, required=True))
+    starts = cut_lineage(msg.group_starts(topic.partition_ids(spark), committed))
+    first = cut_lineage(msg.first_starts(starts))
+    begin = {r.topic_partition: r._first for r in first.where("_first IS NOT NULL").collect()}
+    unread = topic.read(spark, begin).join(checked_broadcast(first), "topic_partition").where("_first IS NULL OR topic_offset >= _first")
+    run = f"run={uuid.uuid4().hex}"
+    msg.decode_with_reason(unread).write.parquet(f"{landed_path}/messages/{run}")
+    msg.read_counts(starts, spark.read.parquet(f"{landed_path}/messages/{run}")).write.parquet(f"{landed_path}/reads/{run}")
+    done = spark.read.parquet(f"{landed_path}/reads/{run}")
+    offsets.commit(spark, done.select("consumer_group", "topic_partition", F.col("next_offset").alias("committed_offset"), F.current_timestamp().alias("committed_at")))
+    return done
+
+
+def messages_of(spark: SparkSession, landed_path: str, group: str) -> DataFrame:
+    """The messages that ``group`` read in all runs of :func:`catch_up_consumers`, with the reason of rejected ones.
+
+    A run that stopped before it committed was repeated from the same start; of such
+    runs the one that read furthest counts.
+    """
+    reads = spark.read.parquet(f"{landed_path}/reads").where(F.col("consumer_group") == group)
+    kept = reads.groupBy("topic_partition", "start_offset").agg(F.max(F.struct("next_offset", "run")).alias("_read")).select("topic_partition", "start_offset", "_read.*")
+    messages = spark.read.parquet(f"{landed_path}/messages").join(checked_broadcast(kept), ["run", "topic_partition"])
+    return messages.where("topic_offset >= start_offset AND topic_offset < next_offset").drop("run", "start_offset", "next_offset")
+
+
 def _topic_of(spec: str):
     """``kafka://host:port,host:port/topic``, with ``/partitions`` to resume at
     committed positions, or a folder of topic files."""
@@ -165,10 +247,14 @@ def _topic_of(spec: str):
     return FolderTopic(spec)
 
 
-def _remote_store(spec: str) -> DynamoItemWriter:
-    """``dynamodb://table/key attribute/value attribute``."""
-    table, key, value = spec[len("dynamodb://"):].split("/")
-    return DynamoItemWriter(table, key, value)
+def _store_of(spec: str, *names: str) -> KeyValueStore | DynamoStore:
+    """A folder, or ``dynamodb://`` and for each of the tables ``names`` its table/key attribute/value attribute."""
+    if not spec.startswith("dynamodb://"):
+        return KeyValueStore(spec)
+    parts = spec[len("dynamodb://"):].split("/")
+    if len(parts) != 3 * len(names):
+        raise ValueError(f"{spec} must name a table, its key and its value for each of {', '.join(names)}")
+    return DynamoStore({name: DynamoTable(*parts[3 * i : 3 * i + 3]) for i, name in enumerate(names)})
 
 
 def _stream_boards() -> dict:
@@ -184,21 +270,22 @@ def _stream_boards() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     from tarmac.session import build_session, checkpoint_root
-    from tarmac.sources.tables import read_flights
     from tarmac.streaming import jobs as sj
 
     boards = _stream_boards()
     parser = argparse.ArgumentParser(prog="python -m tarmac.plans.jobs")
     parser.add_argument("job", choices=[
         "clean", "clean-extended", "clean-files", "archives", "worst-carriers", "weekdays",
-        "publish", "decode", "consume", "kv-weekdays", "kv-routes", "ingest-stream", *boards])
+        "publish", "decode", "consume", "catch-up", "kv-weekdays", "kv-routes", "kv-sync", "answers", "live-boards", "ingest-stream",
+        *boards])
     parser.add_argument("input", help="input table, folder or topic (folder or kafka://servers/topic)")
     parser.add_argument("output", help="output folder, report, topic, offset store, key-value store (folder or "
                                        "dynamodb://table/key/value), or a stream's work folder")
+    parser.add_argument("--landed", help="folder for the messages that 'catch-up' decodes")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--group", default="store_writer", help="consumer group for 'consume'")
     parser.add_argument("--topic", help="topic to read for 'consume'")
-    parser.add_argument("--checkpoint", help="checkpoint folder for 'ingest-stream'")
+    parser.add_argument("--checkpoint", help="checkpoint folder for 'ingest-stream' and 'live-boards'")
     parser.add_argument("--codes", default="", help="origins (AAA,BBB) or routes (AAA-BBB,BBB-AAA) that a stream job lists")
     args = parser.parse_args(argv)
     kind = boards.get(args.job, (None, None))[1]
@@ -228,14 +315,19 @@ def main(argv: list[str] | None = None) -> None:
         codes = args.codes.split(",")
         listed = {kind: [tuple(c.split("-")) for c in codes] if kind == "routes" else codes} if kind else {}
         boards[args.job][0](spark, _topic_of(args.input), args.output, **listed).show(truncate=False)
-    elif args.job in ("kv-weekdays", "kv-routes") and args.output.startswith("dynamodb://"):
-        flights = read_flights(spark, args.input, args.format)
-        items = (kv.weekday_items(dl.weekday_ranking(flights)) if args.job == "kv-weekdays"
-                 else kv.route_items(dl.route_arrival_delay(flights)))
-        _remote_store(args.output).write(items)
-    elif args.job in ("kv-weekdays", "kv-routes"):
-        export = export_weekday_delays if args.job == "kv-weekdays" else export_route_delays
-        export(spark, read_flights(spark, args.input, args.format), KeyValueStore(args.output)).show()
+    elif args.job == "kv-weekdays":
+        export_weekday_delays(spark, read_flights(spark, args.input, args.format), _store_of(args.output, kv.WEEKDAY_TABLE)).show()
+    elif args.job == "kv-routes":
+        export_route_delays(spark, read_flights(spark, args.input, args.format), _store_of(args.output, kv.ROUTE_TABLE)).show()
+    elif args.job == "kv-sync":
+        log = sync_delays(spark, read_flights(spark, args.input, args.format), _store_of(args.output, kv.WEEKDAY_TABLE, kv.ROUTE_TABLE))
+        log.groupBy("table_name", "action").count().show()
+    elif args.job == "live-boards":
+        sj.live_boards(spark, _topic_of(args.input), args.output, args.checkpoint or f"{args.output}/checkpoints")
+    elif args.job == "answers":
+        answer_from_archives(spark, archives.read_archive_folder(spark, args.input), args.output).show(truncate=False)
+    elif args.job == "catch-up":
+        catch_up_consumers(spark, _topic_of(args.topic or args.input), OffsetStore(args.output), args.landed or f"{args.output}/landed").show(1000, truncate=False)
     else:
         checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/ingest-{os.path.basename(args.output)}"
         landed = sj.stream_ingest_messages(spark, _topic_of(args.input), args.output, checkpoint)

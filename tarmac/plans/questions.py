@@ -26,12 +26,7 @@ from tarmac.sources.tables import read_table, table_path
 from tarmac.sources.topic import FolderTopic
 from tarmac.streaming import jobs as sj
 
-# Default origins and routes of the listed-origin and listed-route questions.
-# The questions also list the busiest ones of the data, so that the answer is
-# not empty when the default codes are absent.
-DEFAULT_ORIGINS = ["CMI", "BWI", "MIA", "LAX", "IAH", "SFO"]
-DEFAULT_ROUTES = [("CMI", "ORD"), ("IND", "CMH"), ("DFW", "IAH"),
-                  ("LAX", "SFO"), ("JFK", "LAX"), ("ATL", "PHX")]
+# The listed-origin and listed-route questions list this many of the busiest ones.
 LISTED = 6
 
 
@@ -123,24 +118,22 @@ def top_destinations_by_origin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_carriers_listed_origins(spark: SparkSession, root: str) -> DataFrame:
-    """The best-ten carriers of the listed origins (six defaults and the six
-    busiest)."""
+    """The best-ten carriers of the six busiest origins."""
     f = flights(spark, root)
-    return dl.top_carriers_listed_origins(f, DEFAULT_ORIGINS + busiest_origins(f), 10)
+    return dl.top_carriers_listed_origins(f, busiest_origins(f), 10)
 
 
 def top_destinations_listed_origins(spark: SparkSession, root: str) -> DataFrame:
-    """The best-ten destinations of the listed origins (six defaults and the six
-    busiest)."""
+    """The best-ten destinations of the six busiest origins."""
     f = flights(spark, root)
-    return dl.top_destinations_listed_origins(f, DEFAULT_ORIGINS + busiest_origins(f), 10)
+    return dl.top_destinations_listed_origins(f, busiest_origins(f), 10)
 
 
 def selected_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Mean arrival delay of the listed routes that were flown (six defaults, the six
-    busiest and their reverses)."""
+    """Mean arrival delay of the listed routes that were flown: the six busiest and
+    their reverses."""
     f = flights(spark, root)
-    return dl.selected_routes(spark, f, DEFAULT_ROUTES + busiest_routes(f))
+    return dl.selected_routes(spark, f, busiest_routes(f))
 
 
 def route_count(spark: SparkSession, root: str) -> DataFrame:
@@ -256,8 +249,8 @@ def fit_power_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_power_function_free_loc(spark: SparkSession, root: str) -> DataFrame:
-    """Power-function fit of airport popularity with the location chosen by profile
-    likelihood."""
+    """Power-function fit of airport popularity with the location that brings it
+    closest to the data."""
     return ds.fit_power_function_free_loc_of_counts(_popularity_counts(spark, root))
 
 
@@ -329,10 +322,7 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     return archives.archive_records(read_table(spark, root, "archive_blobs"))
 
 
-# Default origins and routes of the streaming questions; the questions add
-# the busiest ones of the topic, for the same reason as above.
-STREAM_ORIGINS = ["SRQ", "CMH", "JFK", "SEA", "BOS"]
-STREAM_ROUTES = [("LGA", "BOS"), ("BOS", "LGA"), ("OKC", "DFW"), ("MSP", "ATL")]
+# As above, for the streaming questions.
 STREAM_LISTED = 5
 
 
@@ -400,15 +390,33 @@ def kv_route_export(spark: SparkSession, root: str) -> DataFrame:
     return jobs.export_route_delays(spark, flights(spark, root), _store(spark, root))
 
 
+def sync_remote_store(spark: SparkSession, root: str) -> DataFrame:
+    """Brings a copy of the stored key-value store up to date with the mean delays of weekdays
+    and routes; returns what was done for each key."""
+    return jobs.sync_delays(spark, flights(spark, root), _store(spark, root))
+
+
+def catch_up_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """Lets every consumer group read the topic from its committed positions to the end;
+    returns what each read in each partition and where it stopped."""
+    offsets = OffsetStore(scratch_folder(spark, "offsets"))
+    offsets.load(spark, read_table(spark, root, "topic_offsets"))
+    return jobs.catch_up_consumers(spark, _topic(root), offsets, scratch_folder(spark, "landed"))
+
+
+def answers_from_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every delay ranking and the airports' popularity, computed from the ZIP archives."""
+    return jobs.answer_from_archives(spark, read_table(spark, root, "archive_blobs"), scratch_folder(spark, "answers"))
+
+
 def _stream_origins(spark: SparkSession, root: str) -> list[str]:
-    """The default streaming origins and the busiest origins of the topic."""
-    return STREAM_ORIGINS + busiest_origins(_accepted(spark, root), STREAM_LISTED)
+    """The busiest origins of the topic."""
+    return busiest_origins(_accepted(spark, root), STREAM_LISTED)
 
 
 def _stream_routes(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """The default streaming routes and the busiest routes of the topic with their
-    reverses."""
-    return STREAM_ROUTES + busiest_routes(_accepted(spark, root), STREAM_LISTED)
+    """The busiest routes of the topic with their reverses."""
+    return busiest_routes(_accepted(spark, root), STREAM_LISTED)
 
 
 def stream_best_carriers(spark: SparkSession, root: str) -> DataFrame:
@@ -422,8 +430,8 @@ def stream_weekday_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_top_carriers(spark: SparkSession, root: str) -> DataFrame:
-    """Running best ten carriers by mean departure delay at the listed origins (the
-    five defaults and the five busiest)."""
+    """Running best ten carriers by mean departure delay at the five busiest
+    origins."""
     return sj.stream_top_carriers(spark, _topic(root), scratch_folder(spark, "top-carriers"),
                                   _stream_origins(spark, root), 10)
 
@@ -435,8 +443,8 @@ def stream_top_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_route_delay(spark: SparkSession, root: str) -> DataFrame:
-    """Running mean arrival delay of the listed routes (four defaults, the five busiest
-    and their reverses)."""
+    """Running mean arrival delay of the five busiest routes and their
+    reverses."""
     return sj.stream_route_delay(spark, _topic(root), scratch_folder(spark, "route-delay"),
                                  _stream_routes(spark, root))
 
@@ -490,3 +498,13 @@ def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_folder(spark, "ingest")
     return sj.stream_ingest_messages(spark, _topic(root), f"{work}/flights", f"{work}/checkpoints",
                                      f"{work}/rejects")
+
+
+def live_boards(spark: SparkSession, root: str) -> DataFrame:
+    """All delay boards as they stood after each day on which messages arrived."""
+    work = scratch_folder(spark, "boards")
+
+    def run(topic: FolderTopic) -> DataFrame:
+        return sj.live_boards(spark, topic, f"{work}/output", f"{work}/checkpoints", 10)
+
+    return sj.replay_by_day(spark, _topic(root), f"{work}/topic", run)

@@ -12,8 +12,6 @@ WITH flights AS (
     AND CRSArrTime IS NOT NULL AND ArrTime IS NOT NULL AND ArrDelay IS NOT NULL
 ),
 listed AS (
-  SELECT Origin FROM (VALUES ('CMI'), ('BWI'), ('MIA'), ('LAX'), ('IAH'), ('SFO')) v(Origin)
-  UNION
   SELECT Origin FROM (
     SELECT Origin, count(*) AS n FROM flights GROUP BY Origin ORDER BY n DESC, Origin LIMIT 6
   ) b

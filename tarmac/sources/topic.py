@@ -57,6 +57,10 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", limit_per_trigger)
         return reader.parquet(folder).select(*TOPIC_COLUMNS)
 
+    def partition_ids(self, spark: SparkSession) -> DataFrame:
+        """The partitions that have messages (topic_partition)."""
+        return self.read(spark).select("topic_partition").distinct()
+
     def append(self, spark: SparkSession, values: DataFrame) -> None:
         """Append messages (a ``value`` column) as new records.
 
@@ -120,6 +124,12 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", limit_per_trigger)
         return self._rename(reader.load())
 
+    def partition_ids(self, spark: SparkSession) -> DataFrame:
+        """The topic's partitions (topic_partition); without their number, those found by reading all messages."""
+        if self.partitions:
+            return spark.range(self.partitions).select(F.col("id").cast("int").alias("topic_partition"))
+        return self.read(spark).select("topic_partition").distinct()
+
     def append(self, spark: SparkSession, values: DataFrame) -> None:
         """Send each row as one unkeyed message."""
         (values.select(F.col("value").cast("binary").alias("value"))

@@ -21,22 +21,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators import airports as ap
+from tarmac.operators import answers as an
 from tarmac.operators import delays as dl
 from tarmac.operators import itineraries as it
 from tarmac.operators import kv
+from tarmac.operators.messages import decode_with_reason
 from tarmac.operators.ordering import top_k_positioned, with_position
 from tarmac.schema import CORE_NAMES, CORE_SCHEMA, TOPIC_SCHEMA
 from tarmac.session import cut_lineage
 from tarmac.sources.stores import KeyValueStore
 from tarmac.sources.tables import read_if_there
+from tarmac.sources.topic import FolderTopic
 from tarmac.streaming.runner import (
     complete_mode_writer,
     decoded_stream,
     ensure_result,
     quarantine_writer,
+    rejected,
     run_available,
 )
 
+_DAY = 86_400_000_000
+
 
 def _running(spark: SparkSession, topic, work: str,
              grouped: Callable[[DataFrame], DataFrame],
@@ -159,8 +165,7 @@ def stream_kv_origin_carrier(spark: SparkSession, topic, work: str, store: KeyVa
         changed = items.join(stored.select("item_key", F.col("item_value").alias("_old")),
                              "item_key", "left").where(
             F.col("_old").isNull() | (F.col("_old") != F.col("item_value"))).drop("_old")
-        evicted = (stored.where(listed).join(items.select("item_key"), "item_key", "left_anti")
-                   .select("table_name", "item_key"))
+        evicted = stored.where(listed).join(items.select("item_key"), "item_key", "left_anti")
         store.apply(spark, changed, evicted)
 
     run_available([
@@ -302,3 +307,64 @@ def stream_ingest_messages(spark: SparkSession, topic, table_path: str, checkpoi
     kinds = {f.name: f.dataType for f in TOPIC_SCHEMA.fields}
     schema = T.StructType([*(T.StructField(n, kinds[n]) for n in ("topic_partition", "topic_offset")), *CORE_SCHEMA.fields])
     return spark.read.schema(schema).parquet(table_path).select(schema.names)
+
+
+BOARDS_SCHEMA = "ingest_date date, board string, origin string, position int, entry string, avg_delay double"
+
+
+def live_boards(spark: SparkSession, topic, output: str, checkpoint: str, k: int = 10, printed: int = 50,
+                limit_per_trigger: int | None = None) -> DataFrame:
+    """Keep all delay boards over the flight topic and log every board after each micro-batch.
+
+    The boards are those of :func:`tarmac.operators.answers.delay_boards`, over every
+    accepted message so far, however late it came.  Each micro-batch writes its boards
+    to ``<output>/boards/batch=<id>`` with the last day (UTC) on which a message arrived,
+    and prints the first ``printed`` rows with whole cells.  Rejected messages go to
+    ``<output>/rejects`` with their reason.  Returns :func:`logged_boards`.
+
+    One running aggregate serves all boards; its state is a row per route, carrier and
+    weekday.  A run reads all messages there are and stops.  The next one goes on from
+    ``checkpoint``, and a repeated micro-batch replaces its own boards.
+    """
+    decoded = decode_with_reason(topic.read_stream(spark, limit_per_trigger), "ingest_time")
+    # Rejected messages count under empty keys, for the day they arrived.
+    fields = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in (*an.TOTAL_KEYS, "ArrDelay", "DepDelay")]
+    totals = an.flight_totals(decoded.select("ingest_time", *fields), F.max("ingest_time").alias("last"))
+    log = f"{output}/boards"
+    ensure_result(spark, f"{log}/batch=-1", spark.createDataFrame([], BOARDS_SCHEMA))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        seen = cut_lineage(batch)
+        day = seen.agg(F.date_from_unix_date(F.floor(F.unix_micros(F.max("last")) / _DAY).cast("int"))).first()[0]
+        boards = an.delay_boards(an.delay_answers(seen.where("UniqueCarrier IS NOT NULL")), k)
+        boards.select(F.lit(day).cast("date").alias("ingest_date"), "*").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        spark.read.parquet(f"{log}/batch={batch_id}").orderBy("origin", "board", "position").show(printed, truncate=False)
+
+    run_available([
+        quarantine_writer(rejected(decoded), f"{output}/rejects", f"{checkpoint}/rejects"),
+        totals.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/boards"),
+    ])
+    return logged_boards(spark, output)
+
+
+def logged_boards(spark: SparkSession, output: str) -> DataFrame:
+    """The boards as they stood at the end of each day: those of the day's last micro-batch."""
+    log = spark.read.schema(f"{BOARDS_SCHEMA}, batch bigint").parquet(f"{output}/boards")
+    last = log.groupBy("ingest_date").agg(F.max("batch").alias("batch"))
+    return log.join(F.broadcast(last), ["ingest_date", "batch"]).drop("batch")
+
+
+def replay_by_day(spark: SparkSession, topic, folder: str, run: Callable[[FolderTopic], DataFrame]) -> DataFrame | None:
+    """Copy a stored topic to ``folder`` one day (UTC) of arrival after another, and ``run`` a job after each.
+
+    Shows how a job would have gone had it run daily.  Returns the last run's result,
+    or None for a topic without messages.
+    """
+    messages = topic.read(spark)
+    days = messages.select(F.floor(F.unix_micros("ingest_time") / _DAY).alias("day")).distinct().orderBy("day").collect()
+    replayed, result = FolderTopic(folder), None
+    for (day,) in days:
+        begin, end = (F.timestamp_micros(F.lit(d * _DAY)) for d in (day, day + 1))
+        messages.where((F.col("ingest_time") >= begin) & (F.col("ingest_time") < end)).write.mode("append").parquet(folder)
+        result = run(replayed)
+    return result

@@ -18,9 +18,12 @@ def decoded_stream(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     decoded = decode_with_reason(messages)
     accepted = decoded.where(F.col("reason").isNull()).select("topic_partition", "topic_offset",
                                                               *CORE_NAMES)
-    rejects = decoded.where(F.col("reason").isNotNull()).select(
-        "topic_partition", "topic_offset", F.col("value_text").alias("value"), "reason")
-    return accepted, rejects
+    return accepted, rejected(decoded)
+
+
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The rejected ones of decoded messages, with their text and reason."""
+    return decoded.where(F.col("reason").isNotNull()).select("topic_partition", "topic_offset", F.col("value_text").alias("value"), "reason")
 
 
 def quarantine_writer(rejects: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -68,12 +71,6 @@ def complete_mode_writer(aggregate: DataFrame, finish: Callable[[DataFrame], Dat
             .option("checkpointLocation", checkpoint))
 
 
-def console_writer(result: DataFrame, complete: bool = True) -> DataStreamWriter:
-    """Print the result on every trigger, cells untruncated."""
-    return (result.writeStream.format("console").option("truncate", "false")
-            .outputMode("complete" if complete else "append"))
-
-
 def foreach_writer(result: DataFrame, callback: Callable[[object], None], checkpoint: str,
                    complete: bool = True) -> DataStreamWriter:
     """Call ``callback(row)`` on the executors for every output row of each

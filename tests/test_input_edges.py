@@ -37,7 +37,7 @@ def test_unreadable_store_is_not_taken_for_an_empty_one(spark, tmp_path):
     item = spark.sql("SELECT 't' table_name, 'k' item_key, 'S' key_type, '1' item_value, 'N' value_type, current_timestamp() updated_at")
     store = KeyValueStore(path)
     store.load(spark, item)
-    bad = os.path.join(path, "version=1", "part-99999-broken.parquet")
+    bad = os.path.join(path, "versions", "part-99999-broken.parquet")
     with open(bad, "wb") as f:
         f.write(b"not a table")
     with pytest.raises(Exception):
@@ -47,6 +47,18 @@ def test_unreadable_store_is_not_taken_for_an_empty_one(spark, tmp_path):
     assert store.read(spark).schema.names == STORE_SCHEMA.names
 
 
+def test_half_a_write_leaves_the_store_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "store")
+    items = spark.range(20).selectExpr("'t' table_name", "string(id) item_key", "'S' key_type", "'1' item_value", "'N' value_type", "current_timestamp() updated_at")
+    store = KeyValueStore(path)
+    store.load(spark, items)
+    # What a run leaves that is stopped while it writes the next state.
+    items.limit(3).write.parquet(os.path.join(path, "states", "stopped"))
+    assert store.read(spark).count() == 20
+    store.apply(spark, items.limit(1).withColumn("item_key", F.lit("new")))
+    assert store.read(spark).count() == 21
+
+
 @pytest.mark.parametrize("line, fields", [
     ('1,"' + "long, " * 20000 + '",3', 3),
     ('1,2,"Qua, X', 3),

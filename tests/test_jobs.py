@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import glob
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from tarmac.operators import delays as dl
 from tarmac.operators import messages as msg
 from tarmac.plans import jobs, questions
-from tarmac.sources.stores import DynamoItemWriter
 from tarmac.sources.tables import read_table, table_path
 
 
@@ -96,38 +94,3 @@ def test_stream_jobs_on_the_command_line(spark, odd, tmp_path, capfd):
     assert spark.read.parquet(str(tmp_path / "weekdays/result")).count() == flights.select("DayOfWeek").distinct().count()
     with pytest.raises(SystemExit):
         jobs.main(["stream-routes", topic, str(tmp_path / "routes")])
-
-
-def test_items_reach_a_remote_store(spark, tmp_path):
-    folder = str(tmp_path)
-
-    def connect(name, region):
-        """A stand-in for the remote table: a batch is a file with one line for each request."""
-        class Batch:
-            def batch_writer(self):
-                return self
-
-            def __enter__(self):
-                self.file = open(f"{folder}/{name}-{uuid.uuid4().hex}", "w")
-                return self
-
-            def __exit__(self, *error):
-                self.file.close()
-
-            def put_item(self, Item):
-                self.file.write(f"put {Item['day']} {Item['delay']}\n")
-
-            def delete_item(self, Key):
-                self.file.write(f"delete {Key['day']}\n")
-
-        return Batch()
-
-    items = spark.createDataFrame([("1", "N", "2.5", "S"), ("2", "N", "-1.0", "S")], "item_key string, key_type string, item_value string, value_type string")
-    DynamoItemWriter("delays", "day", "delay", connect=connect).write(items, items.where("item_key = '2'"))
-    lines = [line for path in tmp_path.glob("delays-*") for line in path.read_text().splitlines()]
-    assert sorted(lines) == ["delete 2", "put 1 2.5", "put 2 -1.0"]
-
-
-def test_remote_store_address():
-    writer = jobs._remote_store("dynamodb://delays/day/delay")
-    assert (writer.table_name, writer.key_name, writer.value_name) == ("delays", "day", "delay")

@@ -26,7 +26,7 @@ def _convert(name, v):
     if not isinstance(v, str) or v == "":
         return None
     if name in INTS:
-        return int(float(v)) if re.fullmatch(r"\s*[+-]?\d{1,10}(\.0*)?\s*", v) else None
+        return int(float(v)) if re.fullmatch(r"\s*[+-]?\d+(\.0*)?\s*", v) else None
     if name in FLOATS:
         return float(v) if re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", v) else None
     if name == "FlightDate":
@@ -187,3 +187,26 @@ def test_store_keeps_other_tables(spark, sf001, tmp_path):
     assert after.count() == items.count()
     assert after.where("table_name <> 'route_delay'").exceptAll(items.where("table_name <> 'route_delay'")).count() == 0
     assert after.where("item_value = '1.5'").count() == 3
+
+
+def test_repeated_extra_fields_and_long_numbers(spark):
+    fields = {"DayOfWeek": "1", "FlightDate": "2008-01-07", "UniqueCarrier": "AA", "FlightNum": "7", "Origin": "AAA", "Dest": "BBB", "CRSDepTime": "00000000710",
+              "DepTime": "712.0", "DepDelay": "2.0", "CRSArrTime": "900", "ArrTime": "905.0", "ArrDelay": "5.0"}
+    text = json.dumps(fields)
+    messages = {
+        text: None,
+        text[:-1] + ', "x": 1, "x": 2}': None,
+        text[:-1] + ', "x": {"ArrDelay": 5}}': None,
+        text.replace("ArrDelay", "\\u0041rrDelay"): None,
+        text.replace('"5.0"', "5.0"): "bad_value",
+        text.replace('"5.0"', "null"): "bad_value",
+        text.replace("00000000710", "99999999999"): "bad_value",
+        text + " x": "bad_json",
+        f"{text}, {text}": "bad_json",
+        f"[{text}]": "bad_json",
+        "null": "bad_json",
+    }
+    topic = spark.createDataFrame([(0, i, m.encode()) for i, m in enumerate(messages)], "topic_partition int, topic_offset long, value binary")
+    found = {r.value_text: r for r in msg.decode_with_reason(topic).collect()}
+    assert {m: r.reason for m, r in found.items()} == messages
+    assert found[text].CRSDepTime == 710
