@@ -101,8 +101,8 @@ def clean_monthly_files_job(spark: SparkSession, raw_folder: str, output_path: s
 def ingest_archives_job(spark: SparkSession, archive_root: str, output_path: str) -> None:
     """Parse every ZIP archive under ``archive_root`` into typed records written
     to ``<output>/records`` partitioned by ``Year``; rejects to ``<output>/rejects``.
-    Every archive is unzipped once."""
-    parsed = archives.parsed_archives(archives.read_archive_folder(spark, archive_root))
+    Every archive is unzipped once, its members in parallel."""
+    parsed = archives.parsed_folder(spark, archive_root)
     records, rejects = csv_text.split_rejects(stored_copy(parsed, "parsed"), archives.MEMBER_KEYS)
     records.write.mode("overwrite").partitionBy("Year").parquet(f"{output_path}/records")
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
@@ -178,10 +178,11 @@ def sync_delays(spark: SparkSession, flights: DataFrame, store: KeyValueStore |
     return log.select("table_name", "item_key", "action", "old_value", "new_value")
 
 
-def answer_from_archives(spark: SparkSession, blobs: DataFrame, output_path: str, trip_year: int = 2008) -> DataFrame:
+def answer_from_archives(spark: SparkSession, parsed: DataFrame, output_path: str, trip_year: int = 2008) -> DataFrame:
     """From ZIP archives of monthly files to every delay ranking and the airports' popularity.
 
-    ``blobs`` has one row per archive (path, content).  Writes below ``output_path``,
+    ``parsed`` are the archives' lines as :mod:`tarmac.sources.archives` reads them, from a
+    folder or a table.  Writes below ``output_path``,
     replacing what an earlier run left there: ``flights`` (clean, by year), ``rejects``
     (torn lines with archive, member and line number), ``funnel`` (rows read, completed
     and kept per monthly file), ``trips`` (the best two-leg trips of ``trip_year``) and
@@ -189,8 +190,7 @@ def answer_from_archives(spark: SparkSession, blobs: DataFrame, output_path: str
 
     Archives are parsed once, and all rankings come from one pass over the flights.
     """
-    parsed = stored_copy(archives.parsed_archives(blobs), "parsed")
-    records, rejects = csv_text.split_rejects(parsed, archives.MEMBER_KEYS)
+    records, rejects = csv_text.split_rejects(stored_copy(parsed, "parsed"), archives.MEMBER_KEYS)
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
     cl.cleaning_funnel(records, *archives.MEMBER_KEYS).write.mode("overwrite").parquet(f"{output_path}/funnel")
     write_flights(cl.clean_flights(records), f"{output_path}/flights")
@@ -325,7 +325,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "live-boards":
         sj.live_boards(spark, _topic_of(args.input), args.output, args.checkpoint or f"{args.output}/checkpoints")
     elif args.job == "answers":
-        answer_from_archives(spark, archives.read_archive_folder(spark, args.input), args.output).show(truncate=False)
+        answer_from_archives(spark, archives.parsed_folder(spark, args.input), args.output).show(truncate=False)
     elif args.job == "catch-up":
         catch_up_consumers(spark, _topic_of(args.topic or args.input), OffsetStore(args.output), args.landed or f"{args.output}/landed").show(1000, truncate=False)
     else:

@@ -406,7 +406,7 @@ def catch_up_consumers(spark: SparkSession, root: str) -> DataFrame:
 
 def answers_from_archives(spark: SparkSession, root: str) -> DataFrame:
     """Every delay ranking and the airports' popularity, computed from the ZIP archives."""
-    return jobs.answer_from_archives(spark, read_table(spark, root, "archive_blobs"), scratch_folder(spark, "answers"))
+    return jobs.answer_from_archives(spark, archives.parsed_archives(read_table(spark, root, "archive_blobs")), scratch_folder(spark, "answers"))
 
 
 def _stream_origins(spark: SparkSession, root: str) -> list[str]:

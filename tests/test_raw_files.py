@@ -153,8 +153,7 @@ def test_folder_readers(spark, tmp_path):
         z.writestr("m3.csv", "\n".join(FILE_A) + "\n")
         z.writestr("m4.csv", "\r\n".join(FILE_B))
         z.writestr("readme.html", "<html></html>")
-    blobs = archives.read_archive_folder(spark, str(tmp_path / "archives"))
-    recs = archives.archive_records(blobs).collect()
+    recs = csv_text.split_rejects(archives.parsed_folder(spark, str(tmp_path / "archives")), archives.MEMBER_KEYS)[0].collect()
     assert sorted((r.member, r.line_no) for r in recs) == [("m3.csv", 2), ("m3.csv", 3), ("m4.csv", 2)]
 
 
@@ -203,3 +202,19 @@ def test_line_numbers_survive_file_splits(spark, tmp_path):
     want = {("m.csv", i + 1): line for i, line in enumerate(lines)}
     want.update({("n.csv", i + 1): line for i, line in enumerate(FILE_B)})
     assert got == want
+
+
+def test_archive_above_two_gigabytes_is_read_by_member(spark, tmp_path):
+    """The archive stands at the end of a file with a hole, so it takes no space on disk."""
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as z:
+        for month in range(6):
+            z.writestr(f"m{month}.csv", "Year,Origin\n" + f"2008,A{month}\n" * 100)
+    (tmp_path / "in put").mkdir()
+    with open(tmp_path / "in put" / "large.zip", "wb") as f:
+        f.seek(5 << 29)
+        f.write(data.getvalue())
+    members = archives.folder_members(spark, str(tmp_path))
+    assert (members.count(), members.rdd.getNumPartitions()) == (6, 6)
+    found = archives.parsed_folder(spark, str(tmp_path)).groupBy("member", "Origin").count().collect()
+    assert {(r.member, r.Origin, r["count"]) for r in found} == {(f"m{m}.csv", f"A{m}", 100) for m in range(6)}
