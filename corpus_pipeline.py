@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """The documents with their place in the stored table in ``row``; if they have none, they are numbered.
+
+    A stored row is named by its file's hash and its number in the file, so it can be
+    found again without a copy of the texts.
+    """
+    stored = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index")).alias("row")
+    try:
+        return docs.select(*COLUMNS, stored)
+    except AnalysisException:
+        return _numbered(docs)
+
+
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language by its text; documents without a text or any letter go.
 
@@ -61,7 +75,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The document that meets a target is cut after the words still wanted.
     """
-    rows = _numbered(docs)
+    rows = _placed(docs)
     turns = mix_sources(rows, keep=["row"]).select("row", "size", F.inline("turns"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(F.col("text"))
