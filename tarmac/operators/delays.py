@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import checked_broadcast
 from tarmac.operators.ordering import top_k_positioned, with_position
 
 # Longer route lists are matched with a broadcast semi join instead of a predicate.
@@ -106,7 +107,7 @@ def for_routes(spark: SparkSession, df: DataFrame, routes: Iterable[tuple[str, s
 
     Short lists become a disjunction of column equalities, which Parquet
     filters can use; long lists become a semi join with the list, broadcast
-    because its size is that of the argument.
+    if it is short enough.
     """
     pairs = sorted(set((o, d) for o, d in routes))
     if not pairs:
@@ -118,7 +119,7 @@ def for_routes(spark: SparkSession, df: DataFrame, routes: Iterable[tuple[str, s
             cond = term if cond is None else cond | term
         return df.where(cond)
     listed = spark.createDataFrame(pairs, "Origin string, Dest string")
-    return df.join(F.broadcast(listed), ["Origin", "Dest"], "left_semi")
+    return df.join(checked_broadcast(listed), ["Origin", "Dest"], "left_semi")
 
 
 def selected_routes(spark: SparkSession, flights: DataFrame,

@@ -4,7 +4,7 @@ The input is usually airport popularity (one row per airport) but every
 operator accepts any numeric column of any size.  The rows are first reduced
 to distinct values with their multiplicity, and global quantities (count,
 minimum, maximum, fitted parameters) enter the per-row expressions as scalar
-subqueries, so nothing passes through the Spark driver.
+subqueries.  Only the search for a location brings single numbers to the driver.
 
 Ordered positions ("how many rows come before this value") are computed from
 range buckets: approximate quantiles of the distinct values cut them into
@@ -15,15 +15,22 @@ adds the rest.  No step puts all rows into one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import normal_survival
+from tarmac.session import cut_lineage
 
 POSITION_BUCKETS = 64
 POSITION_CHUNK = 1 << 20
-LOCATION_GRID = 121
+# A cut-off is judged by this many tail values before by all.
+TAIL_MARKS = 64
+# Points of each step of the search for a location, and the number of steps.
+LOCATION_POINTS, LOCATION_STEPS = 25, 6
+# The search covers distances below the least value from e^-16 to e^8 times the range of values.
+LOCATION_REACH = (-16.0, 8.0)
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -228,21 +235,31 @@ def _tail_sums(vc: DataFrame) -> DataFrame:
                       (F.col("ln_before") + F.col("c") * F.ln("v")).alias("lnsum_ge"))
 
 
-def pareto_candidates(vc: DataFrame) -> DataFrame:
-    """Every cut-off candidate (distinct value below the maximum) with its tail
-    size, exponent and Kolmogorov-Smirnov distance, from (v, c) pairs."""
-    sums = _tail_sums(vc)
+def _tail_distances(cuts: DataFrame, values: DataFrame) -> DataFrame:
+    """The largest distance between the fitted and the actual tail of each cut-off at ``values``."""
+    pairs = cuts.select("xmin", "m", "alpha").join(values.select("v", "n_ge"), F.col("v") >= F.col("xmin"))
+    s = (F.col("m") - F.col("n_ge")) / F.col("m")
+    f = 1 - F.pow(F.col("v") / F.col("xmin"), 1 - F.col("alpha"))
+    return pairs.groupBy("xmin", "m", "alpha").agg(F.max(F.abs(s - f)).alias("ks_distance"))
+
+
+def pareto_candidates(vc: DataFrame, marks: int = TAIL_MARKS) -> DataFrame:
+    """The cut-offs (distinct values below the maximum) that may be the best, each with its
+    tail size, exponent and Kolmogorov-Smirnov distance, from (v, c) pairs.
+
+    The distance at a few marks is a lower bound of the whole one.  Cut-offs whose
+    bound is above the whole distance of the most promising one are ruled out, and
+    only the others are compared with every value of their tail.
+    """
+    sums = cut_lineage(_tail_sums(vc))
     top = sums.select(F.max("v")).scalar()
-    cand = sums.where(F.col("v") < top).select(
+    cuts = sums.where(F.col("v") < top).select(
         F.col("v").alias("xmin"), F.col("n_ge").alias("m"),
         (1 + F.col("n_ge") / (F.col("lnsum_ge") - F.col("n_ge") * F.ln("v"))).alias("alpha"))
-    # Pairs of a candidate with each distinct value of its tail: the number of
-    # distinct values bounds this, not the number of rows.
-    pairs = cand.join(sums.select("v", "n_ge"), F.col("v") >= F.col("xmin"))
-    s = (F.col("m") - F.col("n_ge")) / F.col("m")
-    f = 1 - F.pow(F.col("v") / F.col("xmin"), 1 - F.col("alpha"))
-    return (pairs.groupBy("xmin", "m", "alpha")
-            .agg(F.max(F.abs(s - f)).alias("ks_distance")))
+    marked = sums.select(F.percentile_approx("v", [i / marks for i in range(1, marks + 1)], 10000)).scalar()
+    bounds = cut_lineage(_tail_distances(cuts, sums.where(F.array_contains(marked, F.col("v")) | (F.col("v") == top))))
+    likely = _tail_distances(bounds.orderBy("ks_distance", "xmin").limit(1), sums)
+    return _tail_distances(bounds.where(F.col("ks_distance") <= likely.select("ks_distance").scalar()), sums)
 
 
 def fit_pareto_tail(df: DataFrame, col: str) -> DataFrame:
@@ -273,61 +290,79 @@ def pareto_tail_ccdf_of_counts(vc: DataFrame, col: str) -> DataFrame:
         F.pow(F.col("v") / xmin, 1 - alpha).alias("fitted"))
 
 
-def _located(vc: DataFrame, grid: int) -> tuple[DataFrame, Column, Column]:
-    """Every value with every candidate location ``loc``, and n and the maximum.
-
-    Locations lie below the minimum, geometrically spaced from a millionth of the
-    value range to ten times the range below it; location 0 is one if it is there.
-    """
-    stats = vc.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"))
-    lo, hi, n = (stats.select(c).scalar() for c in ("lo", "hi", "n"))
-    span = F.when(hi > lo, hi - lo).otherwise(F.greatest(F.abs(lo), F.lit(1.0)))
-    j = F.explode(F.sequence(F.lit(-1), F.lit(grid - 1))).alias("j")
-    loc = F.when(F.col("j") < 0, F.lit(0.0)).otherwise(lo - span * F.pow(F.lit(10.0), -6.0 + 7.0 * F.col("j") / (grid - 1)))
-    placed = cumulative_before(vc, descending=False).select("v", "c", "before", j).withColumn("loc", loc)
-    return placed.where(F.col("loc") < lo), n, hi
+def _spacing_fit(vc: DataFrame, params: dict[str, Column], cdf: Callable[[Column], Column], density: Column, open_end: bool,
+                 reach: tuple[float, float]) -> DataFrame:
+    """The fit whose location has the largest product of spacings.
 
+    ``params`` are the law's parameters as aggregates over (v, c, loc), and ``cdf`` and
+    ``density`` are stated by them.  The likelihood cannot choose a location, as it may
+    grow without bound towards the least value.  The chance that the law gives to each
+    gap between neighbouring values cannot: the first gap closes there.  Copies of a
+    value have no gap and count by the density.  ``open_end`` adds the gap behind the
+    last value for laws that go on there.
 
-def _closest_location(cells: DataFrame, fits: DataFrame, cdf: Column, n: Column) -> DataFrame:
-    """The fit whose ``cdf`` stays closest to the empirical one (Kolmogorov-Smirnov; ties: larger location)."""
-    apart = F.greatest(F.abs(cdf - F.col("before") / n), F.abs(cdf - (F.col("before") + F.col("c")) / n))
-    # One fit per grid location, so the fits are a small side.
-    names = [c for c in fits.columns if c != "j"]
-    return (cells.drop("loc").join(F.broadcast(fits), "j").groupBy(*names).agg(F.max(apart).alias("ks_distance"))
-            .where("ks_distance IS NOT NULL").orderBy("ks_distance", F.desc("loc")).limit(1))
-
-
-def fit_lognormal_free_loc(df: DataFrame, col: str, grid: int = LOCATION_GRID) -> DataFrame:
+    Each step looks at some distances below the least value, and the next at those
+    around the best.  Only the ends of the range and the best fit reach the driver.
+    """
+    spark = vc.sparkSession
+    lo, hi, n = vc.agg(F.min("v"), F.max("v"), F.sum("c")).first()
+    fields = [*params, "loc", "ks_distance"]
+    if n is None or lo == hi:
+        return spark.createDataFrame([], ", ".join(f"{c} double" for c in fields))
+    places = cumulative_before(vc, descending=False, sums={"k": F.lit(1)})
+    earlier = places.select((F.col("k_before") + 1).alias("k_before"), F.col("v").alias("below"))
+    values = cut_lineage(places.join(earlier, "k_before", "left").select("v", "c", "before", "below"))
+
+    def gap(chance: Column) -> Column:
+        return F.ln(F.greatest(chance, F.lit(1e-9)))
+
+    x = F.col("v") - F.col("loc")
+    here, below = cdf(x), F.when(F.col("below").isNull(), 0.0).otherwise(cdf(F.col("below") - F.col("loc")))
+    spacing = gap(here - below) + (F.col("c") - 1) * F.ln(density)
+    if open_end:
+        spacing = spacing + F.when(F.col("v") == hi, gap(1 - here)).otherwise(0.0)
+    apart = F.greatest(F.abs(here - F.col("before") / n), F.abs(here - (F.col("before") + F.col("c")) / n))
+
+    first, last = (math.log(hi - lo) + r for r in reach)
+    for _ in range(LOCATION_STEPS):
+        width = (last - first) / (LOCATION_POINTS - 1)
+        tried = F.array(*(F.struct(F.lit(first + i * width).alias("far"), F.lit(lo - math.exp(first + i * width)).alias("loc")) for i in range(LOCATION_POINTS)))
+        cells = values.select("*", F.inline(tried)).where("loc < v")
+        fits = cells.groupBy("far").agg(*(value.alias(name) for name, value in params.items()))
+        best = (cells.join(F.broadcast(fits), "far").groupBy("far", "loc", *params).agg(F.sum(spacing).alias("spacing"), F.max(apart).alias("ks_distance"))
+                .where("spacing IS NOT NULL AND NOT isnan(spacing)").orderBy(F.desc("spacing"), "far").first())
+        first, last = best.far - width, best.far + width
+    return spark.createDataFrame([tuple(float(best[c]) for c in fields)], ", ".join(f"{c} double" for c in fields))
+
+
+def fit_lognormal_free_loc(df: DataFrame, col: str, reach: tuple[float, float] = LOCATION_REACH) -> DataFrame:
     """Log-normal fit with a location below the minimum.
 
-    Each location of a grid gets its maximum-likelihood shape and scale; the one
-    with the smallest Kolmogorov-Smirnov distance wins.  The likelihood itself
-    cannot choose, as it grows without bound towards the minimum.  No row if all
-    values are equal.
+    A location gets its maximum-likelihood shape and scale; the one with the largest
+    product of spacings wins.  No row if all values are equal.
     """
-    return fit_lognormal_free_loc_of_counts(value_counts(df, col), grid)
+    return fit_lognormal_free_loc_of_counts(value_counts(df, col), reach)
 
 
-def fit_lognormal_free_loc_of_counts(vc: DataFrame, grid: int = LOCATION_GRID) -> DataFrame:
-    cells, n, hi = _located(vc, grid)
-    y = F.ln(F.col("v") - F.col("loc"))
-    sums = cells.groupBy("j", "loc").agg((F.sum(F.col("c") * y) / n).alias("mu"), (F.sum(F.col("c") * y * y) / n).alias("sq"), F.min("v").alias("least"))
-    fits = sums.where(F.col("least") < hi).select("j", F.sqrt(F.greatest(F.col("sq") - F.col("mu") * F.col("mu"), F.lit(0.0))).alias("shape"), "loc", F.exp("mu").alias("scale"))
-    cdf = 1 - lognormal_survival(F.col("v") - F.col("loc"), F.col("shape"), F.col("scale"))
-    return _closest_location(cells, fits, cdf, n)
+def fit_lognormal_free_loc_of_counts(vc: DataFrame, reach: tuple[float, float] = LOCATION_REACH) -> DataFrame:
+    c, y = F.col("c"), F.ln(F.col("v") - F.col("loc"))
+    mean = F.sum(c * y) / F.sum("c")
+    params = {"shape": F.sqrt(F.greatest(F.sum(c * y * y) / F.sum("c") - mean * mean, F.lit(0.0))), "scale": F.exp(mean)}
+    shape, scale = F.col("shape"), F.col("scale")
+    x = F.col("v") - F.col("loc")
+    density = F.exp(-0.5 * F.pow(F.ln(x / scale) / shape, F.lit(2.0))) / (x * shape * math.sqrt(2 * math.pi))
+    return _spacing_fit(vc, params, lambda at: 1 - lognormal_survival(at, shape, scale), density, True, reach).select("shape", "loc", "scale", "ks_distance")
 
 
-def fit_power_function_free_loc(df: DataFrame, col: str, grid: int = LOCATION_GRID) -> DataFrame:
+def fit_power_function_free_loc(df: DataFrame, col: str, reach: tuple[float, float] = LOCATION_REACH) -> DataFrame:
     """Power-function fit with a location below the minimum, chosen like that of
     :func:`fit_lognormal_free_loc`: scale = max - loc and
     a = 1 / (ln scale - mean ln(x - loc)).  No row if all values are equal."""
-    return fit_power_function_free_loc_of_counts(value_counts(df, col), grid)
+    return fit_power_function_free_loc_of_counts(value_counts(df, col), reach)
 
 
-def fit_power_function_free_loc_of_counts(vc: DataFrame, grid: int = LOCATION_GRID) -> DataFrame:
-    cells, n, hi = _located(vc, grid)
-    mean = cells.groupBy("j", "loc").agg((F.sum(F.col("c") * F.ln(F.col("v") - F.col("loc"))) / n).alias("mean"), F.min("v").alias("least"))
-    scale = hi - F.col("loc")
-    fits = mean.where(F.col("least") < hi).select("j", (1 / (F.ln(scale) - F.col("mean"))).alias("a"), "loc", scale.alias("scale"))
-    cdf = F.pow((F.col("v") - F.col("loc")) / F.col("scale"), F.col("a"))
-    return _closest_location(cells, fits, cdf, n)
+def fit_power_function_free_loc_of_counts(vc: DataFrame, reach: tuple[float, float] = LOCATION_REACH) -> DataFrame:
+    x = F.col("v") - F.col("loc")
+    params = {"a": 1 / (F.ln(F.max(x)) - F.sum(F.col("c") * F.ln(x)) / F.sum("c")), "scale": F.max(x)}
+    a, scale = F.col("a"), F.col("scale")
+    return _spacing_fit(vc, params, lambda at: F.pow(at / scale, a), a / scale * F.pow(x / scale, a - 1), False, reach).select("a", "loc", "scale", "ks_distance")

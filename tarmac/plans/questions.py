@@ -239,7 +239,7 @@ def fit_lognormal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_lognormal_free_loc(spark: SparkSession, root: str) -> DataFrame:
-    """Log-normal fit of airport popularity with the location that brings it closest to the data."""
+    """Log-normal fit of airport popularity with the location that has the largest product of spacings."""
     return ds.fit_lognormal_free_loc_of_counts(_popularity_counts(spark, root))
 
 
@@ -249,8 +249,8 @@ def fit_power_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_power_function_free_loc(spark: SparkSession, root: str) -> DataFrame:
-    """Power-function fit of airport popularity with the location that brings it
-    closest to the data."""
+    """Power-function fit of airport popularity with the location that has the
+    largest product of spacings."""
     return ds.fit_power_function_free_loc_of_counts(_popularity_counts(spark, root))
 
 

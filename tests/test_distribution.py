@@ -144,9 +144,26 @@ def test_free_location_is_found(spark):
     for column, fit, true, width in (("x", ds.fit_lognormal_free_loc, 1000, 15), ("y", ds.fit_power_function_free_loc, 500, 60)):
         found = fit(moved, column).first()
         assert abs(found["loc"] - true) < width and found.ks_distance < 0.03
+        assert fit(moved, column, reach=(-20.0, 9.0)).first()["loc"] == pytest.approx(found["loc"], abs=0.01)
         assert fit(moved.select(F.lit(3).alias(column)), column).count() == 0
 
 
+def test_free_location_lies_inside_the_search(spark, sf001):
+    counts = ds.value_counts(questions.airport_popularity(spark, sf001), "Movements").cache()
+    for fit in (ds.fit_lognormal_free_loc_of_counts, ds.fit_power_function_free_loc_of_counts):
+        found, wider = fit(counts).first(), fit(counts, reach=(-20.0, 9.0)).first()
+        assert wider["loc"] == pytest.approx(found["loc"], rel=1e-3)
+
+
+def test_few_cut_offs_are_compared_in_full(spark):
+    values = spark.range(1, 2001).select(F.floor(5 * F.pow(F.col("id") / 2001, F.lit(-0.7))).cast("long").alias("x"))
+    counts = ds.value_counts(values, "x").cache()
+    assert ds.pareto_candidates(counts, marks=16).count() < counts.count() / 4
+    few, all_marks = ds.pareto_candidates(counts, marks=4), ds.pareto_candidates(counts, marks=5000)
+    best = [c.orderBy("ks_distance", "xmin").first() for c in (few, all_marks)]
+    assert best[0] == best[1]
+
+
 def test_arrival_delay_questions(spark, sf001):
     delays = np.array([r.ArrDelay for r in questions.flights(spark, sf001).select("ArrDelay").collect()])
     rows = questions.arrival_delay_ccdf(spark, sf001).collect()
