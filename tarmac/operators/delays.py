@@ -156,3 +156,31 @@ def approx_arrival_delay_quantiles(flights: DataFrame, accuracy: int = 10000) ->
     return (flights.groupBy("UniqueCarrier").agg(q.alias("q"))
             .select("UniqueCarrier",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def late_aircraft_delay(flights: DataFrame) -> DataFrame:
+    """Per airport and carrier, how much departure delay the aircraft brought along.
+
+    ``flights`` also have ``TailNum``; null, empty or beginning with '-', it names no
+    aircraft.  A flight's inbound flight is the last one of the day, by scheduled
+    departure, that took the aircraft to the airport.  Returns flights, turns (those with an
+    inbound flight), late_minutes (all departure delay) and inherited_minutes (the part
+    of it that the inbound flight's late arrival explains).
+
+    Arrivals and departures of one aircraft at one airport and day meet in a window.
+    Flights without an aircraft are spread over groups of their own.
+    """
+    named = F.coalesce(~F.col("TailNum").startswith("-") & (F.col("TailNum") != ""), F.lit(False))
+    aircraft = F.when(named, F.col("TailNum"))
+    alone = F.when(~named, F.monotonically_increasing_id())
+    left = F.struct(F.col("Origin").alias("airport"), F.lit(None).cast("double").alias("arrived"), F.col("DepDelay").alias("left"))
+    came = F.struct(F.col("Dest").alias("airport"), F.col("ArrDelay").alias("arrived"), F.lit(None).cast("double").alias("left"))
+    events = flights.select("FlightDate", "UniqueCarrier", "CRSDepTime", aircraft.alias("aircraft"), alone.alias("alone"),
+                            F.inline(F.array_compact(F.array(left, F.when(named, came)))))
+    earlier = Window.partitionBy("aircraft", "alone", "FlightDate", "airport").orderBy("CRSDepTime").rangeBetween(Window.unboundedPreceding, -1)
+    inbound = F.max(F.when(F.col("arrived").isNotNull(), F.struct("CRSDepTime", "arrived"))).over(earlier)
+    none = F.lit(0.0)
+    return (events.withColumn("inbound", inbound["arrived"]).where(F.col("left").isNotNull())
+            .groupBy(F.col("airport").alias("Origin"), "UniqueCarrier").agg(
+                F.count(F.lit(1)).alias("flights"), F.count("inbound").alias("turns"), F.sum(F.greatest("left", none)).alias("late_minutes"),
+                F.coalesce(F.sum(F.when(F.col("inbound").isNotNull(), F.greatest(F.least("inbound", "left"), none))), none).alias("inherited_minutes")))

@@ -232,3 +232,13 @@ def read_counts(starts: DataFrame, decoded: DataFrame) -> DataFrame:
         F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     return read.select("consumer_group", "topic_partition", F.coalesce("start_offset", "_low").alias("start_offset"), "accepted", "rejected",
                        F.coalesce(F.col("_high") + 1, "start_offset").alias("next_offset"))
+
+
+def matched_flights(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Every different flight on either side, how often it was sent and received, and how often it was lost or is surplus.
+
+    Flights match if all twelve fields are equal, each one at most once.
+    """
+    both = sent.select(*CORE_NAMES, F.lit(1).alias("_s"), F.lit(0).alias("_r")).unionByName(received.select(*CORE_NAMES, F.lit(0).alias("_s"), F.lit(1).alias("_r")))
+    return (both.groupBy(*CORE_NAMES).agg(F.sum("_s").alias("sent"), F.sum("_r").alias("received"))
+            .withColumns({"lost": F.greatest(F.col("sent") - F.col("received"), F.lit(0)), "surplus": F.greatest(F.col("received") - F.col("sent"), F.lit(0))}))

@@ -226,6 +226,22 @@ def catch_up_consumers(spark: SparkSession, topic, offsets: OffsetStore, landed_
     return done
 
 
+def audit_published_flights(spark: SparkSession, flights: DataFrame, topic, output_path: str, year: int | None = 2008) -> DataFrame:
+    """Compare cleaned flights, as :func:`publish_flights_job` sends them, with what ``topic`` holds.
+
+    Returns per date and carrier the flights sent, received, lost and surplus (such as
+    messages sent twice).  Writes ``<output>/lost``, a message for every lost flight that
+    ``topic.append`` can send, and ``<output>/rejects``, the messages that cannot be decoded.
+    """
+    sent = msg.rebase_year(flights, year) if year is not None else flights
+    decoded = stored_copy(msg.decode_with_reason(topic.read(spark)), "received")
+    decoded.where("reason IS NOT NULL").select("topic_partition", "topic_offset", F.col("value_text").alias("value"), "reason").write.mode("overwrite").parquet(f"{output_path}/rejects")
+    matched = stored_copy(msg.matched_flights(sent, decoded.where("reason IS NULL")), "matched")
+    lost = matched.where("lost > 0").withColumn("_nth", F.explode(F.sequence(F.lit(1), F.col("lost"))))
+    msg.encode_flights(lost, None).write.mode("overwrite").parquet(f"{output_path}/lost")
+    return matched.groupBy("FlightDate", "UniqueCarrier").agg(*(F.sum(c).alias(c) for c in ("sent", "received", "lost", "surplus")))
+
+
 def messages_of(spark: SparkSession, landed_path: str, group: str) -> DataFrame:
     """The messages that ``group`` read in all runs of :func:`catch_up_consumers`, with the reason of rejected ones.
 
@@ -276,7 +292,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tarmac.plans.jobs")
     parser.add_argument("job", choices=[
         "clean", "clean-extended", "clean-files", "archives", "worst-carriers", "weekdays",
-        "publish", "decode", "consume", "catch-up", "kv-weekdays", "kv-routes", "kv-sync", "answers", "live-boards", "ingest-stream",
+        "publish", "decode", "consume", "catch-up", "kv-weekdays", "kv-routes", "kv-sync", "answers", "audit", "live-boards", "ingest-stream",
         *boards])
     parser.add_argument("input", help="input table, folder or topic (folder or kafka://servers/topic)")
     parser.add_argument("output", help="output folder, report, topic, offset store, key-value store (folder or "
@@ -284,7 +300,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--landed", help="folder for the messages that 'catch-up' decodes")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--group", default="store_writer", help="consumer group for 'consume'")
-    parser.add_argument("--topic", help="topic to read for 'consume'")
+    parser.add_argument("--topic", help="topic to read for 'consume', 'catch-up' and 'audit'")
     parser.add_argument("--checkpoint", help="checkpoint folder for 'ingest-stream' and 'live-boards'")
     parser.add_argument("--codes", default="", help="origins (AAA,BBB) or routes (AAA-BBB,BBB-AAA) that a stream job lists")
     args = parser.parse_args(argv)
@@ -322,6 +338,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "kv-sync":
         log = sync_delays(spark, read_flights(spark, args.input, args.format), _store_of(args.output, kv.WEEKDAY_TABLE, kv.ROUTE_TABLE))
         log.groupBy("table_name", "action").count().show()
+    elif args.job == "audit":
+        found = audit_published_flights(spark, read_flights(spark, args.input, args.format), _topic_of(args.topic or ""), args.output)
+        found.groupBy().sum("sent", "received", "lost", "surplus").show()
     elif args.job == "live-boards":
         sj.live_boards(spark, _topic_of(args.input), args.output, args.checkpoint or f"{args.output}/checkpoints")
     elif args.job == "answers":

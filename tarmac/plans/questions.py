@@ -106,6 +106,12 @@ def route_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
     return dl.route_arrival_delay(flights(spark, root))
 
 
+def late_aircraft_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport and carrier, the departure delay that aircraft brought along from their
+    previous flight."""
+    return dl.late_aircraft_delay(cl.clean_flights(read_table(spark, root, "ontime_raw"), keep=("TailNum",)))
+
+
 def top_carriers_by_origin(spark: SparkSession, root: str) -> DataFrame:
     """Each origin's best ten carriers by mean departure delay, equal means sharing a rank."""
     return dl.top_carriers_by_origin(flights(spark, root), 10)
@@ -404,6 +410,11 @@ def catch_up_consumers(spark: SparkSession, root: str) -> DataFrame:
     return jobs.catch_up_consumers(spark, _topic(root), offsets, scratch_folder(spark, "landed"))
 
 
+def audit_published_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and carrier, the cleaned flights sent, received on the topic, lost and surplus."""
+    return jobs.audit_published_flights(spark, flights(spark, root), _topic(root), scratch_folder(spark, "audit"))
+
+
 def answers_from_archives(spark: SparkSession, root: str) -> DataFrame:
     """Every delay ranking and the airports' popularity, computed from the ZIP archives."""
     return jobs.answer_from_archives(spark, archives.parsed_archives(read_table(spark, root, "archive_blobs")), scratch_folder(spark, "answers"))

@@ -171,6 +171,24 @@ def test_groups_catch_up_and_then_read_nothing(spark, sf001, tmp_path):
     assert jobs.messages_of(spark, landed, "store_writer").count() == sum(r.accepted + r.rejected for r in mine.values())
 
 
+def test_lost_flights_can_be_sent_again(spark, tmp_path):
+    flights = some_flights(spark).unionByName(some_flights(spark).limit(5))
+    topic, output = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "out")
+    arrived = some_flights(spark).where("FlightNum NOT IN ('1', '7')")
+    topic.append(spark, msg.encode_flights(arrived.unionByName(arrived.where("FlightNum = '20'"))))
+    topic.append(spark, spark.sql("SELECT encode('{', 'UTF-8') AS value"))
+
+    def audit():
+        found = jobs.audit_published_flights(spark, flights, topic, output)
+        return found.groupBy().sum("sent", "received", "lost", "surplus").first()
+
+    first = audit()
+    assert first[0] == 65 and first[1] == 59 and first[0] - first[2] == first[1] - first[3] and first[3] == 1
+    assert spark.read.parquet(f"{output}/rejects").count() == 1
+    topic.append(spark, spark.read.parquet(f"{output}/lost"))
+    assert tuple(audit()) == (65, 66, 0, 1)
+
+
 # From archives to answers
 
 
