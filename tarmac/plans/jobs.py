@@ -17,19 +17,22 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.operators import answers as an
 from tarmac.operators import cleaning as cl
 from tarmac.operators import delays as dl
+from tarmac.operators import deliveries as dv
+from tarmac.operators import forecast as fc
 from tarmac.operators import itineraries as it
 from tarmac.operators import kv
 from tarmac.operators import messages as msg
 from tarmac.operators.joins import checked_broadcast
-from tarmac.schema import CORE_NAMES, RAW_SCHEMA
+from tarmac.schema import CORE_NAMES, CORE_SCHEMA, RAW_SCHEMA
 from tarmac.session import cut_lineage, stored_copy
 from tarmac.sources import archives, csv_text
-from tarmac.sources.stores import DynamoStore, DynamoTable, KeyValueStore, OffsetStore, send_all
-from tarmac.sources.tables import read_flights, write_flights
+from tarmac.sources.stores import DynamoStore, DynamoTable, KeyValueStore, OffsetStore, VersionedTable, send_all
+from tarmac.sources.tables import read_flights, read_if_there, write_flights
 from tarmac.sources.topic import FolderTopic, KafkaTopic
 
 
@@ -218,7 +221,7 @@ def catch_up_consumers(spark: SparkSession, topic, offsets: OffsetStore, landed_
     first = cut_lineage(msg.first_starts(starts))
     begin = {r.topic_partition: r._first for r in first.where("_first IS NOT NULL").collect()}
     unread = topic.read(spark, begin).join(checked_broadcast(first), "topic_partition").where("_first IS NULL OR topic_offset >= _first")
-    run = f"run={uuid.uuid4().hex}"
+    run = f"run=r{uuid.uuid4().hex}"
     msg.decode_with_reason(unread).write.parquet(f"{landed_path}/messages/{run}")
     msg.read_counts(starts, spark.read.parquet(f"{landed_path}/messages/{run}")).write.parquet(f"{landed_path}/reads/{run}")
     done = spark.read.parquet(f"{landed_path}/reads/{run}")
@@ -254,6 +257,60 @@ def messages_of(spark: SparkSession, landed_path: str, group: str) -> DataFrame:
     return messages.where("topic_offset >= start_offset AND topic_offset < next_offset").drop("run", "start_offset", "next_offset")
 
 
+LOADS_SCHEMA = T.StructType([T.StructField("delivery", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("content", T.DecimalType(38, 0)),
+                             T.StructField("load", T.StringType())])
+
+
+def load_deliveries(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
+    """Load the monthly files in ``raw`` that are new or have changed, and report what each delivery changed.
+
+    Clean flights go to ``<table>/flights``, by month of flight, delivery and load, so
+    other months are not touched.  ``<table>/loads`` lists the load that counts for
+    each delivery and is written last.  What a stopped run left is therefore not
+    seen, and a delivery sent again takes the place of its earlier rows.  Rows from
+    files that are no delivery go to ``<table>/set_aside``.
+
+    Returns :func:`tarmac.operators.deliveries.delivery_report` over all deliveries loaded.
+    """
+    named = raw.withColumn("delivery", dv.delivery_month(F.col("SourceFile")))
+    named.where("delivery IS NULL").drop("delivery").write.mode("overwrite").parquet(f"{table_path}/set_aside")
+    loads, load = VersionedTable(f"{table_path}/loads", LOADS_SCHEMA), uuid.uuid4().hex
+    known = loads.read(spark)
+    sent = dv.fingerprints(named.where("delivery IS NOT NULL"))
+    due = cut_lineage(sent.join(known, ["delivery", "rows", "content"], "left_anti").withColumn("load", F.lit(load)))
+    if not due.isEmpty():
+        fresh = cl.clean_flights(named.join(checked_broadcast(due.select("delivery", "load")), "delivery"), keep=("delivery", "load"))
+        (fresh.withColumn("flight_month", F.trunc("FlightDate", "month"))
+         .write.mode("append").partitionBy("flight_month", "delivery", "load").parquet(f"{table_path}/flights"))
+        loads.commit(spark, known.join(due, "delivery", "left_anti").unionByName(due))
+    return dv.delivery_report(loaded_flights(spark, table_path))
+
+
+def loaded_flights(spark: SparkSession, table_path: str) -> DataFrame:
+    """The flights of every delivery's latest load, with ``delivery`` and ``flight_month``."""
+    fields = [*CORE_SCHEMA.fields, *(T.StructField(c, T.DateType()) for c in ("flight_month", "delivery")), T.StructField("load", T.StringType())]
+    loads = VersionedTable(f"{table_path}/loads", LOADS_SCHEMA).read(spark).select("delivery", "load")
+    return read_if_there(spark, f"{table_path}/flights", T.StructType(fields)).join(checked_broadcast(loads), ["delivery", "load"]).drop("load")
+
+
+def learn_arrival_delay(flights: DataFrame, model_path: str, cut_off: str = "2009-01-01") -> None:
+    """Learn from the flights before ``cut_off`` how late a departed flight arrives, and store the model."""
+    fc.learned_model(flights.where(F.col("FlightDate") < F.lit(cut_off).cast("date"))).write.mode("overwrite").parquet(model_path)
+
+
+def forecast_job(spark: SparkSession, flights: DataFrame, model_path: str, output_path: str, cut_off: str = "2009-01-01") -> DataFrame:
+    """Forecast the arrival delay of every flight from ``cut_off`` on with the stored model.
+
+    Writes ``<output>/forecasts``, which is returned, and ``<output>/errors``, the error
+    beside that of a plain forecast.
+    """
+    later = flights.where(F.col("FlightDate") >= F.lit(cut_off).cast("date"))
+    fc.forecast_arrivals(later, spark.read.parquet(model_path)).write.mode("overwrite").parquet(f"{output_path}/forecasts")
+    done = spark.read.parquet(f"{output_path}/forecasts")
+    fc.forecast_errors(done).write.mode("overwrite").parquet(f"{output_path}/errors")
+    return done
+
+
 def _topic_of(spec: str):
     """``kafka://host:port,host:port/topic``, with ``/partitions`` to resume at
     committed positions, or a folder of topic files."""
@@ -292,11 +349,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tarmac.plans.jobs")
     parser.add_argument("job", choices=[
         "clean", "clean-extended", "clean-files", "archives", "worst-carriers", "weekdays",
-        "publish", "decode", "consume", "catch-up", "kv-weekdays", "kv-routes", "kv-sync", "answers", "audit", "live-boards", "ingest-stream",
+        "publish", "decode", "consume", "catch-up", "kv-weekdays", "kv-routes", "kv-sync", "answers", "audit", "load", "learn", "forecast", "live-boards", "ingest-stream",
         *boards])
     parser.add_argument("input", help="input table, folder or topic (folder or kafka://servers/topic)")
     parser.add_argument("output", help="output folder, report, topic, offset store, key-value store (folder or "
                                        "dynamodb://table/key/value), or a stream's work folder")
+    parser.add_argument("--model", help="model stored by 'learn', for 'forecast'")
+    parser.add_argument("--cut-off", default="2009-01-01", help="'learn' takes flights before this date, 'forecast' the others")
     parser.add_argument("--landed", help="folder for the messages that 'catch-up' decodes")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--group", default="store_writer", help="consumer group for 'consume'")
@@ -338,6 +397,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "kv-sync":
         log = sync_delays(spark, read_flights(spark, args.input, args.format), _store_of(args.output, kv.WEEKDAY_TABLE, kv.ROUTE_TABLE))
         log.groupBy("table_name", "action").count().show()
+    elif args.job == "load":
+        load_deliveries(spark, _read_raw(spark, args.input, args.format), args.output).orderBy("delivery", "flight_month").show(1000)
+    elif args.job == "learn":
+        learn_arrival_delay(read_flights(spark, args.input, args.format), args.output, args.cut_off)
+    elif args.job == "forecast":
+        forecast_job(spark, read_flights(spark, args.input, args.format), args.model, args.output, args.cut_off)
+        spark.read.parquet(f"{args.output}/errors").show()
     elif args.job == "audit":
         found = audit_published_flights(spark, read_flights(spark, args.input, args.format), _topic_of(args.topic or ""), args.output)
         found.groupBy().sum("sent", "received", "lost", "surplus").show()

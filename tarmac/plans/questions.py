@@ -410,6 +410,19 @@ def catch_up_consumers(spark: SparkSession, root: str) -> DataFrame:
     return jobs.catch_up_consumers(spark, _topic(root), offsets, scratch_folder(spark, "landed"))
 
 
+def load_monthly_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every monthly file into a new flight table; returns what each delivery changed."""
+    return jobs.load_deliveries(spark, read_table(spark, root, "ontime_raw"), scratch_folder(spark, "deliveries"))
+
+
+def forecast_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Learns from the flights before 2009 how late a departed flight arrives, and forecasts the later ones."""
+    work = scratch_folder(spark, "forecast")
+    jobs.learn_arrival_delay(flights(spark, root), f"{work}/model")
+    done = jobs.forecast_job(spark, flights(spark, root), f"{work}/model", work)
+    return done.select("FlightDate", "UniqueCarrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "ArrDelay", "forecast")
+
+
 def audit_published_flights(spark: SparkSession, root: str) -> DataFrame:
     """Per date and carrier, the cleaned flights sent, received on the topic, lost and surplus."""
     return jobs.audit_published_flights(spark, flights(spark, root), _topic(root), scratch_folder(spark, "audit"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import answers as an
 from tarmac.operators import messages as msg
-from tarmac.plans import jobs
+from tarmac.plans import jobs, questions
 from tarmac.schema import CORE_SCHEMA, RECORD_NAMES
 from tarmac.sources.stores import DynamoStore, DynamoTable, KeyValueStore, OffsetStore
 from tarmac.sources.tables import read_table, table_path
@@ -189,6 +189,45 @@ def test_lost_flights_can_be_sent_again(spark, tmp_path):
     assert tuple(audit()) == (65, 66, 0, 1)
 
 
+# Deliveries and forecasts
+
+
+def test_deliveries_load_once_and_replace_themselves(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "ontime_raw").where("SourceFile LIKE 'On_Time_2008_%'").cache()
+    table = str(tmp_path / "table")
+    early = raw.where("SourceFile IN ('On_Time_2008_1.csv', 'On_Time_2008_3.csv')")
+    jobs.load_deliveries(spark, early, table)
+    folders = {p for p in (tmp_path / "table" / "flights").glob("*/*/*")}
+    # Half a load, as a stopped run leaves it.
+    spark.read.parquet(table + "/flights").limit(9).withColumn("load", F.lit("stopped")).write.mode("append").partitionBy("flight_month", "delivery", "load").parquet(table + "/flights")
+    several = jobs.load_deliveries(spark, raw.union(raw.limit(3).withColumn("SourceFile", F.lit("On_Time_2008_01.csv"))), table)
+    assert_same_rows(rows(several), rows(jobs.load_deliveries(spark, raw, str(tmp_path / "other"))))
+    assert folders < {p for p in (tmp_path / "table" / "flights").glob("*/*/*")}
+    loads = spark.read.parquet(table + "/flights").select("delivery", "load").where("load <> 'stopped'").distinct()
+    assert loads.count() == raw.select("SourceFile").distinct().count()
+    before = jobs.loaded_flights(spark, table).count()
+    jobs.load_deliveries(spark, early.where("SourceFile = 'On_Time_2008_1.csv' AND Cancelled = 0").limit(10), table)
+    left = jobs.loaded_flights(spark, table)
+    assert left.where("delivery = date'2008-01-01'").count() <= 10 and left.count() < before
+
+
+def test_forecasts_do_not_use_later_arrivals(spark, sf001, tmp_path):
+    flights = questions.flights(spark, sf001).cache()
+    later = F.col("FlightDate") >= F.lit("2009-01-01").cast("date")
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+
+    def forecasts(known):
+        jobs.learn_arrival_delay(known, model)
+        return Counter((r.FlightDate, r.FlightNum, r.Origin, r.CRSDepTime, round(r.forecast, 6)) for r in jobs.forecast_job(spark, known, model, output).collect())
+
+    found = forecasts(flights)
+    errors = spark.read.parquet(f"{output}/errors").first()
+    assert errors.flights == flights.where(later).count() == sum(found.values())
+    assert errors.forecast_error <= 1.05 * errors.plain_error
+    assert forecasts(flights.withColumn("ArrDelay", F.when(later, 999.0).otherwise(F.col("ArrDelay")))) == found
+    assert sum(forecasts(flights.where(later)).values()) == 0
+
+
 # From archives to answers
 
 
