@@ -7,6 +7,7 @@ places it is out of place, and the closest profile names the language.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 PLACES = 300
 LONGEST = 3
 UNKNOWN = "und"
-#: Texts whose n-grams are sorted together.
-TOGETHER = 128
+#: A language's n-grams are sorted together once there are this many.
+TOGETHER = 1 << 20
 
 
 class Profiles(NamedTuple):
@@ -55,6 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each language in a partition, a few texts at a time."""
     counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     waiting: dict[str, list[np.ndarray]] = {}
+    held: Counter[str] = Counter()
 
     def merge(lang: str) -> None:
         known, count = counts.get(lang, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
@@ -65,9 +67,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, lang in zip(batch.column(0), batch.column(1)):
             name = lang.as_py()
-            waiting.setdefault(name, []).append(_grams(text.as_py()))
-            if len(waiting[name]) == TOGETHER:
+            grams = _grams(text.as_py())
+            waiting.setdefault(name, []).append(grams)
+            held[name] += len(grams)
+            if held[name] >= TOGETHER:
                 merge(name)
+                held[name] = 0
     for lang in list(waiting):
         merge(lang)
     for lang, (gram, count) in counts.items():
@@ -83,7 +88,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = rows.mapInArrow(_count, "lang string, gram long, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-    top = counts.withColumn("place", F.row_number().over(order) - 1).where(F.col("place") < PLACES).toPandas()
+    # Stated by the row number itself, the limit already applies where the counts are.
+    top = counts.withColumn("row", F.row_number().over(order)).where(F.col("row") <= PLACES).withColumn("place", F.col("row") - 1).toPandas()
     parts = [(name, part.sort_values("gram")) for name, part in top.groupby("lang", sort=True)]
     return Profiles([name for name, _ in parts], [p["gram"].to_numpy() for _, p in parts], [p["place"].to_numpy() for _, p in parts])
 
