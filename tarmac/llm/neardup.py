@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from tarmac.llm.words import PLACES, mix, runs, split_words, text_chunks
 BINS = 480
 #: Largest chance that a pair exactly at the wanted similarity shares no bucket.
 MISS = 1e-5
+#: Shingles that one side of a comparison holds in memory, give or take a document.
+BLOCK = 1 << 21
 _BORROW = np.random.default_rng(7).random((BINS, BINS), np.float32)
 _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 _SALT = mix(np.arange(5001, 5001 + BINS, dtype=np.uint64))
@@ -107,6 +110,64 @@ def _linker(words: int, similarity: float):
     return link
 
 
+def _shingler(words: int):
+    """Each text's shingle set as a list, in batches of bounded size."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, held, found = 0, 0, []
+            for row, shingles in enumerate(shingle_sets(batch.column(1), words), 1):
+                found.append(shingles.view(np.int64))
+                held += len(shingles)
+                if held >= BLOCK or row == batch.num_rows:
+                    offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, row - first), lists], ["id", "shingles"])
+                    first, held, found = row, 0, []
+
+    return emit
+
+
+def _block_linker(similarity: float):
+    """Compares every document of one block with every one of another, on their full sets.
+
+    A document on the left gets one link to each other group that holds a similar
+    one, as more would join nothing further.
+    """
+    percent = round(100 * similarity)
+
+    def link(left: pa.Table, right: pa.Table) -> pa.Table:
+        size = pc.list_value_length(right["shingles"]).to_numpy()
+        right, size = right.take(np.argsort(size, kind="stable")), np.sort(size)
+        start = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        known, code = np.unique(pc.list_flatten(right["shingles"]).to_numpy(), return_inverse=True)
+        code = code.astype(np.int32)
+        groups = pc.unique(right["group"])
+        group = pc.index_in(right["group"], groups).to_numpy()
+        own = pc.fill_null(pc.index_in(left["group"], groups), -1).to_numpy()
+        present = np.zeros(len(known), np.int32)
+        rows, partners = [], []
+        for row, shingles in enumerate(left["shingles"]):
+            shingles = shingles.values.to_numpy()
+            low = np.searchsorted(size, len(shingles) * similarity - 1)
+            high = np.searchsorted(size, len(shingles) / similarity + 1, "right")
+            if low == high:
+                continue
+            place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+            place = place[known[place] == shingles]
+            present[place] = 1
+            both = np.add.reduceat(present[code[start[low] : start[high]]], start[low:high] - start[low])
+            present[place] = 0
+            near = (100 * both >= percent * (len(shingles) + size[low:high] - both)) & (group[low:high] != own[row])
+            near = np.flatnonzero(near) + low
+            near = near[np.unique(group[near], return_index=True)[1]]
+            rows.append(np.full(len(near), row))
+            partners.append(near)
+        rows, partners = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (rows, partners))
+        return pa.table({"a": left["id"].take(pa.array(rows)), "b": right["id"].take(pa.array(partners))})
+
+    return link
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float, kind: str) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -168,8 +229,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     links = saved(_confirmed(near, texts, words, similarity, kind), "links")
     groups = components(links)
 
-    rest = _across_groups(reps, groups, similarity)
-    more = saved(_confirmed(rest, texts, words, similarity, kind), "links")
+    more = saved(_across_groups(reps, groups, texts, words, similarity, kind), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
@@ -179,14 +239,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
             .withColumn("kept", F.col(id).eqNullSafe(F.col("component_id"))))
 
 
-def _across_groups(reps: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a bucket but not yet a group, one side outside the bucket's largest group."""
+def _across_groups(reps: DataFrame, groups: DataFrame, texts: DataFrame, words: int, similarity: float, kind: str) -> DataFrame:
+    """Links between documents that share a bucket but not yet a group.
+
+    One of the two is outside the bucket's largest group.  All buckets with the
+    same largest group are handled together, so a document is sent there once and
+    not once for each bucket, and two documents meet once.
+    """
     known = (reps.join(groups.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", "size", "bits", F.coalesce("label", "id").alias("group"), F.explode("bands").alias("band")))
+             .select("id", "size", F.coalesce("label", "id").alias("group"), F.explode("bands").alias("band")))
     counts = known.groupBy("band", "group").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    inside = saved(known.join(mixed.select("band", F.col("top.group").alias("main")), "band"), "mixed-buckets")
-    x, y = inside.where("group <> main").alias("x"), inside.alias("y")
-    apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _may_link(similarity)).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    near = saved(known.join(mixed.select("band", F.col("top.group").alias("main")), "band").select("main", "id", "size", "group").distinct(), "mixed-buckets")
+    sets = saved(texts.join(near.select("id").distinct(), "id", "left_semi").mapInArrow(_shingler(words), f"id {kind}, shingles array<long>"), "shingles")
+
+    outside = F.col("group") != F.col("main")
+    blocks = near.groupBy("main").agg(
+        F.ceil(F.sum(F.when(outside, F.col("size"))) / BLOCK).alias("lefts"), F.ceil(F.sum("size") / BLOCK).alias("rights"))
+    dealt = near.join(blocks, "main").join(sets, "id").withColumn("hash", F.xxhash64("id"))
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row once for every block of the other side, under column names of its own."""
+        named = [F.col(name).alias(name) for name in ("main", "id", "group", "shingles")]
+        return rows.select(*named, F.pmod("hash", own).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    key = ["main", "lefts", "rights"]
+    left, right = side(dealt.where(outside), "lefts", "rights"), side(dealt, "rights", "lefts")
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(_block_linker(similarity), f"a {kind}, b {kind}")
