@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import corpus_pipeline
 from tarmac.llm.mixing import mix_sources
+from tarmac.llm.tables import saved, settled
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -36,3 +40,17 @@ def test_mixing_with_missing_and_repeated_ids(spark):
     taken = sum(r.taken for r in mix_sources(docs).collect())
     assert sum(len(r.text.split()) for r in rows) == taken == 120
     assert sum(r.doc_id is None for r in rows) >= 3
+
+
+def test_tables_on_the_way_are_removed(spark):
+    before = saved(spark.range(2), "before")
+    made = []
+
+    def double():
+        made.append(saved(spark.range(5), "on-the-way"))
+        return made[0].selectExpr("2 * id AS id")
+
+    result = settled(double, "doubled")
+    assert sorted(r.id for r in result.collect()) == [0, 2, 4, 6, 8]
+    assert before.count() == 2
+    assert not any(os.path.exists(urlparse(file).path) for file in made[0].inputFiles())
