@@ -18,7 +18,7 @@ from tarmac.llm.mixing import mix_sources
 from tarmac.llm.neardup import near_duplicates
 from tarmac.llm.pieces import Vocabulary, encode_texts, model_path
 from tarmac.llm.secrets import findings, redacted, scan
-from tarmac.llm.tables import saved, table
+from tarmac.llm.tables import saved, settled, table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,11 +56,15 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, one without id only if none has any."""
-    rows = _numbered(docs)
-    groups = near_duplicates(rows, id="row").select("row", "component_id")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first")
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(COLUMNS)
+    rows = _placed(docs).withColumnRenamed("row", "place")
+
+    def first_ones() -> DataFrame:
+        numbered = saved(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        groups = near_duplicates(numbered, id="row").select("row", "component_id")
+        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "place")).alias("first")
+        return numbered.select("row", "doc_id", "place").join(groups, "row").groupBy("component_id").agg(first).select("first.place")
+
+    return rows.join(settled(first_ones, "first-ones"), "place", "left_semi").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
