@@ -1,18 +1,22 @@
-"""Main text of web pages: page structure, and comparison with the nearest page of the host.
+"""Main text of web pages: comparison with the nearest page of the host, checked by the page's structure.
 
-Pages of one site share their frame.  Each page is paired with its neighbour in
+Pages of one site share their frame.  Every page is paired with its neighbour in
 the order of host and path, copies of it left aside, and lines that both have in
-the same order (a longest common subsequence) are frame and are deleted.  A line inside the
-page's article is no frame, even if a neighbour repeats it, and a line inside a
-menu, footer, advert or the like is never text; lines outside both are judged
-by the comparison.
+the same order (a longest common subsequence) are taken for frame.  The structure
+then corrects what the comparison cannot know: a line inside the page's article
+is put back, even if a neighbour repeats it, and a line inside a menu, footer,
+advert or the like is deleted, even if no neighbour has it.
+
+Pages are compared by short hashes of their lines, so only these are sorted and
+paired; the texts are moved once, to meet the outcome.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -53,6 +57,8 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 MAIN, OPEN, OUT = "m", "o", "x"
 # Inside a form, inside a marked wrapper, and inside an article in such a wrapper.
 FORM, WRAP, HELD = "f", "w", "h"
+#: Bytes of a line's hash.
+HASH = 6
 
 
 def _marks(name: str) -> bool:
@@ -153,13 +159,26 @@ def lines(html: str | None) -> tuple[list[str], str]:
     return found, "".join(said.get(p, p) for p in places)
 
 
-def shared_lines(one: list[str], two: list[str]) -> set[int]:
+def shared_lines(one: Sequence[str | bytes], two: Sequence[str | bytes]) -> set[int]:
     """Positions in ``one`` of a longest common subsequence with ``two``.
 
-    The comparison works on whole rows of bits: row i has a zero wherever the
+    Lines that only one of them has are left aside, and common beginnings and ends are taken as they are.
+    """
+    both = set(one) & set(two)
+    at = [i for i, line in enumerate(one) if line in both]
+    one, two = [one[i] for i in at], [line for line in two if line in both]
+    most = min(len(one), len(two))
+    start = next((i for i in range(most) if one[i] != two[i]), most)
+    end = next((i for i in range(most - start) if one[-1 - i] != two[-1 - i]), most - start)
+    middle = _common(one[start : len(one) - end], two[start : len(two) - end])
+    return {at[i] for i in (*range(start), *(start + i for i in middle), *range(len(one) - end, len(one)))}
+
+
+def _common(one: Sequence[str | bytes], two: Sequence[str | bytes]) -> set[int]:
+    """The comparison on whole rows of bits: row i has a zero wherever the
     common subsequence of the first i lines grows with another line of ``two``.
     """
-    where: dict[str, int] = {}
+    where: dict[str | bytes, int] = {}
     for j, line in enumerate(two):
         where[line] = where.get(line, 0) | 1 << j
     full = (1 << len(two)) - 1
@@ -181,65 +200,92 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each page that its structure gives away, else null, and the lines that only a comparison can judge."""
+    """The lines of each page that may be text, all its lines hashed, and what it is compared by.
+
+    Hashed lines are in the order article, neither, frame, so they begin with those
+    that may be text.  A hash covers the line's place: a heading is no entry of a menu.
+    Pages with equal lines outside the frame are copies.  Pages that have lines in
+    neither article nor frame are compared among themselves, and so are the others.
+    """
     for batch in batches:
-        texts, free = [], []
-        for html in batch.column("html"):
+        texts, articles, sites, keys, hashed = [], [], [], [], []
+        for host, html in zip(batch.column("host"), batch.column("html")):
             found, places = lines(html.as_py())
-            free.append("\n".join(t for t, p in zip(found, places) if p == OPEN))
-            texts.append("\n".join(t for t, p in zip(found, places) if p == MAIN) if MAIN in places or not free[-1] else None)
-        kept = [n for n in batch.schema.names if n != "html"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(texts, pa.string()), pa.array(free, pa.string())], [*kept, "text", "free"])
-
+            page = sorted(zip(places, found), key=lambda line: line[0])
+            hashes = [blake2b((place + text).encode(), digest_size=HASH).digest() for place, text in page]
+            main, free = places.count(MAIN), places.count(OPEN)
+            texts.append("\n".join(text for _, text in page[: main or free]))
+            articles.append(main > 0)
+            sites.append(f"{host.as_py()} {OPEN if free else MAIN}")
+            keys.append(blake2b(b"".join(hashes[: main + free]), digest_size=16).digest())
+            hashed.append(b"".join(hashes))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), batch.column("path"), pa.array(texts, pa.string()), pa.array(articles, pa.bool_()),
+             pa.array(sites, pa.string()), pa.array(keys, pa.binary()), pa.array(hashed, pa.binary())],
+            ["page_id", "url", "path", "text", "article", "site", "key", "lines"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each line of a page, whether its neighbour has it too; pages that share nothing are left out."""
+    def split(hashes: bytes) -> list[bytes]:
+        return [hashes[i : i + HASH] for i in range(0, len(hashes), HASH)]
 
-def _without_frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for free, other in zip(batch.column("free"), batch.column("other_free")):
-            own = free.as_py().split("\n")
-            frame = shared_lines(own, other.as_py().split("\n")) if other.is_valid else set()
-            texts.append("\n".join(t for i, t in enumerate(own) if i not in frame))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("key"), pa.array(texts, pa.string())], ["host", "key", "left"])
+        rows, repeated = [], []
+        for row, (one, two) in enumerate(zip(batch.column("lines"), batch.column("other_lines"))):
+            own = split(one.as_py())
+            shared = shared_lines(own, split(two.as_py()))
+            if shared:
+                rows.append(row)
+                repeated.append([i in shared for i in range(len(own))])
+        at = pa.array(rows, pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("site").take(at), batch.column("key").take(at), pa.array(repeated, pa.list_(pa.bool_()))], ["site", "key", "repeated"])
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """For each different list of free lines of a host, the one before it in the order of paths, for the first the one after: (host, key, other).
+    """For each different page of a site, the one before it in the order of paths, for the first the one after: (site, key, other).
 
-    The order is cut into parts of about equal size, so a host with very many
+    The order is cut into parts of about equal size, so a site with very many
     pages is shared among tasks.  Only the ends of the parts are looked at together.
     """
-    place = F.struct("host", "path", "key")
-    once = pages.where("free <> ''").groupBy("host", "key").agg(F.min("path").alias("path"))
-    order = saved(once.repartitionByRange("host", "path", "key").withColumn("part", F.spark_partition_id()), "page-order")
+    place = F.struct("site", "path", "key")
+    once = pages.groupBy("site", "key").agg(F.min("path").alias("path"))
+    order = saved(once.repartitionByRange("site", "path", "key").withColumn("part", F.spark_partition_id()), "page-order")
     parts = Window.orderBy("part")
     ends = (order.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .select("part", F.lag("last").over(parts).alias("above"), F.lead("first").over(parts).alias("below")))
-    inside = Window.partitionBy("part").orderBy("host", "path", "key")
+    inside = Window.partitionBy("part").orderBy("site", "path", "key")
     near = (order.withColumns({"before": F.lag(place).over(inside), "after": F.lead(place).over(inside)}).join(F.broadcast(ends), "part")
             .withColumns({"before": F.coalesce("before", "above"), "after": F.coalesce("after", "below")}))
-    other = F.when(F.col("before.host") == F.col("host"), F.col("before.key")).when(F.col("after.host") == F.col("host"), F.col("after.key"))
-    return near.select("host", "key", other.alias("other"))
+    other = F.when(F.col("before.site") == F.col("site"), F.col("before.key")).when(F.col("after.site") == F.col("site"), F.col("after.key"))
+    return near.select("site", "key", other.alias("other"))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """The main text of every page: (``page_id``, ``url``, text).
+    """The main text of every page: (``page_id``, ``url``, text, n_repeated).
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by line ends.  A page without main text, or
     without html, has an empty one.  Pages of a host with equal lines count as one
     in the comparison, so copies keep their text.  A page whose host has no other
-    lines to compare with keeps all lines outside its frame.
+    lines to compare with keeps all lines outside its frame.  ``n_repeated`` counts
+    the lines of the text that the neighbour has too, as copied articles do.
     """
     kind = pages.schema[page_id].dataType.simpleString()
     host, path = host_and_path(F.col(url))
     named = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"), path.alias("path"))
-    read = saved(named.mapInArrow(_read, f"page_id {kind}, url string, host string, path string, text string, free string")
-                 .withColumn("key", F.md5("free")), "page-lines")
-
-    unsure = read.where("text IS NULL")
-    lists = read.where("free <> ''").groupBy("host", "key").agg(F.first("free").alias("free"))
-    others = lists.select("host", F.col("key").alias("other"), F.col("free").alias("other_free"))
-    asked = unsure.select("host", "key").distinct().join(_neighbours(read), ["host", "key"]).join(lists, ["host", "key"])
-    judged = asked.join(others, ["host", "other"], "left").select("host", "key", "free", "other_free").mapInArrow(_without_frame, "host string, key string, left string")
-    compared = unsure.select("page_id", "url", "host", "key").join(judged, ["host", "key"]).select("page_id", "url", "left")
-    return read.where("text IS NOT NULL").select("page_id", "url", "text").union(compared).toDF(page_id, url, "text")
+    # Pages are read twice, for their hashes and for their texts: that takes less disk than keeping the texts until they are moved.
+    read = named.mapInArrow(_read, f"page_id {kind}, url string, path string, text string, article boolean, site string, key binary, lines binary")
+    hashed = saved(read.select("site", "path", "key", "lines"), "page-lines")
+
+    lists = hashed.groupBy("site", "key").agg(F.min("lines").alias("lines"))
+    others = lists.select("site", F.col("key").alias("other"), F.col("lines").alias("other_lines"))
+    compared = (_neighbours(hashed).join(others, ["site", "other"]).join(lists, ["site", "key"])
+                .select("site", "key", "lines", "other_lines").mapInArrow(_compare, "site string, key binary, repeated array<boolean>"))
+
+    own = F.split("text", "\n")
+    left = F.array_join(F.filter(own, lambda _, i: ~F.get("repeated", i)), "\n")
+    kept = F.when(F.col("article") | F.col("repeated").isNull(), F.col("text")).otherwise(left)
+    again = F.when(F.col("article") & F.col("repeated").isNotNull(), F.size(F.filter(F.slice("repeated", 1, F.size(own)), lambda r: r))).otherwise(0)
+    return (read.select("page_id", "url", "text", "article", "site", "key").join(compared, ["site", "key"], "left")
+            .select(F.col("page_id").alias(page_id), F.col("url").alias(url), kept.alias("text"), again.cast("long").alias("n_repeated")))

@@ -93,8 +93,8 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
-    """The main text of every web page."""
-    return main_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    """The main text of every web page, and how many of its lines the nearest page of the host repeats."""
+    return main_text(table(spark, root, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

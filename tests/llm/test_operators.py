@@ -243,6 +243,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in main_text(table).collect()} == want
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<nav>menu</nav><article><h1>Report</h1><p>{}<p>menu</article><footer>{}</footer>"
+    pages = [(1, "http://a.com/1", page.format("first", 1)), (2, "http://a.com/2", page.format("second", 2)), (3, "http://a.com/2?copy", page.format("second", 3)),
+             (4, "http://a.com/3", "<nav>third</nav><article><p>second<p>third</article>"), (5, "http://a.com/4", "<p>menu<p>fifth"), (6, "http://b.com/1", page.format("first", 1)),
+             (None, "http://a.com/1", page.format("first", 1))]
+    got = sorted((r.page_id or 0, r.text, r.n_repeated) for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect())
+    assert got == [(0, "Report\nfirst\nmenu", 2), (1, "Report\nfirst\nmenu", 2), (2, "Report\nsecond\nmenu", 2), (3, "Report\nsecond\nmenu", 2),
+                   (4, "second\nthird", 1), (5, "menu\nfifth", 0), (6, "Report\nfirst\nmenu", 0)]
+
+
+def test_long_copies_are_compared_in_little_memory():
+    page = [str(i) for i in range(200_000)]
+    assert len(shared_lines([*page[:100_000], "one", *page[100_000:]], [*page[:100_000], "two", *page[100_000:]])) == len(page)
+
+
 def test_neighbours_do_not_depend_on_the_parts(spark):
     page = "<div>Site name</div><p>text {}<div>All rights reserved</div>"
     table = spark.createDataFrame([(i, f"http://a.com/{i}", page.format(i)) for i in range(12)], "page_id long, url string, html string")
