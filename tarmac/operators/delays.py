late_aircraft_delay: shuffle each flight once, then split it into events

Symptom: the job shuffled about three times as much as it read: 170 MB written and 170 MB read for 59 MB of flights.
Evidence: every flight became a departure row and an arrival row before the shuffle, so 2.6 million flights were sent as 5.1 million rows, each with its aircraft and date.
Fix: flights are shuffled once by aircraft and day and are split into events in the tasks that receive them; the split no longer runs an interpreted filter on every row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 384 s, shuffle 1.72 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 76 MB; at 6 GB of input CPU 1842 -> 1201 s, shuffle 10.08 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 446 -> 341 s, shuffle 1.72 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 302 -> 76 MB.

@@ -167,16 +167,19 @@ def late_aircraft_delay(flights: DataFrame) -> DataFrame:
     inbound flight), late_minutes (all departure delay) and inherited_minutes (the part
     of it that the inbound flight's late arrival explains).
 
-    Arrivals and departures of one aircraft at one airport and day meet in a window.
+    Each flight is shuffled once, to the other flights of its aircraft and day.  Only there
+    is it split into a departure and an arrival, which meet in a window for each airport.
     Flights without an aircraft are spread over groups of their own.
     """
     named = F.coalesce(~F.col("TailNum").startswith("-") & (F.col("TailNum") != ""), F.lit(False))
     aircraft = F.when(named, F.col("TailNum"))
     alone = F.when(~named, F.monotonically_increasing_id())
+    days = (flights.select("FlightDate", "UniqueCarrier", "CRSDepTime", "Origin", "Dest", "DepDelay", "ArrDelay", aircraft.alias("aircraft"), alone.alias("alone"))
+            .repartition("aircraft", "alone", "FlightDate"))
     left = F.struct(F.col("Origin").alias("airport"), F.lit(None).cast("double").alias("arrived"), F.col("DepDelay").alias("left"))
     came = F.struct(F.col("Dest").alias("airport"), F.col("ArrDelay").alias("arrived"), F.lit(None).cast("double").alias("left"))
-    events = flights.select("FlightDate", "UniqueCarrier", "CRSDepTime", aircraft.alias("aircraft"), alone.alias("alone"),
-                            F.inline(F.array_compact(F.array(left, F.when(named, came)))))
+    events = days.select("FlightDate", "UniqueCarrier", "CRSDepTime", "aircraft", "alone",
+                         F.inline(F.array(left, F.when(F.col("aircraft").isNotNull(), came)))).where(F.coalesce("left", "arrived").isNotNull())
     earlier = Window.partitionBy("aircraft", "alone", "FlightDate", "airport").orderBy("CRSDepTime").rangeBetween(Window.unboundedPreceding, -1)
     inbound = F.max(F.when(F.col("arrived").isNotNull(), F.struct("CRSDepTime", "arrived"))).over(earlier)
     none = F.lit(0.0)
