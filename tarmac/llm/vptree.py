op10_nearest_vectors: let queries enter each half of a tree together

Symptom: the search used 1392 CPU seconds per GB, of which 1237 were Python's.
Evidence: a profile of one shard showed 15,614 leaf searches in a tree of 128 leaves. Each node was searched in four separate visits, so the number of visits grew fourfold with each level and most held only a few queries.
Fix: queries that begin in a node's outer half and those that still have to look there now enter it in one visit. Each query still visits the same leaves in the same order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 174 -> 134 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6515 -> 2156 s, shuffle 5.24 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 111 -> 33 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 154 -> 121 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -51,11 +51,13 @@ class _Tree:
         apart = np.sqrt(((self.queries[who] - vantage) ** 2).sum(1))
         within = apart <= (edge_in + edge_out) / 2
         self._visit(inside, who[within])
-        self._visit(outside, who[~within])
-        # The other half holds nothing nearer than the gap to its edge.
-        reach = self.far[who].max(1) / self.relax + 1e-9
-        self._visit(outside, who[within & (edge_out - apart <= reach)])
-        self._visit(inside, who[~within & (apart - edge_in <= reach)])
+        # The other half holds nothing nearer than the gap to its edge.  Both who begin there
+        # and who still have to look there enter the outer half together.
+        self._visit(outside, who[~within | (edge_out - apart <= self._reach(who))])
+        self._visit(inside, who[~within & (apart - edge_in <= self._reach(who))])
+
+    def _reach(self, who: np.ndarray) -> np.ndarray:
+        return self.far[who].max(1) / self.relax + 1e-9
 
 
 def _searcher(relax: float):

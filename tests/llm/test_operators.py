@@ -20,7 +20,7 @@ from tarmac.llm.secrets import LEDGER, RULES, findings, redacted, scan
 from tarmac.llm.shards import usable
 from tarmac.llm.substrings import remove_repeats
 from tarmac.llm.urls import judge_urls
-from tarmac.llm.vptree import nearest
+from tarmac.llm.vptree import LEAF, _Tree, nearest
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -186,6 +186,22 @@ def test_usual_search_finds_most_of_the_nearest(spark):
     assert hits >= 0.9 * 20 * 200
 
 
+def test_queries_enter_the_halves_of_a_tree_together():
+    class Counted(_Tree):
+        leaves = 0
+
+        def _visit(self, node, who):
+            self.leaves += isinstance(node, np.ndarray)
+            super()._visit(node, who)
+
+    random_ = np.random.default_rng(3)
+    points, queries = random_.normal(size=(16 * LEAF, 12)), random_.normal(size=(200, 12))
+    tree = Counted(points, queries, 5, 1.0)
+    assert tree.leaves <= 3**4  # three visits at each of four levels
+    apart = ((queries[:, None] - points) ** 2).sum(2)
+    assert (np.sort(tree.near, 1) == np.sort(np.argsort(apart, 1)[:, :5], 1)).all()
+
+
 def test_pieces_restore_every_text(spark):
     texts = _texts(6) + ["▁ literal ▁▁", "  spaces   and\nlines\r\n", "🎉é" * 50, "a" * 5000, "x²." * 9]
     vocabulary = Vocabulary(model_path())
