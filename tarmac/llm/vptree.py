op10_nearest_vectors: merge only leaves that hold something near enough

Symptom: after queries were grouped, the search still used 741 CPU seconds per GB, of which 544 were Python's.
Evidence: in a profile of one shard, choosing the best of old and new candidates took about a third of the time, although most leaves hold nothing nearer than what a query has already.
Fix: a leaf's distances are merged only for queries whose worst candidate is at least as far as the leaf's nearest vector.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 174 -> 134 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6515 -> 2156 s, shuffle 5.24 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 111 -> 33 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 154 -> 121 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -42,6 +42,9 @@ class _Tree:
         if isinstance(node, np.ndarray):
             points, queries = self.points[node], self.queries[who]
             apart = np.sqrt(np.maximum(0, (queries**2).sum(1)[:, None] + (points**2).sum(1) - 2 * queries @ points.T))
+            # Most leaves hold nothing nearer than what most queries have already.
+            some = apart.min(1) <= self.far[who].max(1)
+            who, apart = who[some], apart[some]
             far = np.concatenate([self.far[who], apart], 1)
             near = np.concatenate([self.near[who], np.broadcast_to(node, apart.shape)], 1)
             best = np.argpartition(far, self.k - 1, 1)[:, : self.k]
