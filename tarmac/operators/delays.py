late_aircraft_delay: keep the number of partitions through the split

Symptom: on a table where one aircraft has a fifth of the flights, with 60 shuffle partitions, the largest task took 101 MB since flights are split after the shuffle; it took 55 MB when they were split before it.
Evidence: Spark's event log shows 60 partitions merged into 12 by their size in the shuffle, just before each flight becomes two rows.
Fix: flights are dealt out in the session's number of shuffle partitions, which Spark does not merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 384 s, shuffle 1.72 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 76 MB; at 6 GB of input CPU 1842 -> 1201 s, shuffle 10.08 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 446 -> 341 s, shuffle 1.72 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 302 -> 76 MB.

@@ -174,8 +174,10 @@ def late_aircraft_delay(flights: DataFrame) -> DataFrame:
     named = F.coalesce(~F.col("TailNum").startswith("-") & (F.col("TailNum") != ""), F.lit(False))
     aircraft = F.when(named, F.col("TailNum"))
     alone = F.when(~named, F.monotonically_increasing_id())
+    # A given number, so that Spark merges no partitions by their size before the split, which doubles their rows.
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     days = (flights.select("FlightDate", "UniqueCarrier", "CRSDepTime", "Origin", "Dest", "DepDelay", "ArrDelay", aircraft.alias("aircraft"), alone.alias("alone"))
-            .repartition("aircraft", "alone", "FlightDate"))
+            .repartition(parts, "aircraft", "alone", "FlightDate"))
     left = F.struct(F.col("Origin").alias("airport"), F.lit(None).cast("double").alias("arrived"), F.col("DepDelay").alias("left"))
     came = F.struct(F.col("Dest").alias("airport"), F.col("ArrDelay").alias("arrived"), F.lit(None).cast("double").alias("left"))
     events = days.select("FlightDate", "UniqueCarrier", "CRSDepTime", "aircraft", "alone",

@@ -44,3 +44,4 @@ def test_each_flight_is_shuffled_once(spark):
     dealt = plan.index("Exchange hashpartitioning(aircraft")
     assert plan.index("Generate inline") < dealt  # flights become events above the shuffle
     assert plan.count("Exchange hashpartitioning") == 2
+    assert "REPARTITION_BY_NUM" in plan[dealt:].splitlines()[0]  # not merged before rows double
